@@ -77,8 +77,9 @@ WITH f AS (SELECT f.*, h.received_at FROM entity_feed f JOIN {_HDR_SQL} h
               AND COALESCE(f.sender, '') = h.snd
            WHERE f.op IN ('I', 'A') AND f.doc_id NOT IN (SELECT doc_id FROM entity_history)
              AND f.load_id > (SELECT greatest(0, COALESCE(MAX(load_id), 0)) FROM entity_history)),
-b AS (SELECT doc_id, arg_max(f, (staged_at, load_id, seq, entity_id, corrects_doc_id, doc_type, body_id,
-                                 message_id, country, entity_name, received_at)) AS r
+b AS (SELECT doc_id, arg_max(f, (staged_at, load_id, seq, entity_id, corrects_doc_id IS NOT NULL, corrects_doc_id,
+                                 doc_type, body_id, message_id, country, entity_name IS NOT NULL, entity_name,
+                                 received_at)) AS r
       FROM f GROUP BY doc_id)
 SELECT r.entity_id, doc_id, r.corrects_doc_id, r.doc_type, r.body_id, r.message_id, r.country, r.load_id,
        r.entity_name, r.received_at AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to, 'Y' AS is_current
@@ -231,7 +232,7 @@ def disambiguate_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per entity and report date, the first report's name with a running suffix within a year."""
     r = _reports(spark, base_dir).withColumn("report_date", F.to_date("received_at"))
     per_date = r.groupBy("entity_id", "report_date").agg(
-        F.min_by("entity_name", F.struct("received_at", "doc_id")).alias("first_name"))
+        F.min_by("entity_name", F.struct("received_at", "doc_id", "entity_name")).alias("first_name"))
     w = Window.partitionBy("entity_id", F.year("report_date")).orderBy("report_date")
     return per_date.select("entity_id", "report_date", "first_name",
                            hi.suffix_later(F.col("first_name"), F.row_number().over(w)).alias("display_name"))
@@ -241,7 +242,7 @@ DISAMBIGUATE_NAMES_SQL = """
 WITH h AS (SELECT message_id, MIN(received_at) AS received_at FROM msg_header GROUP BY 1),
 r AS (SELECT f.entity_id, f.entity_name, f.doc_id, h.received_at, CAST(h.received_at AS DATE) AS report_date
       FROM entity_feed f JOIN h USING (message_id) WHERE f.op IN ('I', 'A')),
-d AS (SELECT entity_id, report_date, arg_min_null(entity_name, (received_at, doc_id)) AS first_name FROM r GROUP BY 1, 2)
+d AS (SELECT entity_id, report_date, arg_min_null(entity_name, (received_at, doc_id, entity_name IS NOT NULL, entity_name)) AS first_name FROM r GROUP BY 1, 2)
 SELECT entity_id, report_date, first_name,
        CASE WHEN rn = 1 THEN first_name ELSE first_name || ' - ' || (rn - 1) END AS display_name
 FROM (SELECT *, row_number() OVER (PARTITION BY entity_id, year(report_date) ORDER BY report_date) AS rn FROM d)
@@ -252,7 +253,7 @@ def update_entity_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """One name per entity and reporting period, filled and suffixed within a year."""
     r = _reports(spark, base_dir)
     named = r.filter(F.col("entity_name").isNotNull())
-    order = F.struct("received_at", "doc_id")
+    order = F.struct("received_at", "doc_id", "entity_name")
     periods = r.select("entity_id", "period").distinct()
     per_period = named.groupBy("entity_id", "period").agg(F.min_by("entity_name", order).alias("_pn"))
     per_entity = named.groupBy("entity_id").agg(F.min_by("entity_name", order).alias("_en"))
@@ -268,9 +269,9 @@ WITH h AS (SELECT message_id, MIN(received_at) AS received_at, MAX(period) AS pe
 r AS (SELECT f.entity_id, f.entity_name, f.doc_id, h.received_at, h.period
       FROM entity_feed f JOIN h USING (message_id) WHERE f.op IN ('I', 'A')),
 p AS (SELECT DISTINCT entity_id, period FROM r),
-pn AS (SELECT entity_id, period, arg_min(entity_name, (received_at, doc_id)) AS n FROM r
+pn AS (SELECT entity_id, period, arg_min(entity_name, (received_at, doc_id, entity_name)) AS n FROM r
        WHERE entity_name IS NOT NULL GROUP BY 1, 2),
-en AS (SELECT entity_id, arg_min(entity_name, (received_at, doc_id)) AS n FROM r
+en AS (SELECT entity_id, arg_min(entity_name, (received_at, doc_id, entity_name)) AS n FROM r
        WHERE entity_name IS NOT NULL GROUP BY 1),
 b AS (SELECT p.entity_id, p.period, COALESCE(pn.n, en.n) AS base_name,
              row_number() OVER (PARTITION BY p.entity_id, year(p.period) ORDER BY p.period) AS rn
@@ -286,12 +287,12 @@ def propagate_first_value(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = _t(spark, base_dir, "entity_feed")
     seed = F.concat(F.lit("UNKNOWN "), F.col("entity_id"))
     out = hi.propagate_first_value(feed, "entity_id", "entity_name",
-                                   ["load_id", "staged_at", "seq", "doc_id"], seed)
+                                   ["load_id", "staged_at", "seq", "doc_id", "entity_name"], seed)
     return out.select("doc_id", "entity_id", F.col("filled").alias("filled_name"), "from_group")
 
 
 PROPAGATE_FIRST_VALUE_SQL = """
-WITH fn AS (SELECT entity_id, arg_min(entity_name, (load_id, staged_at, seq, doc_id)) AS n
+WITH fn AS (SELECT entity_id, arg_min(entity_name, (load_id, staged_at, seq, doc_id, entity_name)) AS n
             FROM entity_feed WHERE entity_name IS NOT NULL GROUP BY 1)
 SELECT f.doc_id, f.entity_id, COALESCE(f.entity_name, fn.n, 'UNKNOWN ' || f.entity_id) AS filled_name,
        (f.entity_name IS NULL AND fn.n IS NOT NULL) AS from_group
