@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tokens: single-quoted literal (doubled quotes inside), double-quoted name,
-# line comment, block comment (not nested), a run of other text, a lone - or /.
-TOKEN = r"""'(?:[^']|'')*'?|"[^"]*"?|--[^\n]*|/\*[\s\S]*?(?:\*/|\z)|[^'"/-]+|[/-]"""
+# line comment, block comment (not nested), a run of other text (a - or / in
+# it never starts a comment).
+TOKEN = r"""'(?:[^']|'')*'?|"[^"]*"?|--[^\n]*|/\*[\s\S]*?(?:\*/|\z)|(?:[^'"/-]|-(?!-)|/(?!\*))+"""
 LITERAL_TOKEN = r"""'(?:[^']|'')*'?|"[^"]*"?|[^'"]+"""
 
 
@@ -156,7 +157,7 @@ def conversion_report(scripts: DataFrame, found: DataFrame, codes: DataFrame,
 REWRITE_RULES = [
     ("header", "replace_procedure", r"(?i)\bREPLACE\s+PROCEDURE\b", "CREATE OR REPLACE PROCEDURE"),
     ("header", "create_procedure", r"(?i)\bCREATE\s+PROCEDURE\b", "CREATE OR REPLACE PROCEDURE"),
-    ("header", "sql_security", r"(?i)\bSQL\s+SECURITY\s+INVOKER\b\s*", ""),
+    ("header", "sql_security", r"(?i)\bSQL[ \t]+SECURITY[ \t]+INVOKER\b[ \t]*", ""),
     ("blocks", "end_procedure", r"(?i)\bEND\s+PROCEDURE\b", "END"),
     ("blocks", "transaction_begin", r"(?i)(^|;)(\s*)(BT|BEGIN\s+TRANSACTION)\s*;", "$1$2/* $3; */"),
     ("blocks", "transaction_end", r"(?i)(^|;)(\s*)(ET|END\s+TRANSACTION)\s*;", "$1$2COMMIT;"),
