@@ -245,6 +245,8 @@ def resolve_chains(parents: DataFrame, max_rounds: int | None = None,
     Each round doubles the distance a pointer covers, so a chain of length L
     needs about log2(L) rounds; the number of rounds is bounded by
     log2(documents) + 2 and every round's state is checkpointed to cut lineage.
+    Distances along a chain are contiguous, so a round that completes no
+    document means only cycles remain, and the loop stops there.
     """
     docs = parents.select("doc_id").distinct()
     known = docs.select(F.col("doc_id").alias("parent"), F.lit(True).alias("_known"))
@@ -261,20 +263,25 @@ def resolve_chains(parents: DataFrame, max_rounds: int | None = None,
         state = state.checkpoint()
     n_docs = state.count()
     rounds = max_rounds if max_rounds is not None else int(math.ceil(math.log2(max(n_docs, 2)))) + 2
+    pending = state.filter(F.col("end_kind").isNull()).count()
     for _ in range(rounds):
-        if state.filter(F.col("end_kind").isNull()).isEmpty():
+        if pending == 0:
             break
         nxt = state.select(F.col("doc_id").alias("_d"), F.col("ptr").alias("_ptr"),
                            F.col("hops").alias("_hops"), F.col("end_kind").alias("_kind"))
         j = state.join(nxt, F.col("ptr") == F.col("_d"), "left")
-        pending = F.col("end_kind").isNull()
+        moving = F.col("end_kind").isNull()
         state = j.select(
             "doc_id",
-            F.when(pending, F.col("_ptr")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(pending, F.col("hops") + F.col("_hops")).otherwise(F.col("hops")).alias("hops"),
-            F.when(pending, F.col("_kind")).otherwise(F.col("end_kind")).alias("end_kind"))
+            F.when(moving, F.col("_ptr")).otherwise(F.col("ptr")).alias("ptr"),
+            F.when(moving, F.col("hops") + F.col("_hops")).otherwise(F.col("hops")).alias("hops"),
+            F.when(moving, F.col("_kind")).otherwise(F.col("end_kind")).alias("end_kind"))
         if checkpoint:
             state = state.checkpoint()
+        still = state.filter(F.col("end_kind").isNull()).count()
+        if still == pending:
+            break
+        pending = still
     status = (F.when(F.col("end_kind").isNull(), F.lit("cycle"))
               .when(F.col("end_kind") == "orphan", F.lit("orphan"))
               .when(F.col("hops") == 0, F.lit("root")).otherwise(F.lit("resolved")))

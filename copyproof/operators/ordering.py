@@ -57,3 +57,32 @@ def ordered_within_key(df: DataFrame, keys: list[str], order: list[str], bucket:
     if with_position:
         extra.append((F.col("_before") + F.col("_local_pos")).cast("int").alias(pos_name))
     return j.select(*cols, *extra)
+
+
+def running_total_within_key(df: DataFrame, keys: list[str], order: list[str], value: str,
+                             bucket: Column, name: str = "running_total") -> DataFrame:
+    """Cumulative sum of ``value`` up to and including each row, in ``order`` within a key.
+
+    The sum is the total of the key's earlier buckets plus a running sum
+    inside the row's own bucket, so no task holds more than one bucket of a
+    key.  NULL values are ignored; the result is NULL while every value so far
+    is NULL.  Ties in ``order`` are broken by the other columns.
+    """
+    tie = [c for c in df.columns if c not in order and c not in keys]
+    b = df.withColumn("_bucket", bucket)
+    part = keys + ["_bucket"]
+    w = (Window.partitionBy(*part).orderBy(*order, *tie)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = b.withColumn("_local", F.sum(value).over(w)).withColumn("_local_n", F.count(value).over(w))
+    per_bucket = b.groupBy(*part).agg(F.sum(value).alias("_s"), F.count(value).alias("_n"))
+    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*[F.col(c).alias(f"_ck{i}") for i, c in enumerate(part)],
+                                F.sum("_s").over(wb).alias("_before"), F.sum("_n").over(wb).alias("_before_n"))
+    cond = None
+    for i, c in enumerate(part):
+        eq = F.col(c).eqNullSafe(F.col(f"_ck{i}"))
+        cond = eq if cond is None else cond & eq
+    j = local.join(carried, cond, "left")
+    seen = F.coalesce(F.col("_before_n"), F.lit(0)) + F.col("_local_n")
+    total = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    return j.select(*[F.col(c) for c in df.columns], F.when(seen > 0, total).alias(name))
