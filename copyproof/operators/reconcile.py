@@ -10,8 +10,8 @@ Conventions shared by every operator here:
   canonical text of ``copyproof.functions.canonical``.
 
 Scale notes.  The summary operators never join row-to-row: they hash each row's
-canonical encoding, union both sides and aggregate by ``(key, hash)`` then by
-key.  Partial aggregation runs before every shuffle, so a key that holds a third
+typed values (both sides cast to a common type per column), union both sides
+and aggregate by ``(key, hash)`` then by key.  Partial aggregation runs before every shuffle, so a key that holds a third
 of all rows costs one row per map task, and no pairs are ever formed inside a
 key.  Only the cell-level operators (``changed_rows``, ``field_mismatches``)
 join source and target rows; they join on the key, and adaptive execution
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from copyproof.functions.canonical import md5_60, row_fingerprint_col, row_hash_col, value_text
+from copyproof.functions.canonical import md5_60, row_fingerprint_col, value_text
 
 
 class UnknownColumnError(KeyError):
@@ -144,6 +144,47 @@ def align(src: DataFrame, tgt: DataFrame, keys: list[str],
     return Aligned(src.select(*s_cols), tgt.select(*t_cols), key_lower, compared, sk)
 
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def common_type(a: T.DataType, b: T.DataType) -> T.DataType:
+    """A type both sides' values convert to without changing which values are equal."""
+    if a == b:
+        return a
+    if isinstance(a, T.DecimalType) and isinstance(b, T.DecimalType):
+        scale = max(a.scale, b.scale)
+        whole = max(a.precision - a.scale, b.precision - b.scale)
+        return T.DecimalType(min(38, whole + scale), scale)
+    if isinstance(a, _INTEGRAL) and isinstance(b, _INTEGRAL):
+        return T.LongType()
+    if isinstance(a, _INTEGRAL) and isinstance(b, T.DecimalType):
+        return common_type(T.DecimalType(20, 0), b)
+    if isinstance(b, _INTEGRAL) and isinstance(a, T.DecimalType):
+        return common_type(a, T.DecimalType(20, 0))
+    return T.DoubleType()
+
+
+def typed_row_hash(al: Aligned) -> tuple[Column, Column]:
+    """Fast 64-bit hash of each side's compared values, equal when the values are equal.
+
+    Both sides' columns are cast to a common type and hashed typed (no text
+    building); every value is followed by its NULL flag, so NULLs in different
+    columns never hash alike.
+    """
+    s_types = {f.name: f.dataType for f in al.source.schema.fields}
+    t_types = {f.name: f.dataType for f in al.target.schema.fields}
+    s_parts, t_parts = [], []
+    for c in sorted(al.compared):
+        ct = common_type(s_types[c], t_types[c])
+        for parts, types in ((s_parts, s_types), (t_parts, t_types)):
+            col = F.col(_q(c))
+            col = col if types[c] == ct else col.cast(ct)
+            parts += [col, col.isNull()]
+    if not s_parts:
+        return F.lit(0).cast("bigint"), F.lit(0).cast("bigint")
+    return F.xxhash64(*s_parts), F.xxhash64(*t_parts)
+
+
 def null_safe_on(left: str, right: str, keys: list[str]) -> Column:
     """Null-safe equality of the key columns of two aliased frames."""
     return reduce(lambda a, b: a & b,
@@ -296,8 +337,7 @@ def key_profile(src: DataFrame, tgt: DataFrame, keys: list[str],
     ``missing_in_source``, ``changed`` or ``same``.
     """
     al = align(src, tgt, keys, columns)
-    h_s = row_hash_col(al.source, al.compared).alias("_h")
-    h_t = row_hash_col(al.target, al.compared).alias("_h")
+    h_s, h_t = (h.alias("_h") for h in typed_row_hash(al))
     kc = [F.col(_q(k)) for k in al.keys]
     s = al.source.select(*kc, h_s, F.lit(1).alias("_s"), F.lit(0).alias("_t"))
     t = al.target.select(*kc, h_t, F.lit(0).alias("_s"), F.lit(1).alias("_t"))
