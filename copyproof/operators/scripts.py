@@ -29,6 +29,17 @@ def _is_comment(t: Column) -> Column:
     return t.startswith("--") | t.startswith("/*")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than the cluster.
+
+    Regex work on long texts is CPU-bound, so a corpus stored in a few files
+    would otherwise run on a few cores; the round-robin shuffle moves only
+    the text column once.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def tokens(text: Column) -> Column:
     """The script cut into literal, name, comment and other-text tokens, in order."""
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)
@@ -184,30 +195,33 @@ def _apply_rule(t: Column, pattern: str, replacement: str) -> Column:
     for code, state in ERROR_CODE_STATES.items():
         specific = pattern.replace("(-?[0-9]+)", f"({code})" if code >= 0 else f"(\\{code})")
         out = F.regexp_replace(out, specific, replacement.format(state=state))
-    return F.regexp_replace(out, pattern, replacement.format(state=UNKNOWN_STATE))
+    out = F.regexp_replace(out, pattern, replacement.format(state=UNKNOWN_STATE))
+    return F.when(t.rlike(pattern), out).otherwise(t)
 
 
-def convert(text: Column) -> list[Column]:
-    """The script rewritten by the ordered rules, and the rules that fired, in order.
+def _plain(t: Column) -> Column:
+    return ~_is_literal(t) & ~_is_comment(t)
 
-    Line structure is kept, so findings on the original text keep their line numbers.
-    """
-    toks = tokens(text)
 
-    def plain(t: Column) -> Column:
-        return ~_is_literal(t) & ~_is_comment(t)
+def _rewrite(t: Column) -> Column:
+    out = t
+    for _, _, pattern, repl in REWRITE_RULES:
+        out = _apply_rule(out, pattern, repl)
+    return out
 
-    def rewrite(t: Column) -> Column:
-        out = t
-        for _, _, pattern, repl in REWRITE_RULES:
-            out = _apply_rule(out, pattern, repl)
-        return out
 
-    new = F.array_join(F.transform(toks, lambda t: F.when(plain(t), rewrite(t)).otherwise(t)), "")
-    def matches(pattern: str):
-        return lambda t: plain(t) & t.rlike(pattern)
+def convert(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add the script rewritten by the ordered rules and the rules that fired, in order.
 
+    Line structure is kept, so findings on the original text keep their line
+    numbers.  Tokens and the plain (non-literal, non-comment) text are
+    projected once, so the rules read them without recomputing the split.
+    """
+    staged = df.withColumn("_toks", tokens(F.col(text_col)))
+    staged = staged.withColumn("_plain_text", F.array_join(F.filter("_toks", _plain), "\u0001"))
     fired = F.filter(F.array(*[
-        F.when(F.exists(toks, matches(pattern)), F.lit(f"{fam}.{rule}"))
+        F.when(F.col("_plain_text").rlike(pattern), F.lit(f"{fam}.{rule}"))
         for fam, rule, pattern, _ in REWRITE_RULES]), lambda r: r.isNotNull())
-    return [new.alias("converted_text"), fired.alias("rules_fired")]
+    new = F.array_join(F.transform("_toks", lambda t: F.when(_plain(t), _rewrite(t)).otherwise(t)), "")
+    return staged.withColumn("converted_text", new).withColumn("rules_fired", fired).drop(
+        "_toks", "_plain_text")

@@ -47,9 +47,6 @@ def clean_reference(text: str) -> str:
                 i += 1
 
     no_comments = "".join(s for _, s in scan(text, True))
-    out = []
-    for kind, s in scan(no_comments, False):
-        out.append(s)
     joined = []
     buf = []
     for kind, s in scan(no_comments, False):
@@ -144,7 +141,7 @@ def test_convert_keeps_literals_and_lines(spark):
             "  IF SQLCODE = 42 THEN SET v = 2; END IF;\n"
             "  -- SEL in a comment stays\nEND PROCEDURE;\n")
     df = spark.createDataFrame([(1, text)], "id int, text string")
-    r = df.select(*sc.convert(F.col("text"))).first()
+    r = sc.convert(df).first()
     out = r["converted_text"]
     assert out.count("\n") == text.count("\n")
     assert "CREATE OR REPLACE PROCEDURE p.x ()" in out
