@@ -494,3 +494,43 @@ def reconcile_by_group(src: DataFrame, tgt: DataFrame, group_by: list[str],
                     F.when(F.col("source_rows") > 0, F.col("_sc").cast("string")).alias("source_checksum"),
                     F.when(F.col("target_rows") > 0, F.col("_tc").cast("string")).alias("target_checksum"),
                     status.alias("status"))
+
+
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """Bucket of a key: a hash of the key values (NULL-aware) modulo ``buckets``."""
+    parts = []
+    for k in keys:
+        parts += [F.col(_q(k)), F.col(_q(k)).isNull()]
+    return F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
+
+
+def bucket_checksums(src: DataFrame, tgt: DataFrame, keys: list[str], buckets: int = 64,
+                     columns: list[str] | None = None) -> DataFrame:
+    """Rows and an order-independent content checksum per key bucket on both sides.
+
+    One scan of each side and a shuffle of ``buckets`` partial results: the
+    cheapest proof that two tables agree, and, where they do not, the list of
+    buckets worth a key-level comparison (``restrict_to_buckets``).  A bucket
+    is ``equal`` when both sides have the same rows as multisets (up to hash
+    collisions of the typed row hash).
+    """
+    al = align(src, tgt, keys, columns)
+    h_s, h_t = typed_row_hash(al)
+    b = key_bucket(al.keys, buckets)
+    s = al.source.select(b.alias("bucket"), h_s.cast("decimal(38,0)").alias("_h"), F.lit(True).alias("_is_src"))
+    t = al.target.select(b.alias("bucket"), h_t.cast("decimal(38,0)").alias("_h"), F.lit(False).alias("_is_src"))
+    g = s.unionByName(t).groupBy("bucket").agg(
+        F.count_if(F.col("_is_src")).alias("source_rows"), F.count_if(~F.col("_is_src")).alias("target_rows"),
+        F.sum(F.when(F.col("_is_src"), F.col("_h"))).alias("_sc"),
+        F.sum(F.when(~F.col("_is_src"), F.col("_h"))).alias("_tc"))
+    zero = F.lit(0).cast("decimal(38,0)")
+    sc, tc = F.coalesce(F.col("_sc"), zero), F.coalesce(F.col("_tc"), zero)
+    equal = (F.col("source_rows") == F.col("target_rows")) & (sc == tc)
+    return g.select("bucket", "source_rows", "target_rows", sc.cast("string").alias("source_checksum"),
+                    tc.cast("string").alias("target_checksum"),
+                    F.when(equal, F.lit("equal")).otherwise(F.lit("different")).alias("status"))
+
+
+def restrict_to_buckets(df: DataFrame, keys: list[str], buckets: int, wanted: list[int]) -> DataFrame:
+    """Rows of the listed key buckets only (the list holds at most ``buckets`` numbers)."""
+    return df.filter(key_bucket(resolve(df, keys), buckets).isin(*wanted))

@@ -416,3 +416,9 @@ WRITE_RUN_SQL = f"""
 SELECT 'r0001' AS run_id, 'staff' AS pair, emp_no, field, source_value, target_value
 FROM ({FIELD_MISMATCHES_SQL})
 """
+
+
+def bucket_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per key bucket of emp_no (64 buckets): rows and content checksums on both sides."""
+    src, tgt = _staff(spark, base_dir)
+    return rc.bucket_checksums(src, tgt, STAFF_KEY, 64)

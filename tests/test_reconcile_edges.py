@@ -7,6 +7,7 @@ import io
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from copyproof.operators import reconcile as rc
 
@@ -112,3 +113,20 @@ def test_scope_rows_pushes_predicate(spark, small_dir):
     with contextlib.redirect_stdout(buf):
         rc.scope_rows(s, "  where work_dept = 'D11'").explain("formatted")
     assert "EqualTo(work_dept,D11)" in buf.getvalue()
+
+
+def test_bucket_checksums_agree_with_key_profile(spark, small_dir):
+    s = spark.read.parquet(f"{small_dir}/staff_source.parquet")
+    t = spark.read.parquet(f"{small_dir}/staff_target.parquet")
+    buckets = rc.bucket_checksums(s, t, ["emp_no"], 16).collect()
+    assert sum(b["source_rows"] for b in buckets) == s.count()
+    assert sum(b["target_rows"] for b in buckets) == t.count()
+    prof, _ = rc.key_profile(s, t, ["emp_no"])
+    notable = prof.filter((F.col("kind") != "same") | (F.col("n_unbalanced") > 0))
+    notable_buckets = {r[0] for r in notable.select(rc.key_bucket(["emp_no"], 16)).distinct().collect()}
+    assert {b["bucket"] for b in buckets if b["status"] == "different"} == notable_buckets
+    same = rc.bucket_checksums(s, s.select(*reversed(s.columns)), ["emp_no"], 16).collect()
+    assert all(b["status"] == "equal" for b in same)
+    wanted = sorted(notable_buckets)
+    restricted = rc.restrict_to_buckets(s, ["emp_no"], 16, wanted)
+    assert restricted.count() == sum(b["source_rows"] for b in buckets if b["bucket"] in notable_buckets)
