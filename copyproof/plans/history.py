@@ -600,6 +600,31 @@ FROM d LEFT JOIN m USING (doc_id) LEFT JOIN {_LATEST_SQL} l ON l.entity_no = d.e
 """
 
 
+def _enrich_entities_sql() -> str:
+    from copyproof.plans.dialect import NORMALIZE_IDENTIFIER_SQL
+    order = "(-(r.start_date - DATE '1970-01-01'), r.office_id, r.entity_name)"
+    return f"""
+WITH n AS ({NORMALIZE_IDENTIFIER_SQL}),
+p AS (SELECT message_id, MAX(period) AS p FROM msg_header GROUP BY 1),
+r0 AS (SELECT f.doc_id, f.entity_id,
+              CASE WHEN regexp_full_match(n.clean_id, '[0-9]{{9}}') THEN CAST(n.clean_id AS BIGINT) END AS no, p.p
+       FROM entity_feed f JOIN n USING (entity_id, country) LEFT JOIN p USING (message_id)
+       WHERE f.op IN ('I', 'A') AND f.entity_id <> 'NOTIN'),
+d AS (SELECT doc_id, entity_id, MIN(no) AS entity_no, MAX(p) AS at_date FROM r0 GROUP BY 1, 2),
+m AS (SELECT d.doc_id, d.entity_id, arg_min_null(r.entity_name, {order}) AS nm,
+             arg_min_null(r.office_id, {order}) AS oid, arg_min_null(r.sector_code, {order}) AS sec
+      FROM d JOIN registry_periods r ON d.entity_no = r.entity_no AND r.start_date <= d.at_date AND d.at_date < r.end_date
+      GROUP BY 1, 2)
+SELECT d.doc_id, d.entity_id, d.entity_no, d.at_date,
+       CASE WHEN m.doc_id IS NOT NULL THEN 'dated' WHEN l.entity_no IS NOT NULL THEN 'fallback' ELSE 'none' END AS match_kind,
+       CASE WHEN m.doc_id IS NOT NULL THEN m.nm ELSE l.l_name END AS registry_name,
+       CASE WHEN m.doc_id IS NOT NULL THEN m.oid ELSE l.l_office END AS office_id,
+       CASE WHEN m.doc_id IS NOT NULL THEN m.sec ELSE l.l_sector END AS sector_code
+FROM d LEFT JOIN m ON m.doc_id = d.doc_id AND m.entity_id = d.entity_id
+LEFT JOIN {_LATEST_SQL} l ON l.entity_no = d.entity_no
+"""
+
+
 def enrich_entities_from_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registry version at the report's period for inserted and amended documents, with fallback."""
     root = work_dir(spark, "enrich_entities_from_registry")
@@ -634,6 +659,9 @@ def enrich_entities_from_registry(spark: SparkSession, base_dir: str) -> DataFra
     return stored.drop("_n")
 
 
+ENRICH_ENTITIES_FROM_REGISTRY_SQL = _enrich_entities_sql()
+
+
 # ------------------------------------------------------------ withdrawals and audit
 
 def deactivate_many(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -645,7 +673,8 @@ def deactivate_many(spark: SparkSession, base_dir: str) -> DataFrame:
     closures = (deletes.join(times, ["message_id", "country", "load_id", "_sender"], "left")
                 .filter(F.col("corrects_doc_id").isNotNull())
                 .groupBy(F.col("corrects_doc_id").alias("key_value"))
-                .agg(lg.minus_seconds(F.min("received_at"), 1).alias("closed_at")))
+                .agg(lg.minus_seconds(F.min("received_at"), 1).alias("closed_at"),
+                     F.lit(True).alias("_closure")))
     registered = [
         ("entity_history", "doc_id", F.col("valid_to").isNull()),
         ("entity_detail", "doc_id", F.lit(True)),
@@ -654,18 +683,17 @@ def deactivate_many(spark: SparkSession, base_dir: str) -> DataFrame:
     for name, key, closable in registered:
         table = _t(spark, base_dir, name)
         hit = table.join(closures.withColumnRenamed("key_value", key), key, "left")
-        close = F.col("closed_at").isNotNull() & closable
+        close = F.col("_closure").isNotNull() & closable
         if "valid_to" in table.columns:
-            new = hit.select(*[F.when(close, F.col("closed_at")).otherwise(F.col("valid_to")).alias(c)
-                               if c == "valid_to" else
-                               (F.when(close, F.lit("N")).otherwise(F.col(c)).alias(c) if c == "is_current"
-                                else F.col(c)) for c in table.columns])
+            replaced = {"valid_to": F.when(close, F.col("closed_at")).otherwise(F.col("valid_to")),
+                        "is_current": F.when(close, F.lit("N")).otherwise(F.col("is_current"))}
+            new = hit.select(*[replaced.get(c, F.col(c)).alias(c) for c in table.columns])
         else:
             new = hit.select(*table.columns, F.when(close, F.col("closed_at")).alias("closed_at"),
                              F.when(close, F.lit("N")).otherwise(F.lit("Y")).alias("is_current"))
         _, n = replace_table(spark, new, root, name)
-        report = (hit.filter(F.col("closed_at").isNotNull()).groupBy(F.col(key).alias("key_value"))
-                  .agg(F.count_if(closable).alias("rows_closed"), F.first("closed_at").alias("closed_at"))
+        report = (hit.filter(F.col("_closure").isNotNull()).groupBy(F.col(key).alias("key_value"))
+                  .agg(F.count_if(closable).alias("rows_closed"), F.max("closed_at").alias("closed_at"))
                   .select(F.lit(name).alias("table_name"), "key_value", "rows_closed", "closed_at"))
         reports.append(report)
         append_audit(spark, root, "deactivate_many", "deactivate", "rewrite", name, n, "OK")
@@ -675,6 +703,21 @@ def deactivate_many(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+DEACTIVATE_MANY_SQL = f"""
+WITH d AS (SELECT f.corrects_doc_id AS key_value, h.received_at FROM entity_feed f
+           LEFT JOIN {_HDR_SQL} h ON f.message_id = h.message_id AND f.country = h.country
+            AND f.load_id = h.load_id AND COALESCE(f.sender, '') = h.snd
+           WHERE f.op = 'D' AND f.corrects_doc_id IS NOT NULL
+             AND f.load_id > (SELECT greatest(0, COALESCE(MAX(load_id), 0)) FROM entity_history)),
+c AS (SELECT key_value, MIN(received_at) - INTERVAL 1 SECOND AS closed_at FROM d GROUP BY 1)
+SELECT 'entity_history' AS table_name, c.key_value, COUNT(*) FILTER (WHERE h.valid_to IS NULL) AS rows_closed, c.closed_at
+FROM c JOIN entity_history h ON h.doc_id = c.key_value GROUP BY ALL
+UNION ALL
+SELECT 'entity_detail', c.key_value, COUNT(*), c.closed_at
+FROM c JOIN entity_detail x ON x.doc_id = c.key_value GROUP BY ALL
+"""
+
+
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """One audit row for the delta load above mark 480, appended to the run log last."""
     feed, hist = _t(spark, base_dir, "entity_feed"), _t(spark, base_dir, "entity_history")

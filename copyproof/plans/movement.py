@@ -135,3 +135,34 @@ def run_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     src = parquet_table(spark, base_dir, "staff_source")
     tgt = parquet_table(spark, base_dir, "staff_target")
     return mv.run_totals(mv.summaries_by_partition(src, tgt, STAFF_KEY, ["work_dept"]))
+
+
+_STAFF_ROW = ("emp_no, first_name, mid_init, last_name, work_dept, phone_no, hire_date, job, ed_level, sex, "
+              "birth_date, CAST(salary AS DECIMAL(11,3)) AS salary, bonus, comm")
+
+RUN_TOTALS_SQL = f"""
+WITH u AS (SELECT *, 1 AS a, 0 AS b FROM (SELECT {_STAFF_ROW} FROM staff_source)
+           UNION ALL SELECT *, 0, 1 FROM (SELECT {_STAFF_ROW} FROM staff_target)),
+c AS (SELECT * EXCLUDE (a, b), SUM(a) AS ns, SUM(b) AS nt FROM u GROUP BY ALL),
+k AS (SELECT work_dept, emp_no, SUM(ns) AS ns, SUM(nt) AS nt, COUNT(*) AS nc FROM c GROUP BY work_dept, emp_no),
+p AS (SELECT work_dept, SUM(ns) AS sr, SUM(nt) AS tr,
+             COUNT(*) FILTER (WHERE nt = 0) + COUNT(*) FILTER (WHERE ns = 0)
+             + COUNT(*) FILTER (WHERE ns > 0 AND nt > 0 AND nc > 1) AS diffs
+      FROM k GROUP BY work_dept)
+SELECT COUNT(*) AS tables, COUNT(*) FILTER (WHERE diffs > 0) AS tables_with_differences,
+       CAST(SUM(diffs) AS BIGINT) AS total_differences, CAST(SUM(sr) AS BIGINT) AS source_rows,
+       CAST(SUM(tr) AS BIGINT) AS target_rows
+FROM p
+"""
+
+VERIFY_AFTER_LOAD_SQL = f"""
+WITH nt AS (SELECT * EXCLUDE (origin) FROM ({INCREMENTAL_LOAD_SQL})),
+u AS (SELECT *, 1 AS a, 0 AS b FROM (SELECT {_STAFF_ROW} FROM staff_source)
+      UNION ALL SELECT *, 0, 1 FROM (SELECT {_STAFF_ROW} FROM nt)),
+c AS (SELECT * EXCLUDE (a, b), SUM(a) AS ns, SUM(b) AS nt FROM u GROUP BY ALL),
+k AS (SELECT emp_no, SUM(ns) AS ns, SUM(nt) AS nt, COUNT(*) AS nc FROM c GROUP BY emp_no),
+s AS (SELECT CAST(SUM(ns) AS BIGINT) AS source_rows, CAST(SUM(nt) AS BIGINT) AS target_rows,
+             COUNT(*) FILTER (WHERE nt = 0) AS missing_in_target, COUNT(*) FILTER (WHERE ns = 0) AS missing_in_source,
+             COUNT(*) FILTER (WHERE ns > 0 AND nt > 0 AND nc > 1) AS changed_keys FROM k)
+SELECT *, missing_in_target = 0 AND changed_keys = 0 AS verified FROM s
+"""

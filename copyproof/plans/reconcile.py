@@ -422,3 +422,15 @@ def bucket_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key bucket of emp_no (64 buckets): rows and content checksums on both sides."""
     src, tgt = _staff(spark, base_dir)
     return rc.bucket_checksums(src, tgt, STAFF_KEY, 64)
+
+
+SAMPLE_DIFFERENCES_SQL = f"""
+WITH k AS (SELECT emp_no, CASE WHEN nt = 0 THEN 'missing_in_target' WHEN ns = 0 THEN 'missing_in_source'
+                               WHEN nc > 1 THEN 'changed' END AS kind
+           FROM ({_summary_sql('staff_source', 'staff_target').replace(
+               'SELECT CAST(SUM(ns) AS BIGINT) AS source_rows', 'SELECT emp_no, ns, nt, nc, CAST(SUM(ns) AS BIGINT) AS source_rows').replace(
+               'FROM k\n', 'FROM k GROUP BY emp_no, ns, nt, nc\n')})),
+r AS (SELECT kind, emp_no, CAST(row_number() OVER (PARTITION BY kind ORDER BY emp_no) AS INTEGER) AS rank,
+             COUNT(*) OVER (PARTITION BY kind) AS total FROM k WHERE kind IS NOT NULL)
+SELECT kind, emp_no, rank, total, total > 10 AS truncated FROM r WHERE rank <= 10
+"""
