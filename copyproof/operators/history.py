@@ -297,3 +297,15 @@ def chain_parents(history: DataFrame, feed: DataFrame) -> DataFrame:
     j = h.join(f, "doc_id", "full_outer")
     parent = F.when(F.col("_inh").isNotNull(), F.col("_hp")).otherwise(F.col("_fp"))
     return j.select("doc_id", parent.alias("parent"))
+
+
+class HistoryCheckError(RuntimeError):
+    """The history breaks its invariants, so a load onto it is refused."""
+
+
+def require_valid_history(problems: DataFrame, override: bool = False) -> int:
+    """Refuse (raise) when any history problem was found, unless overridden; returns the count."""
+    n = problems.count()
+    if n and not override:
+        raise HistoryCheckError(f"{n} history problems found; load refused")
+    return n

@@ -365,13 +365,29 @@ FROM h FULL OUTER JOIN f ON h.load_id = f.load_id
 """
 
 
-def validate_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def validate_history(spark: SparkSession, base_dir: str, override: bool = False) -> DataFrame:
     """Broken invariants of the existing history, per document and problem.
 
-    A history with problems is refused for loading (an audit row says so)
-    unless the caller overrides; the problems are returned either way.
+    The problems are stored, and the load decision is logged: ``REFUSED``
+    when any problem is found unless ``override``, else ``OK``.  The problems
+    are returned either way; ``hi.require_valid_history`` raises for callers
+    that must stop.
     """
-    h = _t(spark, base_dir, "entity_history")
+    root = work_dir(spark, "validate_history")
+    path = os.path.join(root, "problems")
+    history_problems(_t(spark, base_dir, "entity_history")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    try:
+        n = hi.require_valid_history(stored, override)
+        decision = "OVERRIDDEN" if n else "OK"
+    except hi.HistoryCheckError:
+        n, decision = stored.count(), "REFUSED"
+    append_audit(spark, root, "validate_history", "validate", "load decision", "entity_history", n, decision)
+    return stored
+
+
+def history_problems(h: DataFrame) -> DataFrame:
+    """One row per (doc_id, problem): flag/end disagreement, end before start, repeats, corrected but open."""
     open_ = F.col("valid_to").isNull()
     flag = (open_ & (F.col("is_current") != "Y")) | (~open_ & (F.col("is_current") == "Y"))
     corrected = (h.filter(F.col("corrects_doc_id").isNotNull())

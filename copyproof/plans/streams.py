@@ -71,4 +71,4 @@ def stream_feed_to_history(spark: SparkSession, base_dir: str, root: str | None
 
 def applied_batches(spark: SparkSession, root: str) -> DataFrame:
     """Batches a history stream has applied, with the history size after each."""
-    return spark.read.parquet(os.path.join(root, "_applied")).orderBy(F.col("batch_id"))
+    return spark.read.schema(fs.APPLIED_SCHEMA).parquet(os.path.join(root, "_applied")).orderBy(F.col("batch_id"))

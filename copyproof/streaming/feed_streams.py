@@ -119,6 +119,10 @@ def running_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ feed into history
 
+APPLIED_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
+                               T.StructField("history_rows", T.LongType())])
+
+
 def stream_into_history(stream: DataFrame, header: DataFrame, approvals: DataFrame,
                         history: DataFrame, detail: DataFrame, root: str, floor: int,
                         continuous: bool = False) -> None:
@@ -132,19 +136,18 @@ def stream_into_history(stream: DataFrame, header: DataFrame, approvals: DataFra
     versions close.
     """
     spark = stream.sparkSession
+    applied = os.path.join(root, "_applied")
     if current_path(spark, root, "entity_history") is None:
         replace_table(spark, history, root, "entity_history")
         replace_table(spark, detail, root, "entity_detail")
+        spark.createDataFrame([], APPLIED_SCHEMA).write.mode("append").parquet(applied)
     keys = ["message_id", "country", "load_id", "body_id"]
     approved = approvals.filter(F.col("process") == "Y").select(*keys).distinct()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = os.path.join(root, "_applied", f"batch_id={batch_id}")
-        try:
-            if spark.read.parquet(done).count() > 0:
-                return
-        except Exception:
-            pass
+        seen = spark.read.schema(APPLIED_SCHEMA).parquet(applied).filter(F.col("batch_id") == batch_id)
+        if not seen.isEmpty():
+            return
         hist = spark.read.parquet(current_path(spark, root, "entity_history"))
         kids = spark.read.parquet(current_path(spark, root, "entity_detail"))
         rows = (batch.filter(F.col("load_id") > floor).join(approved, keys, "left_semi")
@@ -164,8 +167,7 @@ def stream_into_history(stream: DataFrame, header: DataFrame, approvals: DataFra
                               F.when(at.isNotNull(), F.lit("N")).otherwise(F.lit("Y")).alias("is_current"))
         _, n = replace_table(spark, new_hist, root, "entity_history")
         replace_table(spark, new_kids, root, "entity_detail")
-        spark.createDataFrame([(batch_id, n)], "batch_id long, history_rows long").write.mode(
-            "overwrite").parquet(done)
+        spark.createDataFrame([(batch_id, n)], APPLIED_SCHEMA).write.mode("append").parquet(applied)
         append_audit(spark, root, f"batch {batch_id}", "stream_feed_to_history", "apply",
                      "entity_history", n, "OK")
 

@@ -126,3 +126,14 @@ def test_rows_after_mark_pushes_filter(spark, small_dir):
     f = spark.read.parquet(f"{small_dir}/entity_feed.parquet")
     plan = plan_text(hi.rows_after_mark(f, 480))
     assert "PushedFilters" in plan and "GreaterThan(load_id,480)" in plan
+
+
+def test_history_with_problems_is_refused(spark, small_dir):
+    import pytest
+    from copyproof.plans.history import history_problems
+    h = spark.read.parquet(f"{small_dir}/entity_history.parquet")
+    problems = history_problems(h)
+    assert problems.count() > 0
+    with pytest.raises(hi.HistoryCheckError):
+        hi.require_valid_history(problems)
+    assert hi.require_valid_history(problems, override=True) == problems.count()
