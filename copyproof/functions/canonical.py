@@ -89,10 +89,17 @@ def row_fingerprint_col(df: DataFrame, columns: list[str] | None = None) -> Colu
     return md5_60(encoded_row(df, columns))
 
 
-def row_hash_col(df: DataFrame, columns: list[str] | None = None) -> Column:
-    """Fast 64-bit row hash over the canonical encoding, for internal comparisons.
+def row_digest(df: DataFrame, columns: list[str] | None = None) -> list[Column]:
+    """Two independently seeded 64-bit hashes of a row's typed values (a 128-bit digest).
 
-    It is not portable to other engines; use ``row_fingerprint_col`` when a
-    checksum must be checked elsewhere.
+    Every value is followed by its NULL flag, so NULLs in different columns
+    never hash alike.  Grouping by the digest instead of by all columns keeps a
+    shuffle at 16 bytes per row however wide the row is; two distinct rows
+    share a digest with probability about 2**-128.
     """
-    return F.xxhash64(encoded_row(df, columns))
+    names = columns if columns is not None else df.columns
+    parts = []
+    for c in names:
+        col = F.col(f"`{c}`")
+        parts += [col, col.isNull()]
+    return [F.xxhash64(*parts).alias("_d1"), F.xxhash64(F.lit("second seed"), *parts).alias("_d2")]

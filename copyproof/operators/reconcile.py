@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from copyproof.functions.canonical import md5_60, row_fingerprint_col, value_text
+from copyproof.functions.canonical import md5_60, row_digest, row_fingerprint_col, value_text
 
 
 class UnknownColumnError(KeyError):
@@ -390,12 +390,14 @@ def reconcile_summary(src: DataFrame, tgt: DataFrame, keys: list[str],
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keys occurring in more than one row, with occurrences and distinct row contents.
 
-    Distinct contents are counted exactly (NULL equal to NULL) by grouping on
-    all columns first; that grouping partially aggregates, so repeated rows of
-    a hot key collapse before the shuffle.
+    Distinct contents are counted by a 128-bit digest of all columns (NULL
+    equal to NULL), so only the key and 16 bytes per row are shuffled; that
+    grouping partially aggregates, so repeated rows of a hot key collapse
+    before the shuffle.
     """
     kc = resolve(df, keys)
-    per_row = df.groupBy(*[F.col(_q(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = (df.select(*[F.col(_q(k)) for k in kc], *row_digest(df))
+               .groupBy(*[F.col(_q(k)) for k in kc], "_d1", "_d2").agg(F.count(F.lit(1)).alias("_n")))
     return (per_row.groupBy(*[F.col(_q(k)) for k in kc])
             .agg(F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))
             .filter(F.col("occurrences") > 1))

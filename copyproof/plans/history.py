@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from copyproof.functions import legacy as lg
+from copyproof.functions.canonical import row_digest
 from copyproof.operators import history as hi
 from copyproof.operators.movement import replace_table
 from copyproof.session import work_dir
@@ -343,7 +344,8 @@ def repeated_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     h = per_msg.groupBy("load_id").agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("n") > 1).alias("repeated_messages"),
         F.sum(F.col("n") - 1).alias("extra_header_rows"), F.lit(0).cast("bigint").alias("repeated_rows"))
-    per_row = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_row = (feed.select("load_id", *row_digest(feed)).groupBy("load_id", "_d1", "_d2")
+               .agg(F.count(F.lit(1)).alias("n")))
     f = per_row.groupBy("load_id").agg(
         F.lit(0).cast("bigint").alias("messages"), F.lit(0).cast("bigint").alias("repeated_messages"),
         F.lit(0).cast("bigint").alias("extra_header_rows"), F.sum(F.col("n") - 1).alias("repeated_rows"))

@@ -51,7 +51,7 @@ def string_range_predicates(column: str, boundaries: list[str]) -> tuple[str, ..
     preds = []
     bounds = sorted(set(boundaries))
     if not bounds:
-        return (f"1 = 1",)
+        return ("1 = 1",)
     preds.append(f"({column} < {q(bounds[0])} OR {column} IS NULL)")
     for lo, hi in zip(bounds, bounds[1:]):
         preds.append(f"({column} >= {q(lo)} AND {column} < {q(hi)})")
