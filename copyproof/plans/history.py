@@ -530,8 +530,10 @@ FROM entity_feed f LEFT JOIN h USING (message_id) LEFT JOIN v USING (doc_id)
 
 
 def _registry_order():
+    """Preference among registry versions: latest start, then smallest office, name and sector."""
     return F.struct((-F.datediff(F.col("start_date"), F.lit("1970-01-01"))).alias("a"),
-                    F.col("office_id").alias("b"), F.col("entity_name").alias("c"))
+                    F.col("office_id").alias("b"), F.col("entity_name").alias("c"),
+                    F.col("sector_code").alias("d"))
 
 
 def _dated_match(docs: DataFrame, registry: DataFrame, at: str) -> DataFrame:
@@ -545,7 +547,8 @@ def _dated_match(docs: DataFrame, registry: DataFrame, at: str) -> DataFrame:
     return j.groupBy("d.doc_id").agg(
         F.count(F.lit(1)).alias("n_matches"),
         F.min_by(pick, F.struct((-F.datediff(F.col("r.start_date"), F.lit("1970-01-01"))),
-                                F.col("r.office_id"), F.col("r.entity_name"))).alias("dated"))
+                                F.col("r.office_id"), F.col("r.entity_name"),
+                                F.col("r.sector_code"))).alias("dated"))
 
 
 def _latest_version(registry: DataFrame) -> DataFrame:
@@ -597,17 +600,26 @@ def enrich_with_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
                     chosen["entity_name"].alias("entity_name"), chosen["sector_code"].alias("sector_code"))
 
 
-_LATEST_SQL = """(SELECT entity_no,
-   arg_min(entity_name, (-(start_date - DATE '1970-01-01'), office_id, entity_name)) AS l_name,
-   arg_min(sector_code, (-(start_date - DATE '1970-01-01'), office_id, entity_name)) AS l_sector,
-   arg_min(office_id, (-(start_date - DATE '1970-01-01'), office_id, entity_name)) AS l_office
+def _reg_order(alias: str = "") -> str:
+    """The registry preference as an ordering tuple, NULL sector codes first."""
+    a = f"{alias}." if alias else ""
+    return (f"(-({a}start_date - DATE '1970-01-01'), {a}office_id, {a}entity_name, "
+            f"{a}sector_code IS NOT NULL, {a}sector_code)")
+
+
+_REG_ORDER = _reg_order()
+
+_LATEST_SQL = f"""(SELECT entity_no,
+   arg_min_null(entity_name, {_REG_ORDER}) AS l_name,
+   arg_min_null(sector_code, {_REG_ORDER}) AS l_sector,
+   arg_min_null(office_id, {_REG_ORDER}) AS l_office
    FROM registry_periods GROUP BY 1)"""
 
 ENRICH_WITH_FALLBACK_SQL = f"""
 WITH d AS {_DOCS_SQL},
 m AS (SELECT d.doc_id,
-             arg_min_null(r.entity_name, (-(r.start_date - DATE '1970-01-01'), r.office_id, r.entity_name)) AS d_name,
-             arg_min_null(r.sector_code, (-(r.start_date - DATE '1970-01-01'), r.office_id, r.entity_name)) AS d_sector
+             arg_min_null(r.entity_name, {_reg_order('r')}) AS d_name,
+             arg_min_null(r.sector_code, {_reg_order('r')}) AS d_sector
       FROM d JOIN registry_periods r ON d.entity_no = r.entity_no AND r.start_date <= d.at_date AND d.at_date < r.end_date
       GROUP BY 1)
 SELECT d.doc_id, d.entity_no,
@@ -620,7 +632,7 @@ FROM d LEFT JOIN m USING (doc_id) LEFT JOIN {_LATEST_SQL} l ON l.entity_no = d.e
 
 def _enrich_entities_sql() -> str:
     from copyproof.plans.dialect import NORMALIZE_IDENTIFIER_SQL
-    order = "(-(r.start_date - DATE '1970-01-01'), r.office_id, r.entity_name)"
+    order = "(-(r.start_date - DATE '1970-01-01'), r.office_id, r.entity_name, r.sector_code IS NOT NULL, r.sector_code)"
     return f"""
 WITH n AS ({NORMALIZE_IDENTIFIER_SQL}),
 p AS (SELECT message_id, MAX(period) AS p FROM msg_header GROUP BY 1),
