@@ -42,13 +42,22 @@ def _batch_path(root: str, name: str, batch_id: int) -> str:
     return os.path.join(root, name, f"batch_id={batch_id}")
 
 
-def _run(query_writer, checkpoint: str, continuous: bool) -> None:
+def _start(query_writer, checkpoint: str, continuous: bool):
     w = query_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime="30 seconds") if continuous else w.trigger(availableNow=True)
-    q = w.start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    return w.start()
+
+
+def _await(*queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+    failed = [str(q.exception()) for q in queries if q.exception() is not None]
+    if failed:
+        raise RuntimeError("; ".join(failed))
+
+
+def _run(query_writer, checkpoint: str, continuous: bool) -> None:
+    _await(_start(query_writer, checkpoint, continuous))
 
 
 # ------------------------------------------------------------ latest row per entity
@@ -88,8 +97,9 @@ def load_counts_stream(stream: DataFrame, root: str, continuous: bool = False) -
 
     Three streaming aggregations share the source: plain counts, and counts
     after streaming de-duplication on (load, op, doc) and (load, op, entity),
-    so distinct counts stay exact across batches, splits and restarts.  Each
-    writes its complete (small) result per micro-batch under the batch id.
+    so distinct counts stay exact across batches, splits and restarts.  The
+    three queries run side by side; each writes its complete (small) result
+    per micro-batch under the batch id.
     """
     keys = ["load_id", "op"]
     parts = {
@@ -97,12 +107,14 @@ def load_counts_stream(stream: DataFrame, root: str, continuous: bool = False) -
         "docs": stream.dropDuplicates(keys + ["doc_id"]).groupBy(*keys).count(),
         "entities": stream.dropDuplicates(keys + ["entity_id"]).groupBy(*keys).count(),
     }
+    running = []
     for name, agg in parts.items():
         def write(batch: DataFrame, batch_id: int, name=name) -> None:
             batch.write.mode("overwrite").parquet(_batch_path(root, name, batch_id))
 
-        _run(agg.writeStream.outputMode("complete").foreachBatch(write),
-             os.path.join(root, f"_checkpoint_{name}"), continuous)
+        running.append(_start(agg.writeStream.outputMode("complete").foreachBatch(write),
+                              os.path.join(root, f"_checkpoint_{name}"), continuous))
+    _await(*running)
 
 
 def running_counts(spark: SparkSession, root: str) -> DataFrame:
