@@ -66,27 +66,56 @@ SYNC_ORDER = ["load_id", "staged_at", "seq", "doc_id"]
 SYNC_CARRIED = ["op", "entity_name"]
 
 
-def sync_latest(stream: DataFrame, root: str, key: str = "entity_id", continuous: bool = False) -> None:
+def sync_latest(stream: DataFrame, root: str, key: str = "entity_id", continuous: bool = False,
+                compact_every: int = 20) -> None:
     """Keep one row per key: the row ranking highest by load, staging time, seq and document.
 
     The ranking is a streaming ``max`` over a struct, so the state store holds
     one struct per key and a late, lower-ranking row can never replace a newer
     one; repeated rows change nothing.  Each micro-batch writes the keys it
-    changed under its batch id.
+    changed under its batch id; every ``compact_every`` batches the target is
+    folded into a snapshot, so readers scan one snapshot plus the few batches
+    after it.  Both writes are keyed by batch id and so idempotent.
     """
     best = stream.groupBy(key).agg(F.max(F.struct(*SYNC_ORDER, *SYNC_CARRIED)).alias("r"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(root, "updates", batch_id))
+        if batch_id % compact_every == compact_every - 1:
+            merged = _merged_updates(batch.sparkSession, root, key, upto=batch_id)
+            merged.write.mode("overwrite").parquet(os.path.join(root, "snapshots", f"upto={batch_id}"))
 
     _run(best.writeStream.outputMode("update").foreachBatch(write), os.path.join(root, "_checkpoint"),
          continuous)
 
 
+def _latest_snapshot(spark: SparkSession, root: str, upto: int | None = None) -> int | None:
+    path = os.path.join(root, "snapshots")
+    try:
+        snaps = spark.read.parquet(path).select("upto").distinct()
+    except Exception:
+        return None
+    if upto is not None:
+        snaps = snaps.filter(F.col("upto") < upto)
+    return snaps.agg(F.max("upto")).first()[0]
+
+
+def _merged_updates(spark: SparkSession, root: str, key: str, upto: int | None = None) -> DataFrame:
+    """Per key the highest-ranking row over the latest snapshot and the batches after it."""
+    snap = _latest_snapshot(spark, root, upto)
+    updates = spark.read.parquet(os.path.join(root, "updates"))
+    if upto is not None:
+        updates = updates.filter(F.col("batch_id") <= upto)
+    parts = updates.select(key, "r")
+    if snap is not None:
+        base = spark.read.parquet(os.path.join(root, "snapshots", f"upto={snap}")).select(key, "r")
+        parts = base.unionByName(updates.filter(F.col("batch_id") > snap).select(key, "r"))
+    return parts.groupBy(key).agg(F.max("r").alias("r"))
+
+
 def synced_target(spark: SparkSession, root: str, key: str = "entity_id") -> DataFrame:
     """The target as of the last written micro-batch: per key, its highest-ranking row."""
-    updates = spark.read.parquet(os.path.join(root, "updates"))
-    best = updates.groupBy(key).agg(F.max("r").alias("r"))
+    best = _merged_updates(spark, root, key)
     return best.select(key, *[F.col(f"r.{c}").alias(c) for c in SYNC_ORDER + SYNC_CARRIED])
 
 

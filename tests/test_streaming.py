@@ -28,11 +28,12 @@ def test_sync_any_split_and_restart(spark, small_dir, tmp_path):
         return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", "1")
                 .option("recursiveFileLookup", "true").parquet(landing))
 
-    fs.sync_latest(stream(), root)
-    fs.sync_latest(stream(), root)
+    fs.sync_latest(stream(), root, compact_every=2)
+    fs.sync_latest(stream(), root, compact_every=2)
     out = fs.synced_target(spark, root).select("entity_id", "doc_id", "load_id", "op", "entity_name", "staged_at")
     assert_same(out, duck_for(small_dir), CONTINUOUS_SYNC_SQL)
     assert spark.read.parquet(f"{root}/updates").select("batch_id").distinct().count() >= 5
+    assert spark.read.parquet(f"{root}/snapshots").select("upto").distinct().count() >= 2
 
 
 def test_load_counts_any_split(spark, small_dir, tmp_path):
