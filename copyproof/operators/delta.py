@@ -1,0 +1,217 @@
+"""Delta loads of a type-2 history from a staged feed.
+
+``apply_feed`` writes the new history and detail tables as complete new
+snapshots: simple, but each load costs the whole history.  ``apply_to_store``
+keeps a versioned store where each load only appends its own versions and
+closures and commits with its audit row, so a daily load on a very large
+history costs its delta plus narrow scans; readers apply the closures.
+Both write the audit row last.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from copyproof.operators import history as hi
+from copyproof.functions.legacy import minus_seconds
+from copyproof.operators.movement import replace_table
+from copyproof.sources.runstore import append_audit
+
+# Entities never loaded: the placeholder id and a withheld test entity.
+DEFAULT_BLOCK_LIST = ["NOTIN", "800000001"]
+
+# Feed columns a delta load uses (the payload is not carried into the history).
+LOAD_COLUMNS = ["message_id", "sender", "country", "load_id", "body_id", "entity_id", "doc_id",
+                "corrects_doc_id", "doc_type", "op", "seq", "entity_name", "staged_at"]
+
+
+def gated_rows(feed: DataFrame, approvals: DataFrame, mark: int, block_list: list[str]) -> DataFrame:
+    """Feed rows above the mark, of approved bodies, not blocked, latest load per document."""
+    keys = ["message_id", "country", "load_id", "body_id"]
+    approved = approvals.filter(F.col("process") == "Y").select(*keys).distinct()
+    rows = (hi.rows_after_mark(feed, mark).join(approved, keys, "left_semi")
+            .filter(~F.col("entity_id").isin(*block_list)))
+    return hi.keep_latest(rows, ["doc_id"], "load_id")
+
+
+def audit_row(taken: DataFrame, history: DataFrame, run_id: str, mark: int) -> DataFrame:
+    """Documents opened, amended and deleted, targets closed, and the new high-water mark."""
+    targets = taken.filter(F.col("op").isin("A", "D") & F.col("corrects_doc_id").isNotNull()).select(
+        F.col("corrects_doc_id").alias("doc_id")).distinct()
+    known = history.select("doc_id").unionByName(taken.select("doc_id")).distinct()
+    closed = targets.join(known, "doc_id", "left_semi").agg(F.count(F.lit(1)).alias("closed_targets"))
+    counts = taken.agg(
+        F.count_distinct(F.when(F.col("op") == "I", F.col("doc_id"))).alias("inserted"),
+        F.count_distinct(F.when(F.col("op") == "A", F.col("doc_id"))).alias("amended"),
+        F.count_distinct(F.when(F.col("op") == "D", F.col("doc_id"))).alias("deleted"),
+        F.max("load_id").alias("_top"))
+    return counts.crossJoin(closed).select(
+        F.lit(run_id).alias("run_id"), "inserted", "amended", "deleted", "closed_targets",
+        F.lit(mark).cast("bigint").alias("old_mark"),
+        F.coalesce(F.col("_top"), F.lit(mark)).cast("bigint").alias("new_mark"), F.lit("OK").alias("result"))
+
+
+
+def apply_feed(spark: SparkSession, feed: DataFrame, detail: DataFrame, header: DataFrame,
+               approvals: DataFrame, history: DataFrame, out_root: str, run_id: str,
+               floor: int = 0, require_clean_history: bool = False,
+               block_list: list[str] = DEFAULT_BLOCK_LIST) -> DataFrame:
+    """The whole delta load: mark, gate, rank, open, close and cascade, then audit.
+
+    Feed rows above the high-water mark pass the approval gate and block
+    list; per document the latest load's rows are kept; new documents open
+    versions; amends and deletes close the versions they name and the detail
+    rows of those documents.  New history and detail snapshots are written
+    first and the audit row last, so an interrupted run leaves no audit row
+    and a rerun starts from the same mark.  With ``require_clean_history`` a
+    history that breaks its invariants is refused before anything is written.
+    """
+    if require_clean_history:
+        hi.require_valid_history(hi.history_problems(history))
+    mark = hi.high_water_mark(history, floor)
+    ranked = gated_rows(feed, approvals, mark, block_list)
+    opened = hi.open_versions(ranked, header, history)
+    closing = hi.closers(ranked, header)
+    closed = hi.close_corrected(history, closing).drop("closed")
+    new_history = closed.select(*hi.HISTORY_COLUMNS).unionByName(opened.select(*hi.HISTORY_COLUMNS))
+    kids = hi.cascade_close(detail, closing)
+    kids = hi.resequence(kids, ["entity_id", "body_id", "doc_id", "load_id"], "position")
+    stored_history, n_hist = replace_table(spark, new_history, out_root, "entity_history")
+    _, n_detail = replace_table(spark, kids, out_root, "entity_detail")
+    audit = audit_row(ranked, history, run_id, mark)
+    audit.write.mode("append").parquet(os.path.join(out_root, "run_log"))
+    append_audit(spark, out_root, run_id, "apply_change_feed", "tables", "entity_history", n_hist, "OK",
+                 f"entity_detail rows {n_detail}")
+    return stored_history
+
+
+
+# ---------------------------------------------------------------- versioned store
+#
+# root/versions/run=<id>          versions opened by a run ("base" holds the initial history)
+# root/closures/run=<id>          (doc_id, entity_id, country, load_id, closed_at) closed by a run
+# root/detail/run=base            the detail rows, stored once
+# root/detail_closures/run=<id>   (doc_id, entity_id, max_load, closed_at) per closed parent
+# root/runs                       one audit row per committed run, appended last
+#
+# Loads write only their own folders and commit by appending their audit row;
+# readers take the base and committed runs only.  A load therefore costs its
+# delta plus narrow scans of the history, never a rewrite of it, a failed run
+# stays invisible, and running a committed run again does nothing.
+
+BASE_RUN = "base"
+ROW_KEY = ["doc_id", "entity_id", "country", "load_id"]
+
+
+def _p(root: str, *parts: str) -> str:
+    return os.path.join(root, *parts)
+
+
+def init_store(spark: SparkSession, history: DataFrame, detail: DataFrame, root: str) -> None:
+    """Store the initial history and the distinct detail rows as the base of a versioned store."""
+    history.select(*hi.HISTORY_COLUMNS).write.mode("overwrite").parquet(_p(root, "versions", f"run={BASE_RUN}"))
+    detail.distinct().write.mode("overwrite").parquet(_p(root, "detail", f"run={BASE_RUN}"))
+
+
+def committed_runs(spark: SparkSession, root: str) -> list[str]:
+    """Run ids whose audit row was written (a bounded list: one entry per load run)."""
+    try:
+        rows = spark.read.parquet(_p(root, "runs")).select("run_id").distinct().collect()
+    except Exception:
+        return []
+    return [r["run_id"] for r in rows]
+
+
+def _committed(spark: SparkSession, root: str, name: str, runs: list[str]) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(_p(root, name))
+    except Exception:
+        return None
+    return df.filter(F.col("run").isin(*runs)).drop("run")
+
+
+def history_view(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
+    """The history as of the committed runs: versions with their closures applied."""
+    runs = committed_runs(spark, root) if runs is None else runs
+    versions = _committed(spark, root, "versions", [BASE_RUN] + runs)
+    closures = _committed(spark, root, "closures", runs)
+    if closures is None:
+        return versions.select(*hi.HISTORY_COLUMNS)
+    c = closures.groupBy(*ROW_KEY).agg(F.min("closed_at").alias("_closed_at"))
+    j = versions.join(c, ROW_KEY, "left")
+    close = F.col("_closed_at").isNotNull() & F.col("valid_to").isNull() & (F.col("is_current") == "Y")
+    replaced = {"valid_to": F.when(close, F.col("_closed_at")).otherwise(F.col("valid_to")),
+                "is_current": F.when(close, F.lit("N")).otherwise(F.col("is_current"))}
+    return j.select(*[replaced.get(c, F.col(c)).alias(c) for c in hi.HISTORY_COLUMNS])
+
+
+def detail_view(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
+    """The detail rows with ``closed_at`` and ``is_current`` from the committed runs' closures."""
+    runs = committed_runs(spark, root) if runs is None else runs
+    detail = _committed(spark, root, "detail", [BASE_RUN])
+    closures = _committed(spark, root, "detail_closures", runs)
+    if closures is None:
+        return detail.withColumn("closed_at", F.lit(None).cast("timestamp_ntz")).withColumn(
+            "is_current", F.lit("Y"))
+    reach = closures.groupBy("doc_id", "entity_id").agg(F.max("max_load").alias("_reach"))
+    times = closures.groupBy("doc_id").agg(F.min("closed_at").alias("_t"))
+    j = detail.join(times, "doc_id", "left").join(reach, ["doc_id", "entity_id"], "left")
+    closed = F.col("_t").isNotNull() & (F.col("_reach") >= F.col("load_id"))
+    return j.select(*detail.columns, F.when(closed, F.col("_t")).alias("closed_at"),
+                    F.when(closed, F.lit("N")).otherwise(F.lit("Y")).alias("is_current"))
+
+
+def apply_to_store(spark: SparkSession, feed: DataFrame, header: DataFrame, approvals: DataFrame,
+                   root: str, run_id: str, floor: int = 0, mark: int | None = None,
+                   block_list: list[str] = DEFAULT_BLOCK_LIST) -> bool:
+    """Apply one delta load to a versioned store; returns False when the run was already committed.
+
+    The run's new versions, closures and detail closures are written to its own
+    folders (overwritten if an earlier attempt left partial files), then the
+    audit row commits the run.  ``mark`` fixes the high-water mark, as a stream
+    applying loads out of order needs; otherwise it is the greater of ``floor``
+    and the committed history's highest load id.
+    """
+    runs = committed_runs(spark, root)
+    if run_id in runs:
+        return False
+    history = history_view(spark, root, runs)
+    if mark is None:
+        mark = hi.high_water_mark(history, floor)
+    staged = _p(root, "_staging", f"run={run_id}")
+    gated = gated_rows(feed, approvals, mark, block_list)
+    gated.select(*[c for c in gated.columns if c in LOAD_COLUMNS]).write.mode("overwrite").parquet(
+        _p(staged, "rows"))
+    ranked = spark.read.parquet(_p(staged, "rows"))
+    closing_path = _p(staged, "closing")
+    hi.closers(ranked, header).write.mode("overwrite").parquet(closing_path)
+    closing = spark.read.parquet(closing_path)
+
+    opened = hi.open_versions(ranked, header, history)
+    opened.select(*hi.HISTORY_COLUMNS).write.mode("overwrite").parquet(_p(root, "versions", f"run={run_id}"))
+
+    named = closing.select(F.col("corrects_doc_id").alias("doc_id")).distinct()
+    candidates = hi.current_rows(history).join(named, "doc_id", "left_semi")
+    closed = hi.close_corrected(candidates, closing).filter(F.col("closed"))
+    (closed.select(*ROW_KEY, F.col("valid_to").alias("closed_at")).distinct()
+     .write.mode("overwrite").parquet(_p(root, "closures", f"run={run_id}")))
+
+    parent_time = closing.groupBy("corrects_doc_id").agg(F.min("received_at").alias("_t"))
+    reach = closing.groupBy("corrects_doc_id", "entity_id").agg(F.max("load_id").alias("max_load"))
+    (reach.join(parent_time, "corrects_doc_id")
+     .select(F.col("corrects_doc_id").alias("doc_id"), "entity_id", "max_load",
+             minus_seconds(F.col("_t"), 1).alias("closed_at"))
+     .write.mode("overwrite").parquet(_p(root, "detail_closures", f"run={run_id}")))
+
+    audit_row(ranked, history, run_id, mark).write.mode("append").parquet(_p(root, "runs"))
+    return True
+
+
+def compact_store(spark: SparkSession, root: str, into: str) -> None:
+    """Fold the committed runs into a fresh store's base at ``into`` (a new folder)."""
+    runs = committed_runs(spark, root)
+    init_store(spark, history_view(spark, root, runs), detail_view(spark, root, runs), into)

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from copyproof.functions import legacy as lg
 from copyproof.functions.canonical import row_digest
+from copyproof.operators import delta
 from copyproof.operators import history as hi
 from copyproof.operators.movement import replace_table
 from copyproof.session import work_dir
@@ -377,7 +378,7 @@ def validate_history(spark: SparkSession, base_dir: str, override: bool = False)
     """
     root = work_dir(spark, "validate_history")
     path = os.path.join(root, "problems")
-    history_problems(_t(spark, base_dir, "entity_history")).write.parquet(path)
+    hi.history_problems(_t(spark, base_dir, "entity_history")).write.parquet(path)
     stored = spark.read.parquet(path)
     try:
         n = hi.require_valid_history(stored, override)
@@ -388,25 +389,6 @@ def validate_history(spark: SparkSession, base_dir: str, override: bool = False)
     return stored
 
 
-def history_problems(h: DataFrame) -> DataFrame:
-    """One row per (doc_id, problem): flag/end disagreement, end before start, repeats, corrected but open."""
-    open_ = F.col("valid_to").isNull()
-    flag = (open_ & (F.col("is_current") != "Y")) | (~open_ & (F.col("is_current") == "Y"))
-    corrected = (h.filter(F.col("corrects_doc_id").isNotNull())
-                 .select(F.col("corrects_doc_id").alias("doc_id"), F.col("doc_id").alias("_by")))
-    per_doc = h.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"))
-    hc = (h.join(per_doc, "doc_id")
-          .join(corrected.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_c")), "doc_id", "left"))
-    probs = F.array(
-        F.when(flag, F.lit("flag_mismatch")),
-        F.when(F.col("valid_to") < F.col("valid_from"), F.lit("ends_before_start")),
-        F.when(F.col("_n") > 1, F.lit("repeated_doc")),
-        F.when(open_ & F.col("_c").isNotNull(), F.lit("open_but_corrected")))
-    out = (hc.select("doc_id", F.explode(F.filter(probs, lambda p: p.isNotNull())).alias("problem"))
-           .groupBy("doc_id", "problem").agg(F.count(F.lit(1)).alias("n_rows")))
-    return out
-
-
 VALIDATE_HISTORY_SQL = """
 WITH n AS (SELECT doc_id, COUNT(*) AS n FROM entity_history GROUP BY 1),
 c AS (SELECT DISTINCT corrects_doc_id AS doc_id FROM entity_history WHERE corrects_doc_id IS NOT NULL),
@@ -483,7 +465,7 @@ def inherit_along_chain(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ gating and lookups
 
-BLOCK_LIST = ["NOTIN", "800000001"]
+BLOCK_LIST = delta.DEFAULT_BLOCK_LIST
 
 
 def gate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -753,30 +735,13 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     feed, hist = _t(spark, base_dir, "entity_feed"), _t(spark, base_dir, "entity_history")
     mark = hi.high_water_mark(hist, 480)
     taken = hi.rows_after_mark(feed, mark)
-    audit = audit_row(taken, hist, "r0001", mark)
+    audit = delta.audit_row(taken, hist, "r0001", mark)
     root = work_dir(spark, "load_audit")
     path = os.path.join(root, "run_log")
     audit.write.mode("append").parquet(path)
     return spark.read.parquet(path).filter(F.col("run_id") == "r0001")
 
 
-def audit_row(taken: DataFrame, history: DataFrame, run_id: str, mark: int) -> DataFrame:
-    """Documents opened, amended and deleted, targets closed, and the new high-water mark."""
-    targets = taken.filter(F.col("op").isin("A", "D") & F.col("corrects_doc_id").isNotNull()).select(
-        F.col("corrects_doc_id").alias("doc_id")).distinct()
-    known = history.select("doc_id").unionByName(taken.select("doc_id")).distinct()
-    closed = targets.join(known, "doc_id", "left_semi").agg(F.count(F.lit(1)).alias("closed_targets"))
-    counts = taken.agg(
-        F.count_distinct(F.when(F.col("op") == "I", F.col("doc_id"))).alias("inserted"),
-        F.count_distinct(F.when(F.col("op") == "A", F.col("doc_id"))).alias("amended"),
-        F.count_distinct(F.when(F.col("op") == "D", F.col("doc_id"))).alias("deleted"),
-        F.max("load_id").alias("_top"))
-    return counts.crossJoin(closed).select(
-        F.lit(run_id).alias("run_id"), "inserted", "amended", "deleted", "closed_targets",
-        F.lit(mark).cast("bigint").alias("old_mark"),
-        F.coalesce(F.col("_top"), F.lit(mark)).cast("bigint").alias("new_mark"), F.lit("OK").alias("result"))
-
-
 LOAD_AUDIT_SQL = """
 WITH m AS (SELECT greatest(480, COALESCE(MAX(load_id), 0)) AS mark FROM entity_history),
 t AS (SELECT f.* FROM entity_feed f, m WHERE f.load_id > m.mark),

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copyproof.operators import history as hi
-from copyproof.operators.movement import current_path
 from copyproof.plans.feed import FEED_SCHEMA
 from copyproof.session import work_dir
 from copyproof.sources.tables import parquet_table
@@ -66,9 +65,9 @@ def stream_feed_to_history(spark: SparkSession, base_dir: str, root: str | None
     for _ in range(2):
         fs.stream_into_history(_feed(spark, base_dir), t["msg_header"], t["approvals"],
                                t["entity_history"], t["entity_detail"], root, floor)
-    return spark.read.parquet(current_path(spark, root, "entity_history")).select(*hi.HISTORY_COLUMNS)
+    return fs.streamed_history(spark, root)
 
 
 def applied_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Batches a history stream has applied, with the history size after each."""
-    return spark.read.schema(fs.APPLIED_SCHEMA).parquet(os.path.join(root, "_applied")).orderBy(F.col("batch_id"))
+    """Audit rows of the batches a history stream has committed."""
+    return spark.read.parquet(os.path.join(root, "runs")).orderBy(F.col("run_id"))

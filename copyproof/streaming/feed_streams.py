@@ -21,10 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from copyproof.operators import delta
 from copyproof.operators import history as hi
-from copyproof.operators.movement import current_path, replace_table
-from copyproof.plans.history import BLOCK_LIST
-from copyproof.sources.runstore import append_audit
 
 
 def feed_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
@@ -160,57 +158,35 @@ def running_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ feed into history
 
-APPLIED_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
-                               T.StructField("history_rows", T.LongType())])
-
-
 def stream_into_history(stream: DataFrame, header: DataFrame, approvals: DataFrame,
                         history: DataFrame, detail: DataFrame, root: str, floor: int,
                         continuous: bool = False) -> None:
-    """Apply each micro-batch of feed rows above ``floor`` to the history.
-
-    The history and detail tables live as registered snapshots under
-    ``root``; a batch is applied against the current snapshot and written as
-    the next one.  A batch id already applied (a replay after a failure) is
-    skipped, and applying a document twice changes nothing anyway: new
-    versions open only for documents not yet in the history, and only open
-    versions close.
+    """Apply each micro-batch of feed rows above ``floor`` to a versioned history store.
+
+    Each micro-batch is one load run named by its batch id: it appends its own
+    versions and closures and commits with its audit row, so its cost follows
+    the batch, not the history.  A batch replayed after a failure finds its run
+    committed and does nothing; a batch that failed half-way left nothing
+    visible and is applied again.
     """
     spark = stream.sparkSession
-    applied = os.path.join(root, "_applied")
-    if current_path(spark, root, "entity_history") is None:
-        replace_table(spark, history, root, "entity_history")
-        replace_table(spark, detail, root, "entity_detail")
-        spark.createDataFrame([], APPLIED_SCHEMA).write.mode("append").parquet(applied)
-    keys = ["message_id", "country", "load_id", "body_id"]
-    approved = approvals.filter(F.col("process") == "Y").select(*keys).distinct()
+    if not delta.committed_runs(spark, root) and not _has_base(spark, root):
+        delta.init_store(spark, history, detail, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        seen = spark.read.schema(APPLIED_SCHEMA).parquet(applied).filter(F.col("batch_id") == batch_id)
-        if not seen.isEmpty():
-            return
-        hist = spark.read.parquet(current_path(spark, root, "entity_history"))
-        kids = spark.read.parquet(current_path(spark, root, "entity_detail"))
-        rows = (batch.filter(F.col("load_id") > floor).join(approved, keys, "left_semi")
-                .filter(~F.col("entity_id").isin(*BLOCK_LIST)))
-        rows = hi.keep_latest(rows, ["doc_id"], "load_id")
-        opened = hi.open_versions(rows, header, hist)
-        closing = hi.closers(rows, header)
-        closed = hi.close_corrected(hist, closing).select(*hi.HISTORY_COLUMNS)
-        new_hist = closed.unionByName(opened.select(*hi.HISTORY_COLUMNS))
-        if "closed_at" in kids.columns:
-            prev = kids.withColumnRenamed("closed_at", "_prev_at").drop("is_current")
-        else:
-            prev = kids.withColumn("_prev_at", F.lit(None).cast("timestamp_ntz"))
-        rec = hi.cascade_close(prev, closing)
-        at = F.coalesce(F.col("_prev_at"), F.col("closed_at"))
-        new_kids = rec.select(*[c for c in prev.columns if c != "_prev_at"], at.alias("closed_at"),
-                              F.when(at.isNotNull(), F.lit("N")).otherwise(F.lit("Y")).alias("is_current"))
-        _, n = replace_table(spark, new_hist, root, "entity_history")
-        replace_table(spark, new_kids, root, "entity_detail")
-        spark.createDataFrame([(batch_id, n)], APPLIED_SCHEMA).write.mode("append").parquet(applied)
-        append_audit(spark, root, f"batch {batch_id}", "stream_feed_to_history", "apply",
-                     "entity_history", n, "OK")
+        delta.apply_to_store(spark, batch, header, approvals, root, f"batch-{batch_id}", mark=floor)
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "_checkpoint"), continuous)
 
+
+def _has_base(spark: SparkSession, root: str) -> bool:
+    try:
+        spark.read.parquet(os.path.join(root, "versions"))
+    except Exception:
+        return False
+    return True
+
+
+def streamed_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history a feed stream has committed so far."""
+    return delta.history_view(spark, root)

@@ -7,7 +7,9 @@ import datetime as dt
 import io
 from decimal import Decimal
 
+from copyproof.operators import delta
 from copyproof.operators import history as hi
+from copyproof.operators.movement import current_path
 from copyproof.plans import feed, history, streams
 from tests.compare import rows_of
 
@@ -79,15 +81,33 @@ def test_superseded_same_start_and_subsecond(spark):
 def test_delta_load_twice_changes_nothing(spark, small_dir, tmp_path):
     t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet")
          for n in ("entity_feed", "entity_detail", "msg_header", "approvals", "entity_history")}
-    first = feed.apply_feed(spark, t["entity_feed"], t["entity_detail"], t["msg_header"], t["approvals"],
+    first = delta.apply_feed(spark, t["entity_feed"], t["entity_detail"], t["msg_header"], t["approvals"],
                             t["entity_history"], str(tmp_path / "a"), "r1")
-    second = feed.apply_feed(spark, t["entity_feed"], t["entity_detail"], t["msg_header"], t["approvals"],
+    second = delta.apply_feed(spark, t["entity_feed"], t["entity_detail"], t["msg_header"], t["approvals"],
                              first, str(tmp_path / "b"), "r2")
     assert rows_of(first) == rows_of(second)
     audit = spark.read.parquet(str(tmp_path / "b" / "run_log")).first()
     assert audit["inserted"] == 0 and audit["old_mark"] == audit["new_mark"]
 
 
+def test_versioned_store_matches_snapshot_load(spark, small_dir, tmp_path):
+    t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet")
+         for n in ("entity_feed", "entity_detail", "msg_header", "approvals", "entity_history")}
+    snapshot = delta.apply_feed(spark, t["entity_feed"], t["entity_detail"], t["msg_header"], t["approvals"],
+                                t["entity_history"], str(tmp_path / "a"), "r1")
+    root = str(tmp_path / "store")
+    delta.init_store(spark, t["entity_history"], t["entity_detail"], root)
+    assert delta.apply_to_store(spark, t["entity_feed"], t["msg_header"], t["approvals"], root, "r1")
+    assert not delta.apply_to_store(spark, t["entity_feed"], t["msg_header"], t["approvals"], root, "r1")
+    assert rows_of(snapshot.select(*hi.HISTORY_COLUMNS)) == rows_of(delta.history_view(spark, root))
+    snap_detail = spark.read.parquet(current_path(spark, str(tmp_path / "a"), "entity_detail")).drop(
+        "new_position")
+    view = delta.detail_view(spark, root)
+    assert rows_of(snap_detail.select(*view.columns)) == rows_of(view)
+    again = delta.apply_to_store(spark, t["entity_feed"], t["msg_header"], t["approvals"], root, "r2")
+    assert again and rows_of(delta.history_view(spark, root)) == rows_of(snapshot.select(*hi.HISTORY_COLUMNS))
+
+
 def test_stream_and_batch_histories_agree(spark, small_dir, tmp_path):
     batch = feed.apply_change_feed(spark, small_dir)
     streamed = streams.stream_feed_to_history(spark, small_dir, str(tmp_path / "s"))
@@ -130,9 +150,8 @@ def test_rows_after_mark_pushes_filter(spark, small_dir):
 
 def test_history_with_problems_is_refused(spark, small_dir):
     import pytest
-    from copyproof.plans.history import history_problems
     h = spark.read.parquet(f"{small_dir}/entity_history.parquet")
-    problems = history_problems(h)
+    problems = hi.history_problems(h)
     assert problems.count() > 0
     with pytest.raises(hi.HistoryCheckError):
         hi.require_valid_history(problems)
