@@ -9,13 +9,14 @@ Conventions shared by every operator here:
   NULL equal to NULL only.  Where the two sides' types differ we compare the
   canonical text of ``copyproof.functions.canonical``.
 
-Scale notes.  The summary operators never join row-to-row: they hash each row's
-typed values (both sides cast to a common type per column), union both sides
-and aggregate by ``(key, hash)`` then by key.  Partial aggregation runs before every shuffle, so a key that holds a third
-of all rows costs one row per map task, and no pairs are ever formed inside a
-key.  Only the cell-level operators (``changed_rows``, ``field_mismatches``)
-join source and target rows; they join on the key, and adaptive execution
-splits a skewed key's partition.
+Scale notes.  The summary operators and ``changed_rows`` never join
+row-to-row: they hash each row's typed values (both sides cast to a common
+type per column), union both sides and aggregate by ``(key, hash)`` then by
+key.  Partial aggregation runs before every shuffle, so a key that holds a
+third of all rows costs one row per map task, and no pairs are formed inside
+a key.  Only ``field_mismatches``, whose output is per pair of rows, joins
+source and target rows on the key; adaptive execution splits a skewed key's
+partition, and the run job restricts that join to the keys found changed.
 """
 
 from __future__ import annotations
@@ -209,21 +210,6 @@ def missing_in_source(src: DataFrame, tgt: DataFrame, keys: list[str]) -> DataFr
     return missing_in_target(tgt, src, keys)
 
 
-def _diff_flags(al: Aligned) -> list[Column]:
-    return [~F.col(f"s.{_q(c)}").eqNullSafe(F.col(f"t.{_q(c)}")) for c in al.compared]
-
-
-def _masks(flags: list[Column]) -> list[Column]:
-    """Pack per-column difference flags into 62-bit masks (one per 62 columns)."""
-    masks = []
-    for start in range(0, len(flags), 62):
-        chunk = flags[start:start + 62]
-        terms = [F.when(f, F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
-                 for i, f in enumerate(chunk)]
-        masks.append(reduce(lambda a, b: a.bitwiseOR(b), terms))
-    return masks or [F.lit(0).cast("bigint")]
-
-
 def matched_pairs(src: DataFrame, tgt: DataFrame, keys: list[str],
                   columns: list[str] | None = None) -> tuple[DataFrame, Aligned]:
     """Inner null-safe join of aligned source and target rows on the key."""
@@ -236,26 +222,48 @@ def changed_rows(src: DataFrame, tgt: DataFrame, keys: list[str],
                  columns: list[str] | None = None) -> DataFrame:
     """Keys on both sides whose rows differ, counting rows rather than cells.
 
-    Per key: ``target_rows`` (matched target rows), ``differing_rows`` and
-    ``differing_columns`` (distinct compared columns that differ in any row).
-    The per-row difference is a bit mask, so the per-key aggregate is a
-    bounded ``bit_or`` that partially aggregates before the shuffle.
+    Per key: ``target_rows``, ``differing_rows`` (target rows equal to no
+    source row of the key) and ``differing_columns`` (compared columns whose
+    value is not the same in every row of the key on both sides).  No rows
+    are joined: each row carries a hash of its content and one hash per
+    column, and two partial aggregations, by (key, content) and then by key,
+    keep the minimum and maximum of every column hash; a column differs
+    exactly when they disagree.  A key holding a third of all rows therefore
+    costs one row per task, and no pairs are formed inside a key.
     """
-    joined, al = matched_pairs(src, tgt, keys, columns)
-    masks = _masks(_diff_flags(al))
-    key_out = [F.col(f"s.{_q(k)}").alias(k) for k in al.keys]
-    pairs = joined.select(*key_out, *[m.alias(f"m{i}") for i, m in enumerate(masks)])
-    any_diff = reduce(lambda a, b: a | b, [F.col(f"m{i}") != 0 for i in range(len(masks))])
-    agg = pairs.groupBy(*al.keys).agg(
-        F.count(F.lit(1)).alias("target_rows"),
-        F.count_if(any_diff).alias("differing_rows"),
-        *[F.bit_or(f"m{i}").alias(f"u{i}") for i in range(len(masks))],
-    )
-    n_cols = reduce(lambda a, b: a + b, [F.bit_count(F.col(f"u{i}")) for i in range(len(masks))])
-    out = agg.filter(F.col("differing_rows") > 0).select(
-        *[F.col(_q(k)).alias(n) for k, n in zip(al.keys, al.source_key_names)],
-        "target_rows", "differing_rows", n_cols.cast("int").alias("differing_columns"))
-    return out
+    al = align(src, tgt, keys, columns)
+    h_s, h_t = typed_row_hash(al)
+    s_types = {f.name: f.dataType for f in al.source.schema.fields}
+    t_types = {f.name: f.dataType for f in al.target.schema.fields}
+
+    def col_hashes(types_here: dict, types_other: dict) -> list[Column]:
+        out = []
+        for i, c in enumerate(al.compared):
+            ct = common_type(types_here[c], types_other[c])
+            col = F.col(_q(c)) if types_here[c] == ct else F.col(_q(c)).cast(ct)
+            out.append(F.xxhash64(col, col.isNull()).alias(f"_c{i}"))
+        return out
+
+    kc = [F.col(_q(k)) for k in al.keys]
+    n = len(al.compared)
+    s = al.source.select(*kc, h_s.alias("_h"), *col_hashes(s_types, t_types),
+                         F.lit(1).alias("_s"), F.lit(0).alias("_t"))
+    t = al.target.select(*kc, h_t.alias("_h"), *col_hashes(t_types, s_types),
+                         F.lit(0).alias("_s"), F.lit(1).alias("_t"))
+    per_content = s.unionByName(t).groupBy(*al.keys, "_h").agg(
+        F.sum("_s").alias("ns"), F.sum("_t").alias("nt"), *[F.min(f"_c{i}").alias(f"_c{i}") for i in range(n)])
+    per_key = per_content.groupBy(*al.keys).agg(
+        F.sum("ns").alias("_ns"), F.sum("nt").alias("target_rows"),
+        F.sum(F.when(F.col("ns") == 0, F.col("nt")).otherwise(0)).alias("differing_rows"),
+        *[F.min(f"_c{i}").alias(f"_lo{i}") for i in range(n)],
+        *[F.max(f"_c{i}").alias(f"_hi{i}") for i in range(n)])
+    differing = [F.when(F.col(f"_lo{i}") != F.col(f"_hi{i}"), 1).otherwise(0) for i in range(n)]
+    n_cols = reduce(lambda a, b: a + b, differing) if differing else F.lit(0)
+    return per_key.filter((F.col("_ns") > 0) & (F.col("target_rows") > 0) & (F.col("differing_rows") > 0)).select(
+        *[F.col(_q(k)).alias(name) for k, name in zip(al.keys, al.source_key_names)],
+        F.col("target_rows").cast("bigint").alias("target_rows"),
+        F.col("differing_rows").cast("bigint").alias("differing_rows"),
+        n_cols.cast("int").alias("differing_columns"))
 
 
 def field_mismatches(src: DataFrame, tgt: DataFrame, keys: list[str],
