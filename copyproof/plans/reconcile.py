@@ -366,15 +366,20 @@ def reconcile_pair(spark: SparkSession, src: DataFrame, tgt: DataFrame, keys: li
     write_run(samples, os.path.join(out_root, "samples"), run_id, pair)
 
     changed = stored.filter(F.col("kind") == "changed").select(*al.keys)
-    key_map = dict(zip(al.keys, al.source_key_names))
-    changed_src = src.alias("x").join(
-        changed.select(*[F.col(k).alias(key_map[k]) for k in al.keys]).alias("c"),
-        rc.null_safe_on("x", "c", al.source_key_names), "left_semi")
-    cells = rc.field_mismatches(changed_src, tgt, keys, columns)
+    changed_src = _only_keys(src, changed, al.keys)
+    changed_tgt = _only_keys(tgt, changed, al.keys)
+    cells = rc.field_mismatches(changed_src, changed_tgt, keys, columns)
     write_run(cells, os.path.join(out_root, "cells"), run_id, pair)
     return spark.read.parquet(summary_path)
 
 
+def _only_keys(df: DataFrame, key_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key (matched without case, null-safe) is among ``key_rows``."""
+    own = rc.resolve(df, keys)
+    wanted = key_rows.select(*[F.col(k).alias(o) for k, o in zip(keys, own)])
+    return df.alias("x").join(wanted.alias("c"), rc.null_safe_on("x", "c", own), "left_semi")
+
+
 def reconcile_table_pair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compare the migrated staff table with its source and store the run.
 

@@ -130,3 +130,17 @@ def test_bucket_checksums_agree_with_key_profile(spark, small_dir):
     wanted = sorted(notable_buckets)
     restricted = rc.restrict_to_buckets(s, ["emp_no"], 16, wanted)
     assert restricted.count() == sum(b["source_rows"] for b in buckets if b["bucket"] in notable_buckets)
+
+
+def test_pair_run_stores_every_cell_difference(spark, small_dir, tmp_path):
+    from copyproof.plans import reconcile as jobs
+    from tests.compare import rows_of
+    s = spark.read.parquet(f"{small_dir}/staff_source.parquet")
+    t = spark.read.parquet(f"{small_dir}/staff_target.parquet")
+    summary = jobs.reconcile_pair(spark, s, t, ["emp_no"], str(tmp_path), "r1", "staff").first()
+    stored = spark.read.parquet(str(tmp_path / "cells" / "run_id=r1" / "pair=staff"))
+    assert rows_of(stored) == rows_of(rc.field_mismatches(s, t, ["emp_no"]))
+    samples = spark.read.parquet(str(tmp_path / "samples" / "run_id=r1" / "pair=staff"))
+    totals = {r["kind"]: r["total"] for r in samples.select("kind", "total").distinct().collect()}
+    assert totals.get("changed", 0) == summary["changed_keys"]
+    assert totals.get("missing_in_target", 0) == summary["missing_in_target"]
