@@ -150,19 +150,26 @@ def history_view(spark: SparkSession, root: str, runs: list[str] | None = None)
 
 
 def detail_view(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
-    """The detail rows with ``closed_at`` and ``is_current`` from the committed runs' closures."""
+    """The detail rows with ``closed_at`` and ``is_current`` from the committed runs' closures.
+
+    A row closed before (in a compacted base) keeps its closing time.
+    """
     runs = committed_runs(spark, root) if runs is None else runs
     detail = _committed(spark, root, "detail", [BASE_RUN])
+    if "closed_at" not in detail.columns:
+        detail = detail.withColumn("closed_at", F.lit(None).cast("timestamp_ntz")).withColumn(
+            "is_current", F.lit("Y"))
     closures = _committed(spark, root, "detail_closures", runs)
     if closures is None:
-        return detail.withColumn("closed_at", F.lit(None).cast("timestamp_ntz")).withColumn(
-            "is_current", F.lit("Y"))
+        return detail
     reach = closures.groupBy("doc_id", "entity_id").agg(F.max("max_load").alias("_reach"))
     times = closures.groupBy("doc_id").agg(F.min("closed_at").alias("_t"))
     j = detail.join(times, "doc_id", "left").join(reach, ["doc_id", "entity_id"], "left")
-    closed = F.col("_t").isNotNull() & (F.col("_reach") >= F.col("load_id"))
-    return j.select(*detail.columns, F.when(closed, F.col("_t")).alias("closed_at"),
-                    F.when(closed, F.lit("N")).otherwise(F.lit("Y")).alias("is_current"))
+    closed_now = F.col("_t").isNotNull() & (F.col("_reach") >= F.col("load_id"))
+    at = F.coalesce(F.col("closed_at"), F.when(closed_now, F.col("_t")))
+    kept = [c for c in detail.columns if c not in ("closed_at", "is_current")]
+    return j.select(*kept, at.alias("closed_at"),
+                    F.when(at.isNotNull(), F.lit("N")).otherwise(F.lit("Y")).alias("is_current"))
 
 
 def apply_to_store(spark: SparkSession, feed: DataFrame, header: DataFrame, approvals: DataFrame,

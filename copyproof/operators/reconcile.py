@@ -192,11 +192,6 @@ def null_safe_on(left: str, right: str, keys: list[str]) -> Column:
                   [F.col(f"{left}.{_q(k)}").eqNullSafe(F.col(f"{right}.{_q(k)}")) for k in keys])
 
 
-def key_set(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct key values; partial aggregation shrinks a hot key to one row per task."""
-    return df.select(*[F.col(_q(k)) for k in keys]).distinct()
-
-
 def missing_in_target(src: DataFrame, tgt: DataFrame, keys: list[str]) -> DataFrame:
     """Source rows whose key occurs in no target row (null-safe), unchanged."""
     sk = resolve(src, keys)

@@ -9,7 +9,6 @@ use explicit range predicates, so no single task reads the whole table.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -92,9 +91,3 @@ def observed_load(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """
     obs = Observation(f"load_{name}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
-def load_record(name: str, obs: Observation, started: _dt.datetime) -> dict:
-    """Row count and load time of an observed load, as a log record."""
-    rows = obs.get.get("rows") if obs.get else None
-    return {"table_name": name, "rows": rows, "loaded_at": started}

@@ -156,3 +156,14 @@ def test_history_with_problems_is_refused(spark, small_dir):
     with pytest.raises(hi.HistoryCheckError):
         hi.require_valid_history(problems)
     assert hi.require_valid_history(problems, override=True) == problems.count()
+
+
+def test_compacted_store_reads_the_same(spark, small_dir, tmp_path):
+    t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet")
+         for n in ("entity_feed", "entity_detail", "msg_header", "approvals", "entity_history")}
+    root, compacted = str(tmp_path / "store"), str(tmp_path / "compacted")
+    delta.init_store(spark, t["entity_history"], t["entity_detail"], root)
+    delta.apply_to_store(spark, t["entity_feed"], t["msg_header"], t["approvals"], root, "r1")
+    delta.compact_store(spark, root, compacted)
+    assert rows_of(delta.history_view(spark, compacted)) == rows_of(delta.history_view(spark, root))
+    assert rows_of(delta.detail_view(spark, compacted)) == rows_of(delta.detail_view(spark, root))
