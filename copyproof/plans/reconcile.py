@@ -326,7 +326,7 @@ CELL_SCHEMA = T.StructType([
 def reconcile_pair(spark: SparkSession, src: DataFrame, tgt: DataFrame, keys: list[str],
                    out_root: str, run_id: str, pair: str,
                    columns: list[str] | None = None) -> DataFrame:
-    """Compare one table pair and store everything a reviewer needs under the run.
+    """Compare one table pair and store everything needed to inspect it under the run.
 
     Writes, under ``out_root``: both schemas, the keys that are not equal on
     both sides (the profile of differences, usually tiny), the first ten keys
