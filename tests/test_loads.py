@@ -39,6 +39,8 @@ def test_incremental_overwrite_and_skip(spark):
     assert len(skip) == 4 and ("1", "new", Decimal("2")) not in skip
     after = rc.reconcile_summary(src, mv.incremental_load(src, tgt, ["k"], origin_column=None), ["k"]).first()
     assert after["missing_in_target"] == 0 and after["changed_keys"] == 0
+    suffixed = {(r["k"], r["name"]) for r in mv.incremental_load(src, tgt, ["k"], on_conflict="suffix").collect()}
+    assert suffixed == {("1", "old"), ("2", "b"), ("3", "c"), ("1_dup", "new")}
     counts = mv.load_counts(src, tgt, ["k"]).first()
     assert (counts["inserted"], counts["overwritten"], counts["kept"]) == (1, 1, 1)
 
