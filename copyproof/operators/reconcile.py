@@ -305,12 +305,16 @@ def with_fingerprint(df: DataFrame, name: str = "fingerprint") -> DataFrame:
     return df.withColumn(name, row_fingerprint_col(df))
 
 
-def table_checksum(src: DataFrame, tgt: DataFrame) -> DataFrame:
+def table_checksum(src: DataFrame | None, tgt: DataFrame | None) -> DataFrame:
     """Order-independent checksum per side and whether both sides agree.
 
     Each side's fingerprint runs over its own columns in lower-cased name order;
     the checksum is the exact ``decimal(38,0)`` sum, ``0`` for an empty table.
+    A side given as None (it failed to load) has NULL count and checksum, and
+    ``checksums_match`` is false on both rows.
     """
+    if src is None or tgt is None:
+        return _one_sided_checksum(src, tgt)
     s = src.select(row_fingerprint_col(src).cast("decimal(38,0)").alias("fp"), F.lit(True).alias("_is_src"))
     t = tgt.select(row_fingerprint_col(tgt).cast("decimal(38,0)").alias("fp"), F.lit(False).alias("_is_src"))
     zero = F.lit(0).cast("decimal(38,0)")
@@ -330,6 +334,23 @@ def table_checksum(src: DataFrame, tgt: DataFrame) -> DataFrame:
     return agg.select(F.inline(rows))
 
 
+def _one_sided_checksum(src: DataFrame | None, tgt: DataFrame | None) -> DataFrame:
+    present = src if src is not None else tgt
+    if present is None:
+        raise ValueError("neither side could be loaded")
+    side = "source" if src is not None else "target"
+    zero = F.lit(0).cast("decimal(38,0)")
+    agg = present.select(row_fingerprint_col(present).cast("decimal(38,0)").alias("fp")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("fp"), zero).alias("c"))
+    missing = "target" if side == "source" else "source"
+    rows = F.array(
+        F.struct(F.lit(side).alias("side"), F.col("n").alias("row_count"),
+                 F.col("c").cast("string").alias("checksum"), F.lit(False).alias("checksums_match")),
+        F.struct(F.lit(missing).alias("side"), F.lit(None).cast("bigint").alias("row_count"),
+                 F.lit(None).cast("string").alias("checksum"), F.lit(False).alias("checksums_match")))
+    return agg.select(F.inline(rows))
+
+
 def key_profile(src: DataFrame, tgt: DataFrame, keys: list[str],
                 columns: list[str] | None = None) -> tuple[DataFrame, Aligned]:
     """Per-key row counts on both sides, distinct row contents and multiset balance.

@@ -140,10 +140,19 @@ def row_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
     return src.select("emp_no", row_fingerprint_col(src).alias("fingerprint"))
 
 
+def _load_or_none(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    try:
+        df = parquet_table(spark, base_dir, name)
+        df.schema
+    except Exception:
+        return None
+    return df
+
+
 def table_checksum(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Order-independent checksum per side and whether they agree."""
-    src, tgt = _staff(spark, base_dir)
-    return rc.table_checksum(src, tgt)
+    """Order-independent checksum per side and whether they agree; a side that fails never matches."""
+    return rc.table_checksum(_load_or_none(spark, base_dir, "staff_source"),
+                             _load_or_none(spark, base_dir, "staff_target"))
 
 
 TABLE_CHECKSUM_SQL = f"""

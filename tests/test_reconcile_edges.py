@@ -144,3 +144,16 @@ def test_pair_run_stores_every_cell_difference(spark, small_dir, tmp_path):
     totals = {r["kind"]: r["total"] for r in samples.select("kind", "total").distinct().collect()}
     assert totals.get("changed", 0) == summary["changed_keys"]
     assert totals.get("missing_in_target", 0) == summary["missing_in_target"]
+
+
+def test_checksum_with_a_failed_side_never_matches(spark, small_dir, tmp_path):
+    from copyproof.plans import reconcile as jobs
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    src = spark.read.parquet(f"{small_dir}/staff_source.parquet")
+    src.write.parquet(str(folder / "staff_source.parquet"))
+    rows = {r["side"]: r for r in jobs.table_checksum(spark, str(folder)).collect()}
+    assert rows["target"]["checksum"] is None and not rows["target"]["checksums_match"]
+    assert rows["source"]["row_count"] == src.count() and not rows["source"]["checksums_match"]
+    with pytest.raises(Exception):
+        jobs.reconcile_table_pair(spark, str(folder)).collect()
