@@ -448,3 +448,28 @@ r AS (SELECT kind, emp_no, CAST(row_number() OVER (PARTITION BY kind ORDER BY em
              COUNT(*) OVER (PARTITION BY kind) AS total FROM k WHERE kind IS NOT NULL)
 SELECT kind, emp_no, rank, total, total > 10 AS truncated FROM r WHERE rank <= 10
 """
+
+
+def reconcile_changed_buckets(spark: SparkSession, base_dir: str, buckets: int = 64) -> DataFrame:
+    """Keyed differences found by comparing only the key buckets whose checksums disagree.
+
+    A first pass checksums every bucket on both sides (one scan, a shuffle of
+    ``buckets`` partial results); the keyed comparison then reads only rows of
+    the disagreeing buckets.  A bucket that agrees holds the same rows on both
+    sides, so the missing and changed counts equal those of a full comparison.
+    The list of disagreeing buckets is bounded by ``buckets``.
+    """
+    src, tgt = _staff(spark, base_dir)
+    sums = rc.bucket_checksums(src, tgt, STAFF_KEY, buckets)
+    different = [r["bucket"] for r in sums.filter(F.col("status") == "different").select("bucket").collect()]
+    prof, _ = rc.key_profile(rc.restrict_to_buckets(src, STAFF_KEY, buckets, different),
+                             rc.restrict_to_buckets(tgt, STAFF_KEY, buckets, different), STAFF_KEY)
+    counts = prof.agg(
+        F.count_if(F.col("kind") == "missing_in_target").alias("missing_in_target"),
+        F.count_if(F.col("kind") == "missing_in_source").alias("missing_in_source"),
+        F.count_if(F.col("kind") == "changed").alias("changed_keys"))
+    return counts.select(
+        F.lit(buckets).alias("buckets"), F.lit(len(different)).alias("buckets_compared"),
+        "missing_in_target", "missing_in_source", "changed_keys",
+        ((F.col("missing_in_target") + F.col("missing_in_source") + F.col("changed_keys")) > 0)
+        .alias("has_differences"))

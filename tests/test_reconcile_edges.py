@@ -157,3 +157,13 @@ def test_checksum_with_a_failed_side_never_matches(spark, small_dir, tmp_path):
     assert rows["source"]["row_count"] == src.count() and not rows["source"]["checksums_match"]
     with pytest.raises(Exception):
         jobs.reconcile_table_pair(spark, str(folder)).collect()
+
+
+def test_changed_buckets_find_every_difference(spark, data_root):
+    from copyproof.plans import reconcile as jobs
+    for folder in (f"{data_root}/sf0.001", f"{data_root}/odd"):
+        quick = jobs.reconcile_changed_buckets(spark, folder).first()
+        full = jobs.reconcile_summary(spark, folder).first()
+        for c in ("missing_in_target", "missing_in_source", "changed_keys", "has_differences"):
+            assert quick[c] == full[c]
+        assert 0 < quick["buckets_compared"] <= quick["buckets"]
