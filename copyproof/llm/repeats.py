@@ -51,14 +51,46 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
         yield unit()
 
 
-def _places(ids: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+def _packed_places(homes: int, ids: np.ndarray, starts: np.ndarray) -> pa.Table:
+    """Positions packed by the part of the ids that a later task gathers."""
+    home = ids % homes
+    order = np.lexsort((starts, ids, home))
+    used, cuts = np.unique(home[order], return_index=True)
+    groups = np.split(order, cuts[1:]) if len(order) else []
+    return pa.table({"home": pa.array(used, pa.int32()), "ids": pa.array([pack(np.diff(ids[g], prepend=0)) for g in groups], pa.binary()),
+                     "starts": pa.array([pack(starts[g].astype(np.int32)) for g in groups], pa.binary())})
+
+
+_PLACES = "home int, ids binary, starts binary"
+
+
+def _gathered(places: DataFrame) -> DataFrame:
     """Ids and, for each, the list of its positions."""
-    order = np.lexsort((starts, ids))
-    ids, starts = ids[order], starts[order]
-    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]) if len(ids) else [])
-    offsets = np.append(first, len(ids)).astype(np.int32)
-    return (pa.array(ids[first], pa.int64()),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(starts.astype(np.int32))))
+    def gather(table: pa.Table) -> pa.Table:
+        ids = np.concatenate([np.cumsum(unpack(x, np.int64)) for x in table.column("ids").to_pylist()])
+        starts = np.concatenate([unpack(x, np.int32) for x in table.column("starts").to_pylist()])
+        order = np.argsort(ids, kind="stable")
+        first = np.flatnonzero(np.concatenate([[True], np.diff(ids[order]) != 0]))
+        offsets = pa.array(np.append(first, len(ids)).astype(np.int32))
+        return pa.table({"id": ids[order][first], "starts": pa.ListArray.from_arrays(offsets, pa.array(starts[order]))})
+
+    return places.groupBy("home").applyInArrow(gather, "id long, starts array<int>")
+
+
+def _steps(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sorted positions as distances from the one before in the same document."""
+    out = np.diff(starts, prepend=0)
+    new = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
+    out[new] = starts[new]
+    return out.astype(np.int32)
+
+
+def _from_steps(ids: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The positions that ``_steps`` stored."""
+    total = np.cumsum(steps.astype(np.int64))
+    new = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
+    before = total[new] - steps[new]
+    return (total - np.repeat(before, np.diff(np.append(new, len(ids))))).astype(np.int32)
 
 
 def _groups(keys: tuple[np.ndarray, ...], ids: np.ndarray, starts: np.ndarray):
@@ -82,7 +114,7 @@ def _send(parts: int, part: np.ndarray, keys: np.ndarray, more: np.ndarray, ids:
     rows = []
     for n, at in enumerate(np.split(order, cuts[1:]) if len(order) else []):
         rows.append({"part": int(used[n]), "keys": pack(keys[at]), "more": pack(more[at]),
-                     "ids": pack(np.diff(ids[at], prepend=0)), "starts": pack(starts[at].astype(np.int32)), "known": b""})
+                     "ids": pack(np.diff(ids[at], prepend=0)), "starts": pack(_steps(ids[at], starts[at])), "known": b""})
     if len(known[0]):
         rows.append({"part": int(abs(known[0][0]) % parts), "keys": b"", "more": b"", "ids": b"", "starts": b"",
                      "known": pack(np.stack([known[0], known[1]]).ravel())})
@@ -93,11 +125,13 @@ def _send(parts: int, part: np.ndarray, keys: np.ndarray, more: np.ndarray, ids:
 
 def _received(table: pa.Table, key: type, more: type):
     """Keys, ids and positions of all packed rows, and the places that were known before."""
-    def column(name, kind, then=lambda x: x):
-        return np.concatenate([then(unpack(x, kind)) for x in table.column(name).to_pylist()])
+    def column(name: str, kind: type) -> list[np.ndarray]:
+        return [unpack(x, kind) for x in table.column(name).to_pylist()]
 
-    known = np.concatenate([unpack(x, np.int64).reshape(2, -1) for x in table.column("known").to_pylist()], 1)
-    return column("keys", key), column("more", more), column("ids", np.int64, np.cumsum), column("starts", np.int32), known
+    known = np.concatenate([x.reshape(2, -1) for x in column("known", np.int64)], 1)
+    ids = [np.cumsum(x) for x in column("ids", np.int64)]
+    starts = [_from_steps(i, x) for i, x in zip(ids, column("starts", np.int32))]
+    return (*map(np.concatenate, (column("keys", key), column("more", more), ids, starts)), known)
 
 
 def _anchored(docs: DataFrame, block: int, parts: int) -> DataFrame:
@@ -124,10 +158,9 @@ def _anchored(docs: DataFrame, block: int, parts: int) -> DataFrame:
         size = np.diff(np.append(new, len(keys)))
         hit = (size > 1) & (np.maximum.reduceat(fixed[order], new) > 0) if len(new) else size > 1
         found = order[np.repeat(hit, size)]
-        return pa.table(_places(np.concatenate([ids[found], known[0]]), np.concatenate([starts[found], known[1]])),
-                        names=["id", "starts"])
+        return _packed_places(parts, np.concatenate([ids[found], known[0]]), np.concatenate([starts[found], known[1]]))
 
-    return docs.mapInArrow(probe, _MESSAGE).groupBy("part").applyInArrow(meet, "id long, starts array<int>")
+    return _gathered(docs.mapInArrow(probe, _MESSAGE).groupBy("part").applyInArrow(meet, _PLACES))
 
 
 def _repeated(docs: DataFrame, block: int, width: int, parts: int) -> DataFrame:
@@ -150,17 +183,17 @@ def _repeated(docs: DataFrame, block: int, width: int, parts: int) -> DataFrame:
             lead = order[new]
             later = order[(ids[order] != ids[lead][group]) | (at[order] != at[lead][group])]
             part = (keys[lead] >> np.uint64(32)) % np.uint64(parts)
-            yield from _send(parts, part, keys[lead], more[lead], ids[lead], at[lead], (ids[later], at[later]))
+            yield from _send(parts, part, keys[lead], more[lead].astype(np.uint32), ids[lead], at[lead],
+                             (ids[later], at[later]))
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, more, ids, starts, known = _received(table, np.uint64, np.uint64)
+        keys, more, ids, starts, known = _received(table, np.uint64, np.uint32)
         order, group, new = _groups((keys, more), ids, starts)
         lead = order[new]
         later = order[(ids[order] != ids[lead][group]) | (starts[order] != starts[lead][group])]
-        return pa.table(_places(np.concatenate([ids[later], known[0]]), np.concatenate([starts[later], known[1]])),
-                        names=["id", "starts"])
+        return _packed_places(parts, np.concatenate([ids[later], known[0]]), np.concatenate([starts[later], known[1]]))
 
-    return docs.mapInArrow(extend, _MESSAGE).groupBy("part").applyInArrow(meet, "id long, starts array<int>")
+    return _gathered(docs.mapInArrow(extend, _MESSAGE).groupBy("part").applyInArrow(meet, _PLACES))
 
 
 def without_repeats(docs: DataFrame, width: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -178,11 +211,8 @@ def without_repeats(docs: DataFrame, width: int = 20, id_column: str = "doc_id",
     size = docs.agg(F.sum(F.octet_length(F.col(text_column).cast("string")))).first()[0] or 0
     parts = max(1, -(-size // (6 * RECEIVED)))
 
-    def gathered(places: DataFrame) -> DataFrame:
-        return places.groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-
-    anchors = own.join(gathered(_anchored(own, block, parts)), "id").select("id", "text", "starts")
-    repeats = own.join(gathered(_repeated(anchors, block, width, parts)), "id", "left").select("id", "text", "starts")
+    anchors = own.join(_anchored(own, block, parts), "id").select("id", "text", "starts")
+    repeats = own.join(_repeated(anchors, block, width, parts), "id", "left").select("id", "text", "starts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
