@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copyproof.llm.words import BASE, mixed, pack, rolling, unpack, word_hashes
+from copyproof.llm.words import BASE, mixed, pack, rolling, slices, unpack, word_hashes
 from copyproof.session import checkpoint_root
 
 #: Distinct shingles that one task compares at a time, and table entries that one task sorts.
@@ -30,14 +30,12 @@ TABLE_ENTRIES = 2_000_000
 
 def shingle_sets(texts: list[bytes | None], width: int) -> list[np.ndarray]:
     """Sorted hashes of each text's distinct shingles; a shorter text is one shingle, an empty one none."""
-    words = [t.lower().split() if t else [] for t in texts]
-    hashes = word_hashes([w for ws in words for w in ws])
-    ends = np.cumsum([len(w) for w in words])
     out = []
-    for end, ws in zip(ends, words):
-        own = hashes[end - len(ws):end]
-        out.append(np.unique(rolling(own, width) if len(own) >= width else rolling(own, len(own)) + np.uint64(len(own)))
-                   if len(own) else own)
+    for run in slices(texts):
+        words = [t.lower().split() if t else [] for t in texts[run]]
+        hashes = np.split(word_hashes([w for ws in words for w in ws]), np.cumsum([len(w) for w in words])[:-1])
+        out += [np.unique(rolling(h, width) if len(h) >= width else rolling(h, len(h)) + np.uint64(len(h)))
+                if len(h) else h for h in hashes]
     return out
 
 
@@ -58,16 +56,16 @@ def bands(sets: list[np.ndarray], count: int, rows: int) -> np.ndarray:
 def _signatures(docs: DataFrame, width: int, count: int, rows: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column(1).to_pylist(), width)
-            full = [s for s in sets if len(s)]
-            signed = iter(bands(full, count, rows) if full else ())
-            with np.errstate(over="ignore"):
-                same = [b"".join(int(x).to_bytes(8, "big") for x in (s.sum(), mixed(s).sum())) if len(s) else None
-                        for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()),
-                 pa.array([next(signed).tobytes() if len(s) else None for s in sets], pa.binary())],
-                names=["id", "n_shingles", "same", "bands"])
+            ids, texts = batch.column(0), batch.column(1).to_pylist()
+            for run in slices(texts):
+                sets = shingle_sets(texts[run], width)
+                full = [s for s in sets if len(s)]
+                signed = iter(bands(full, count, rows) if full else ())
+                same = [s.sum().tobytes() + mixed(s).sum().tobytes() if len(s) else None for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [ids[run], pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()),
+                     pa.array([next(signed).tobytes() if len(s) else None for s in sets], pa.binary())],
+                    names=["id", "n_shingles", "same", "bands"])
 
     return docs.mapInArrow(sign, "id long, n_shingles long, same binary, bands binary")
 

@@ -6,6 +6,8 @@ bytes touch ASCII characters only, which is what the operators here want.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
@@ -14,6 +16,16 @@ BASE = 0x9E3779B97F4A7C15
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
+def slices(texts: list[bytes | None], size: int = 4 << 20) -> Iterator[slice]:
+    """Runs of texts of about ``size`` bytes, so that their words fit in memory at one time."""
+    start, held = 0, 0
+    for i, text in enumerate(texts):
+        held += len(text or b"")
+        if held >= size or i == len(texts) - 1:
+            yield slice(start, i + 1)
+            start, held = i + 1, 0
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """One 64-bit hash per word, the same in every process."""
     if not words:
