@@ -56,7 +56,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, min
     fixed = F.transform("tokens", lambda t, i: F.when(F.array_contains("constants", F.concat_ws(" ", i, t)), t).otherwise("<*>"))
     known = (common.join(constants, "leaf").withColumn("template", fixed)
              .where(F.size(F.filter("template", lambda t: t != "<*>")) >= similar * F.size("template"))
-             .select("id", "place", F.array_join("template", " ").alias("template"), "above", "below"))
+             .select("id", "place", F.array_join("template", " ").alias("template"), "above", "below").checkpoint())
 
     sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("above").alias("near")),
                               F.struct(F.lit(1).alias("side"), F.col("below").alias("near")))).alias("s")
