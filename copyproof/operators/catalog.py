@@ -182,15 +182,15 @@ def schema_drift(inv: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     tc = cols.filter(F.col("system") == "target").drop("system")
     s = paired.alias("p").join(sc.alias("c"), (F.col("p.source_schema") == F.col("c.schema_name"))
                                & (F.col("p.source_table") == F.col("c.table_name"))).select(
-        "p.source_table", "p.target_table", F.lower("c.column_name").alias("_lc"),
+        "p.source_schema", "p.target_schema", "p.source_table", "p.target_table", F.lower("c.column_name").alias("_lc"),
         F.col("c.column_name").alias("s_name"), F.col("c.data_type").alias("s_type"),
         F.col("c.ordinal").alias("s_ord"), F.col("c.length").alias("s_len"), F.col("c.scale").alias("s_scale"))
     t = paired.alias("p").join(tc.alias("c"), (F.col("p.target_schema") == F.col("c.schema_name"))
                                & (F.col("p.target_table") == F.col("c.table_name"))).select(
-        "p.source_table", "p.target_table", F.lower("c.column_name").alias("_lc"),
+        "p.source_schema", "p.target_schema", "p.source_table", "p.target_table", F.lower("c.column_name").alias("_lc"),
         F.col("c.column_name").alias("t_name"), F.col("c.data_type").alias("t_type"),
         F.col("c.ordinal").alias("t_ord"), F.col("c.length").alias("t_len"), F.col("c.scale").alias("t_scale"))
-    j = s.join(t, ["source_table", "target_table", "_lc"], "full_outer")
+    j = s.join(t, ["source_schema", "target_schema", "source_table", "target_table", "_lc"], "full_outer")
     both = F.col("s_name").isNotNull() & F.col("t_name").isNotNull()
     kinds = F.array(
         F.when(F.col("t_name").isNull(), F.lit("missing_in_target")),
@@ -287,12 +287,12 @@ def column_profile_exact(df: DataFrame, table_name: str) -> DataFrame:
         F.max(F.when(F.col("v").isNotNull(), F.col("n"))).alias("max_repeat"))
     names = df.sparkSession.createDataFrame(
         [(i, f.name, i + 1) for i, f in enumerate(fields)], "i int, column_name string, ordinal int")
-    return names.join(per_col, "i").select(
+    return names.join(per_col, "i", "left").select(
         F.lit(table_name).alias("table_name"), "column_name", "ordinal",
-        F.col("null_count").cast("bigint").alias("null_count"),
-        F.col("distinct_count").cast("bigint").alias("distinct_count"),
-        ((F.col("null_count") == 0) & (F.coalesce(F.col("max_repeat"), F.lit(0)) <= 1)
-         & (F.col("rows") > 0)).alias("unique"))
+        F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
+        F.coalesce((F.col("null_count") == 0) & (F.coalesce(F.col("max_repeat"), F.lit(0)) <= 1)
+                   & (F.col("rows") > 0), F.lit(False)).alias("unique"))
 
 
 def infer_key(profile: DataFrame, hint: str = r"empno|id|key|pk|num") -> DataFrame:

@@ -20,6 +20,7 @@ from copyproof.operators import history as hi
 from copyproof.functions.legacy import minus_seconds
 from copyproof.operators.movement import replace_table
 from copyproof.sources.runstore import append_audit
+from copyproof.sources.tables import read_if_stored
 
 # Entities never loaded: the placeholder id and a withheld test entity.
 DEFAULT_BLOCK_LIST = ["NOTIN", "800000001"]
@@ -76,8 +77,8 @@ def apply_feed(spark: SparkSession, feed: DataFrame, detail: DataFrame, header:
     ranked = gated_rows(feed, approvals, mark, block_list)
     opened = hi.open_versions(ranked, header, history)
     closing = hi.closers(ranked, header)
-    closed = hi.close_corrected(history, closing).drop("closed")
-    new_history = closed.select(*hi.HISTORY_COLUMNS).unionByName(opened.select(*hi.HISTORY_COLUMNS))
+    versions = history.select(*hi.HISTORY_COLUMNS).unionByName(opened.select(*hi.HISTORY_COLUMNS))
+    new_history = hi.close_corrected(versions, closing).select(*hi.HISTORY_COLUMNS)
     kids = hi.cascade_close(detail, closing)
     kids = hi.resequence(kids, ["entity_id", "body_id", "doc_id", "load_id"], "position")
     stored_history, n_hist = replace_table(spark, new_history, out_root, "entity_history")
@@ -93,7 +94,8 @@ def apply_feed(spark: SparkSession, feed: DataFrame, detail: DataFrame, header:
 # ---------------------------------------------------------------- versioned store
 #
 # root/versions/run=<id>          versions opened by a run ("base" holds the initial history)
-# root/closures/run=<id>          (doc_id, entity_id, country, load_id, closed_at) closed by a run
+# root/closers/run=<id>           the amends and deletes of a run; readers apply those of all runs,
+#                                 so it does not matter which run opened the version they name
 # root/detail/run=base            the detail rows, stored once
 # root/detail_closures/run=<id>   (doc_id, entity_id, max_load, closed_at) per closed parent
 # root/runs                       one audit row per committed run, appended last
@@ -104,7 +106,6 @@ def apply_feed(spark: SparkSession, feed: DataFrame, detail: DataFrame, header:
 # stays invisible, and running a committed run again does nothing.
 
 BASE_RUN = "base"
-ROW_KEY = ["doc_id", "entity_id", "country", "load_id"]
 
 
 def _p(root: str, *parts: str) -> str:
@@ -119,34 +120,23 @@ def init_store(spark: SparkSession, history: DataFrame, detail: DataFrame, root:
 
 def committed_runs(spark: SparkSession, root: str) -> list[str]:
     """Run ids whose audit row was written (a bounded list: one entry per load run)."""
-    try:
-        rows = spark.read.parquet(_p(root, "runs")).select("run_id").distinct().collect()
-    except Exception:
-        return []
-    return [r["run_id"] for r in rows]
+    runs = read_if_stored(spark, _p(root, "runs"))
+    return [] if runs is None else [r["run_id"] for r in runs.select("run_id").distinct().collect()]
 
 
 def _committed(spark: SparkSession, root: str, name: str, runs: list[str]) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(_p(root, name))
-    except Exception:
-        return None
-    return df.filter(F.col("run").isin(*runs)).drop("run")
+    df = read_if_stored(spark, _p(root, name))
+    return None if df is None else df.filter(F.col("run").isin(*runs)).drop("run")
 
 
 def history_view(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
     """The history as of the committed runs: versions with their closures applied."""
     runs = committed_runs(spark, root) if runs is None else runs
     versions = _committed(spark, root, "versions", [BASE_RUN] + runs)
-    closures = _committed(spark, root, "closures", runs)
-    if closures is None:
-        return versions.select(*hi.HISTORY_COLUMNS)
-    c = closures.groupBy(*ROW_KEY).agg(F.min("closed_at").alias("_closed_at"))
-    j = versions.join(c, ROW_KEY, "left")
-    close = F.col("_closed_at").isNotNull() & F.col("valid_to").isNull() & (F.col("is_current") == "Y")
-    replaced = {"valid_to": F.when(close, F.col("_closed_at")).otherwise(F.col("valid_to")),
-                "is_current": F.when(close, F.lit("N")).otherwise(F.col("is_current"))}
-    return j.select(*[replaced.get(c, F.col(c)).alias(c) for c in hi.HISTORY_COLUMNS])
+    closers = _committed(spark, root, "closers", runs)
+    if closers is not None:
+        versions = hi.close_corrected(versions, closers)
+    return versions.select(*hi.HISTORY_COLUMNS)
 
 
 def detail_view(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
@@ -194,19 +184,13 @@ def apply_to_store(spark: SparkSession, feed: DataFrame, header: DataFrame, appr
     gated.select(*[c for c in gated.columns if c in LOAD_COLUMNS]).write.mode("overwrite").parquet(
         _p(staged, "rows"))
     ranked = spark.read.parquet(_p(staged, "rows"))
-    closing_path = _p(staged, "closing")
+    closing_path = _p(root, "closers", f"run={run_id}")
     hi.closers(ranked, header).write.mode("overwrite").parquet(closing_path)
     closing = spark.read.parquet(closing_path)
 
     opened = hi.open_versions(ranked, header, history)
     opened.select(*hi.HISTORY_COLUMNS).write.mode("overwrite").parquet(_p(root, "versions", f"run={run_id}"))
 
-    named = closing.select(F.col("corrects_doc_id").alias("doc_id")).distinct()
-    candidates = hi.current_rows(history).join(named, "doc_id", "left_semi")
-    closed = hi.close_corrected(candidates, closing).filter(F.col("closed"))
-    (closed.select(*ROW_KEY, F.col("valid_to").alias("closed_at")).distinct()
-     .write.mode("overwrite").parquet(_p(root, "closures", f"run={run_id}")))
-
     parent_time = closing.groupBy("corrects_doc_id").agg(F.min("received_at").alias("_t"))
     reach = closing.groupBy("corrects_doc_id", "entity_id").agg(F.max("load_id").alias("max_load"))
     (reach.join(parent_time, "corrects_doc_id")

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 # Tokens: single-quoted literal (doubled quotes inside), double-quoted name,
 # line comment, block comment (not nested), a run of other text (a - or / in
 # it never starts a comment).
-TOKEN = r"""'(?:[^']|'')*'?|"[^"]*"?|--[^\n]*|/\*[\s\S]*?(?:\*/|\z)|(?:[^'"/-]|-(?!-)|/(?!\*))+"""
-LITERAL_TOKEN = r"""'(?:[^']|'')*'?|"[^"]*"?|[^'"]+"""
+# The possessive repeats never back up, which keeps long texts off the stack.
+TOKEN = r"""'(?:[^']|'')*+'?|"[^"]*"?|--[^\n]*|/\*[\s\S]*?(?:\*/|\z)|(?:[^'"/-]|-(?!-)|/(?!\*))++"""
+LITERAL_TOKEN = r"""'(?:[^']|'')*+'?|"[^"]*"?|[^'"]+"""
 
 
 def _is_literal(t: Column) -> Column:

@@ -188,7 +188,7 @@ def reconcile_tables(spark: SparkSession, pairs: DataFrame, load, out_root: str,
             summary = reconcile_pair(spark, src, tgt, keys, out_root, run_id, row["pair"])
             done.append(summary.select(F.lit(row["pair"]).alias("pair"), "*"))
         except Exception as exc:
-            err = spark.createDataFrame([(row["pair"], str(exc)[:500])], "pair string, error string")
+            err = spark.createDataFrame([(row["pair"], str(exc))], "pair string, error string")
             done.append(err.select("pair", F.lit("error").alias("status"), "error"))
     if not done:
         return spark.createDataFrame([], "pair string, status string")

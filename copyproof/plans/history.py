@@ -127,9 +127,7 @@ FROM entity_history h LEFT JOIN x ON h.doc_id = x.doc_id AND h.entity_id = x.ent
 
 def cascade_close(spark: SparkSession, base_dir: str) -> DataFrame:
     """Close the detail rows of corrected parent documents."""
-    detail = _t(spark, base_dir, "entity_detail").select(
-        "entity_id", "doc_id", "load_id", "position", "in_type", "id_value")
-    return hi.cascade_close(detail, _closers(spark, base_dir)).select(
+    return hi.cascade_close(_t(spark, base_dir, "entity_detail"), _closers(spark, base_dir)).select(
         "entity_id", "doc_id", "load_id", "position", "in_type", "id_value", "closed_at", "is_current")
 
 
@@ -137,7 +135,7 @@ CASCADE_CLOSE_SQL = f"""
 WITH c AS {_CLOSERS_SQL},
 t AS (SELECT corrects_doc_id AS doc_id, MIN(received_at) AS t FROM c GROUP BY 1),
 r AS (SELECT corrects_doc_id AS doc_id, entity_id, MAX(load_id) AS ml FROM c GROUP BY 1, 2),
-k AS (SELECT DISTINCT entity_id, doc_id, load_id, position, in_type, id_value FROM entity_detail)
+k AS (SELECT entity_id, doc_id, load_id, position, in_type, id_value FROM (SELECT DISTINCT * FROM entity_detail))
 SELECT k.*, CASE WHEN t.t IS NOT NULL AND r.ml >= k.load_id THEN t.t - INTERVAL 1 SECOND END AS closed_at,
        CASE WHEN t.t IS NOT NULL AND r.ml >= k.load_id THEN 'N' ELSE 'Y' END AS is_current
 FROM k LEFT JOIN t USING (doc_id) LEFT JOIN r USING (doc_id, entity_id)

@@ -401,7 +401,7 @@ def reconcile_table_pair(spark: SparkSession, base_dir: str) -> DataFrame:
         src, tgt = _staff(spark, base_dir)
         src.schema, tgt.schema
     except Exception as exc:
-        append_audit(spark, root, run_id, "reconcile_table_pair", "load", pair, None, "error", str(exc)[:500])
+        append_audit(spark, root, run_id, "reconcile_table_pair", "load", pair, None, "error", str(exc))
         raise
     summary = reconcile_pair(spark, src, tgt, STAFF_KEY, root, run_id, pair)
     append_audit(spark, root, run_id, "reconcile_table_pair", "summary", pair, None, "ok")

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from copyproof.operators import history as hi
 from copyproof.plans.feed import FEED_SCHEMA
-from copyproof.session import work_dir
+from copyproof.session import table_path, work_dir
 from copyproof.sources.tables import parquet_table
 from copyproof.streaming import feed_streams as fs
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fs.feed_stream(spark, base_dir, FEED_SCHEMA, glob="entity_feed.parquet", max_files=1)
+    """The stored feed as a stream; as a pattern, its path may be one file or a folder of part files."""
+    return fs.feed_stream(spark, table_path(base_dir, "entity_feed")[:-1] + "[t]", FEED_SCHEMA)
 
 
 def continuous_sync(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

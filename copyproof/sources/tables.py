@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +85,16 @@ def parquet_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None when nothing is stored there; any other read error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def observed_load(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Attach a row-count observation to a load; read it after the first action.
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from copyproof.operators import delta
 from copyproof.operators import history as hi
+from copyproof.sources.tables import read_if_stored
 
 
 def feed_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
@@ -88,10 +89,8 @@ def sync_latest(stream: DataFrame, root: str, key: str = "entity_id", continuous
 
 
 def _latest_snapshot(spark: SparkSession, root: str, upto: int | None = None) -> int | None:
-    path = os.path.join(root, "snapshots")
-    try:
-        snaps = spark.read.parquet(path).select("upto").distinct()
-    except Exception:
+    snaps = read_if_stored(spark, os.path.join(root, "snapshots"))
+    if snaps is None:
         return None
     if upto is not None:
         snaps = snaps.filter(F.col("upto") < upto)
@@ -180,11 +179,7 @@ def stream_into_history(stream: DataFrame, header: DataFrame, approvals: DataFra
 
 
 def _has_base(spark: SparkSession, root: str) -> bool:
-    try:
-        spark.read.parquet(os.path.join(root, "versions"))
-    except Exception:
-        return False
-    return True
+    return read_if_stored(spark, os.path.join(root, "versions")) is not None
 
 
 def streamed_history(spark: SparkSession, root: str) -> DataFrame:
