@@ -163,3 +163,12 @@ def test_read_scripts_round_trip(spark, tmp_path):
     assert set(rows) == {7, 8}
     assert rows[7]["text"] == files["7/a.sql"] and rows[7]["n_lines"] == 3
     assert rows[8]["file_name"] == "b.BTEQ" and rows[8]["n_lines"] == 1
+
+
+def test_very_long_texts_without_quotes_and_one_long_literal(spark):
+    """Texts made up for the test: token patterns must not recurse per character."""
+    from copyproof.operators.scripts import TOKEN
+
+    texts = spark.createDataFrame([("x" * 300_000,), ("'" + "y" * 300_000 + "'",)], "text string")
+    tokens = texts.selectExpr(f"size(regexp_extract_all(text, r\"{TOKEN.replace(chr(34), chr(92) + 'x22')}\", 0)) AS n")
+    assert [r["n"] for r in tokens.collect()] == [1, 1]

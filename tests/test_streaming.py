@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from copyproof.plans.feed import FEED_SCHEMA
@@ -48,3 +50,22 @@ def test_load_counts_any_split(spark, small_dir, tmp_path):
     fs.load_counts_stream(stream(), root)
     fs.load_counts_stream(stream(), root)
     assert_same(fs.running_counts(spark, root), duck_for(small_dir), STREAMING_LOAD_COUNTS_SQL)
+
+
+def test_feed_in_several_files_gives_the_batch_result(spark, small_dir, tmp_path):
+    """A feed stored as a folder of part files streams like one file, and like the batch load."""
+    from copyproof.operators import delta
+    from copyproof.operators import history as hi
+    from copyproof.plans import feed, streams
+
+    for name in os.listdir(small_dir):
+        if name != "entity_feed.parquet":
+            os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    spark.read.parquet(f"{small_dir}/entity_feed.parquet").repartition(3).write.parquet(str(tmp_path / "entity_feed.parquet"))
+    batch = sorted(map(str, feed.apply_change_feed(spark, small_dir).collect()))
+    assert sorted(map(str, streams.stream_feed_to_history(spark, str(tmp_path)).collect())) == batch
+
+    t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("entity_feed", "msg_header", "approvals", "entity_history")}
+    taken = delta.gated_rows(t["entity_feed"], t["approvals"], hi.high_water_mark(t["entity_history"], 0), delta.DEFAULT_BLOCK_LIST)
+    closable = hi.close_corrected(feed.apply_change_feed(spark, small_dir), hi.closers(taken, t["msg_header"]))
+    assert closable.where("closed").isEmpty()
