@@ -56,6 +56,20 @@ def value_text(col: Column, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
+def number_text(col: Column, dtype: T.DataType) -> Column:
+    """Text of a float or double as a decimal of the same value writes it.
+
+    ``12.5`` gives ``12.5`` and ``1e3`` gives ``1000``.  Values that a decimal
+    cannot hold exactly (NaN, infinity, extreme exponents) keep their own text.
+    """
+    value = col.cast("string").cast("double") if isinstance(dtype, T.FloatType) else col
+    forms = []
+    for exact in (T.DecimalType(38, 18), T.DecimalType(38, 0)):
+        number = value.try_cast(exact)
+        forms.append(F.when(number.cast("double") == value, value_text(number, exact)))
+    return F.coalesce(*forms, col.cast("string"))
+
+
 def lower_name_order(df: DataFrame, columns: list[str] | None = None) -> list[str]:
     """Column names in ascending order of their lower-cased form."""
     names = columns if columns is not None else df.columns

@@ -3,7 +3,8 @@
 Conventions shared by every operator here:
 
 - Column names resolve without regard to case.  Compared columns are those
-  present on both sides; keys are always kept.
+  present on both sides; keys are always kept.  A column that only one side has
+  means that the contents are not the same (``Aligned.one_sided`` names it).
 - Keys match null-safely (a NULL key meets a NULL key).
 - Values compare by typed value: decimals numerically, text exactly as stored,
   NULL equal to NULL only.  Where the two sides' types differ we compare the
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from copyproof.functions.canonical import md5_60, row_digest, row_fingerprint_col, value_text
+from copyproof.functions.canonical import md5_60, number_text, row_digest, row_fingerprint_col, value_text
 
 
 class UnknownColumnError(KeyError):
@@ -106,63 +107,75 @@ class Aligned:
     keys: list[str]
     compared: list[str]
     source_key_names: list[str]
+    one_sided: list[str]
+
+
+def without_padding(df: DataFrame) -> DataFrame:
+    """The table with trailing blanks removed from every text column.
+
+    Fixed-width text arrives padded to its declared length.  Apply this to both
+    sides before a comparison when a copy changed fixed-width to variable text.
+    """
+    return df.select(*[F.rtrim(F.col(_q(f.name))).alias(f.name) if isinstance(f.dataType, T.StringType)
+                       else F.col(_q(f.name)) for f in df.schema.fields])
+
+
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_FLOATING = (T.FloatType, T.DoubleType)
 
 
 def align(src: DataFrame, tgt: DataFrame, keys: list[str],
           columns: list[str] | None = None) -> Aligned:
     """Lower-case both sides' names and keep keys plus the columns both sides share.
 
-    When both sides give a column different types, both are compared through
-    their canonical text, so ``12.5`` as decimal and ``12.50`` as text do not
-    raise casting errors; same-type and numeric pairs compare as typed values.
+    Columns that have no exact common type (``common_type``) are compared through
+    their canonical text, so ``12.5`` as decimal equals ``12.5`` as text or double.
+    Wanted columns that only one side has are named in ``one_sided``; a wanted
+    column that neither side has is an error.
     """
     sk = resolve(src, keys)
     tk = resolve(tgt, keys)
-    s_map = {c.lower(): c for c in reversed(src.columns)}
-    t_map = {c.lower(): c for c in reversed(tgt.columns)}
+    s_fields = {f.name.lower(): f for f in reversed(src.schema.fields)}
+    t_fields = {f.name.lower(): f for f in reversed(tgt.schema.fields)}
     key_lower = [k.lower() for k in sk]
-    wanted = [c.lower() for c in columns] if columns else [c.lower() for c in src.columns]
-    compared = []
-    for c in wanted:
-        if c in s_map and c in t_map and c not in key_lower and c not in compared:
-            compared.append(c)
-    s_types = {f.name: f.dataType for f in src.schema.fields}
-    t_types = {f.name: f.dataType for f in tgt.schema.fields}
-
-    def pick(df_map, types, other_map, other_types, name):
-        col = F.col(_q(df_map[name]))
-        a, b = types[df_map[name]], other_types[other_map[name]]
-        numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType,
-                   T.FloatType, T.DoubleType)
-        if type(a) is type(b) or (isinstance(a, numeric) and isinstance(b, numeric)):
-            return col.alias(name)
-        return value_text(col, a).alias(name)
-
-    s_cols = [F.col(_q(s)).alias(k) for s, k in zip(sk, key_lower)]
-    t_cols = [F.col(_q(t)).alias(k) for t, k in zip(tk, key_lower)]
-    s_cols += [pick(s_map, s_types, t_map, t_types, c) for c in compared]
-    t_cols += [pick(t_map, t_types, s_map, s_types, c) for c in compared]
-    return Aligned(src.select(*s_cols), tgt.select(*t_cols), key_lower, compared, sk)
-
+    wanted = [c.strip().lower() for c in columns] if columns else [*s_fields, *t_fields]
+    unknown = [c for c in wanted if c not in s_fields and c not in t_fields]
+    if unknown:
+        raise UnknownColumnError(f"columns {unknown} on neither side")
+    wanted = [c for c in dict.fromkeys(wanted) if c not in key_lower]
+    compared = [c for c in wanted if c in s_fields and c in t_fields]
+
+    def pick(own: dict, other: dict) -> list[Column]:
+        out = []
+        for c in compared:
+            col, a, b = F.col(_q(own[c].name)), own[c].dataType, other[c].dataType
+            if common_type(a, b) is None:
+                col = number_text(col, a) if isinstance(a, _FLOATING) else value_text(col, a)
+            out.append(col.alias(c))
+        return out
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    return Aligned(
+        src.select(*[F.col(_q(s)).alias(k) for s, k in zip(sk, key_lower)], *pick(s_fields, t_fields)),
+        tgt.select(*[F.col(_q(t)).alias(k) for t, k in zip(tk, key_lower)], *pick(t_fields, s_fields)),
+        key_lower, compared, sk, [c for c in wanted if c not in compared])
 
 
-def common_type(a: T.DataType, b: T.DataType) -> T.DataType:
-    """A type both sides' values convert to without changing which values are equal."""
+def common_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
+    """A type that holds both sides' values exactly, or None where no such type exists."""
     if a == b:
         return a
-    if isinstance(a, T.DecimalType) and isinstance(b, T.DecimalType):
-        scale = max(a.scale, b.scale)
-        whole = max(a.precision - a.scale, b.precision - b.scale)
-        return T.DecimalType(min(38, whole + scale), scale)
+    if isinstance(a, T.StringType) and isinstance(b, T.StringType):
+        return T.StringType()
+    if isinstance(a, _FLOATING) and isinstance(b, _FLOATING):
+        return T.DoubleType()
     if isinstance(a, _INTEGRAL) and isinstance(b, _INTEGRAL):
         return T.LongType()
-    if isinstance(a, _INTEGRAL) and isinstance(b, T.DecimalType):
-        return common_type(T.DecimalType(20, 0), b)
-    if isinstance(b, _INTEGRAL) and isinstance(a, T.DecimalType):
-        return common_type(a, T.DecimalType(20, 0))
-    return T.DoubleType()
+    a, b = (T.DecimalType(20, 0) if isinstance(t, _INTEGRAL) else t for t in (a, b))
+    if isinstance(a, T.DecimalType) and isinstance(b, T.DecimalType):
+        scale = max(a.scale, b.scale)
+        precision = scale + max(a.precision - a.scale, b.precision - b.scale)
+        return T.DecimalType(precision, scale) if precision <= 38 else None
+    return None
 
 
 def typed_row_hash(al: Aligned) -> tuple[Column, Column]:
@@ -378,8 +391,14 @@ def key_profile(src: DataFrame, tgt: DataFrame, keys: list[str],
     return prof.withColumn("kind", kind), al
 
 
-def summarize_profile(prof: DataFrame, self_comparison: bool = False) -> DataFrame:
-    """One summary row from a key profile."""
+def summarize_profile(prof: DataFrame, self_comparison: bool = False,
+                      one_sided: list[str] | None = None) -> DataFrame:
+    """One summary row from a key profile.
+
+    With columns that only one side has, the contents are never the same and
+    there are differences, whatever the shared columns hold.
+    """
+    shared = F.lit(not one_sided)
     agg = prof.agg(
         F.coalesce(F.sum("n_src"), F.lit(0)).cast("bigint").alias("source_rows"),
         F.coalesce(F.sum("n_tgt"), F.lit(0)).cast("bigint").alias("target_rows"),
@@ -393,8 +412,8 @@ def summarize_profile(prof: DataFrame, self_comparison: bool = False) -> DataFra
     return agg.select(
         "source_rows", "target_rows", "missing_in_target", "missing_in_source", "changed_keys",
         "duplicate_keys_source", "duplicate_keys_target",
-        (F.col("_unbalanced_keys") == 0).alias("same_content"),
-        ((F.col("missing_in_target") + F.col("missing_in_source") + F.col("changed_keys")) > 0)
+        ((F.col("_unbalanced_keys") == 0) & shared).alias("same_content"),
+        ((F.col("missing_in_target") + F.col("missing_in_source") + F.col("changed_keys") > 0) | ~shared)
         .alias("has_differences"),
         F.lit(self_comparison).alias("self_comparison"),
     )
@@ -406,9 +425,8 @@ def reconcile_summary(src: DataFrame, tgt: DataFrame, keys: list[str],
 
     ``self_comparison`` is true when both sides are the same logical plan.
     """
-    prof, _ = key_profile(src, tgt, keys, columns)
-    same_plan = src.sameSemantics(tgt)
-    return summarize_profile(prof, same_plan)
+    prof, al = key_profile(src, tgt, keys, columns)
+    return summarize_profile(prof, src.sameSemantics(tgt), al.one_sided)
 
 
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:

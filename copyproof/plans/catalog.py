@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copyproof.operators import catalog as cat
 from copyproof.operators import reconcile as rc
+from copyproof.plans.reconcile import reconcile_pair
 from copyproof.sources.tables import parquet_table
 
 PROJECT_TABLES = ["msg_header", "entity_feed", "entity_detail", "approvals", "entity_history",
@@ -165,34 +169,61 @@ def reconcile_whole_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_pair.select(*cols_out).unionByName(totals.select(*cols_out))
 
 
-def reconcile_tables(spark: SparkSession, pairs: DataFrame, load, out_root: str,
-                     run_id: str) -> DataFrame:
-    """Reconcile every complete table pair of a pair manifest.
+def reconcile_tables(spark: SparkSession, pairs: DataFrame, load: Callable[[str], DataFrame],
+                     out_root: str, run_id: str, trim_padding: bool = False) -> DataFrame:
+    """Reconcile every table pair of a pair manifest; one summary row per pair.
 
     ``load`` maps a table reference to a DataFrame (JDBC, Parquet, ...).  The
     manifest rows are few (one per table pair), so iterating over them on the
-    driver is fine; each pair's comparison itself is a distributed job.
-    Pairs whose key is unknown or whose side fails to load get an ``error``
-    summary instead of a clean one.  Every summary is already stored under the
-    run, so the returned union only reads small stored results.
+    driver is fine; each pair's comparison itself is a distributed job.  The
+    row filter and the column lists apply to both sides; ``trim_padding``
+    ignores trailing blanks.  A pair that lacks a side keeps the manifest's
+    status.  Pairs whose key is unknown or whose side fails to load get the
+    status ``error`` with its text, never a clean summary.  Every summary is
+    stored under the run, so the returned union only reads small results.
     """
-    from copyproof.plans.reconcile import reconcile_pair
-
     done = []
-    for row in pairs.filter(F.col("status") == "complete").toLocalIterator():
+    for row in pairs.toLocalIterator():
+        if row["status"] != "complete":
+            done.append(spark.createDataFrame([(row["pair"], row["status"])], "pair string, status string"))
+            continue
         try:
-            src = rc.scope_rows(load(row["source_ref"]), row["predicate"])
-            tgt = rc.scope_rows(load(row["target_ref"]), row["predicate"])
-            keys = list(row["keys"])
-            src = rc.scope_columns(src, keys, list(row["include_fields"]), list(row["exclude_fields"]))
-            summary = reconcile_pair(spark, src, tgt, keys, out_root, run_id, row["pair"])
+            keys, sides = list(row["keys"]), []
+            for ref in (row["source_ref"], row["target_ref"]):
+                side = rc.scope_columns(rc.scope_rows(load(ref), row["predicate"]), keys,
+                                        list(row["include_fields"]), list(row["exclude_fields"]))
+                sides.append(rc.without_padding(side) if trim_padding else side)
+            summary = reconcile_pair(spark, *sides, keys, out_root, run_id, row["pair"])
             done.append(summary.select(F.lit(row["pair"]).alias("pair"), "*"))
         except Exception as exc:
-            err = spark.createDataFrame([(row["pair"], str(exc))], "pair string, error string")
-            done.append(err.select("pair", F.lit("error").alias("status"), "error"))
-    if not done:
-        return spark.createDataFrame([], "pair string, status string")
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
+            done.append(spark.createDataFrame([(row["pair"], "error", str(exc))],
+                                              "pair string, status string, error string"))
+    none = spark.createDataFrame([], PAIR_RESULT)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), done, none)
+
+
+PAIR_RESULT = """pair string, status string, source_rows bigint, target_rows bigint, missing_in_target bigint,
+    missing_in_source bigint, changed_keys bigint, duplicate_keys_source bigint, duplicate_keys_target bigint,
+    same_content boolean, has_differences boolean, one_sided_columns array<string>, error string"""
+
+
+def reconcile_run(spark: SparkSession, manifest: DataFrame, load: Callable[[str], DataFrame],
+                  out_root: str, run_id: str, trim_padding: bool = False) -> DataFrame:
+    """Reconcile a whole comparison manifest: a row per pair, then run totals under pair ``*``.
+
+    The totals add up the compared pairs; their status says how many pairs
+    were compared, and their ``has_differences`` is true when any pair differs
+    or could not be compared.
+    """
+    pairs = reconcile_tables(spark, cat.pair_manifest(manifest), load, out_root, run_id, trim_padding)
+    counts = ["source_rows", "target_rows", "missing_in_target", "missing_in_source", "changed_keys",
+              "duplicate_keys_source", "duplicate_keys_target"]
+    compared = F.count_if(F.col("status") == "ok")
+    totals = pairs.agg(
+        F.lit("*").alias("pair"),
+        F.concat(compared.cast("string"), F.lit(" of "), F.count(F.lit(1)).cast("string"), F.lit(" compared"))
+        .alias("status"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts],
+        (F.count_if("same_content") == F.count(F.lit(1))).alias("same_content"),
+        ((F.count_if("has_differences") > 0) | (compared < F.count(F.lit(1)))).alias("has_differences"))
+    return pairs.unionByName(totals, allowMissingColumns=True)

@@ -340,7 +340,8 @@ def reconcile_pair(spark: SparkSession, src: DataFrame, tgt: DataFrame, keys: li
     Writes, under ``out_root``: both schemas, the keys that are not equal on
     both sides (the profile of differences, usually tiny), the first ten keys
     of each kind with truncation flags, the cell differences of changed keys
-    and the summary.  Returns the stored summary.
+    and the summary.  Returns the stored summary.  Its ``one_sided_columns``
+    names columns that only one side has; with any, the pair is never clean.
     """
     schemas = spark.createDataFrame(
         [("source", f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(src.schema.fields)]
@@ -355,6 +356,7 @@ def reconcile_pair(spark: SparkSession, src: DataFrame, tgt: DataFrame, keys: li
     stored = spark.read.parquet(notable_path)
 
     counts = rc.row_counts(src, tgt)
+    shared = F.lit(not al.one_sided)
     agg = stored.agg(
         F.count_if(F.col("kind") == "missing_in_target").alias("missing_in_target"),
         F.count_if(F.col("kind") == "missing_in_source").alias("missing_in_source"),
@@ -365,9 +367,10 @@ def reconcile_pair(spark: SparkSession, src: DataFrame, tgt: DataFrame, keys: li
     summary = counts.crossJoin(agg).select(
         "source_rows", "target_rows", "missing_in_target", "missing_in_source", "changed_keys",
         "duplicate_keys_source", "duplicate_keys_target",
-        (F.col("_unbalanced") == 0).alias("same_content"),
-        ((F.col("missing_in_target") + F.col("missing_in_source") + F.col("changed_keys")) > 0)
+        ((F.col("_unbalanced") == 0) & shared).alias("same_content"),
+        ((F.col("missing_in_target") + F.col("missing_in_source") + F.col("changed_keys") > 0) | ~shared)
         .alias("has_differences"),
+        F.lit(al.one_sided).cast("array<string>").alias("one_sided_columns"),
         F.lit("ok").alias("status"))
     summary_path = write_run(summary, os.path.join(out_root, "summary"), run_id, pair)
 

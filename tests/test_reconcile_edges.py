@@ -167,3 +167,31 @@ def test_changed_buckets_find_every_difference(spark, data_root):
         for c in ("missing_in_target", "missing_in_source", "changed_keys", "has_differences"):
             assert quick[c] == full[c]
         assert 0 < quick["buckets_compared"] <= quick["buckets"]
+
+
+def test_a_column_missing_on_one_side_is_never_clean(spark):
+    s = frame(spark, [("1", "x", "y", Decimal("1.00"))])
+    for a, b in ((s, s.drop("b")), (s.drop("b"), s)):
+        out = summary(a, b)
+        assert not out["same_content"] and out["has_differences"] and out["changed_keys"] == 0
+        assert rc.align(a, b, ["k"]).one_sided == ["b"]
+    assert rc.reconcile_summary(s, s.drop("b"), ["k"], ["a", "amt"]).first()["same_content"]
+
+
+def test_padding_counts_unless_removed(spark):
+    s = frame(spark, [("1  ", "x   ", None, None)])
+    t = frame(spark, [("1", "x", None, None)])
+    assert summary(s, t)["missing_in_target"] == 1
+    out = summary(rc.without_padding(s), rc.without_padding(t))
+    assert out["same_content"] and not out["has_differences"]
+
+
+@pytest.mark.parametrize("number,double,same", [
+    ("9007199254740993", 9007199254740992.0, False), ("9007199254740992", 9007199254740992.0, True),
+    ("12.500", 12.5, True), ("0.1", 0.1, True), ("0", 0.0, True), ("0", float("nan"), False),
+    ("10000000000000000000000", 1e22, True), ("0", 1e-30, False), (None, None, True), ("0", None, False)])
+def test_decimals_and_doubles_compare_exactly(spark, number, double, same):
+    s = spark.sql("SELECT 1 AS k").withColumn("v", F.lit(number).cast("decimal(38,3)"))
+    t = spark.sql("SELECT 1 AS k").withColumn("v", F.lit(double).cast("double"))
+    assert rc.reconcile_summary(s, t, ["k"]).first()["same_content"] is same
+    assert rc.field_mismatches(s, t, ["k"]).count() == (0 if same else 1)
