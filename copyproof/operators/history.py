@@ -232,8 +232,7 @@ def fill_from_unique(rows: DataFrame, source: DataFrame, key: str, value: str) -
                     F.coalesce(amb, F.lit(False)).alias("ambiguous"))
 
 
-def resolve_chains(parents: DataFrame, max_rounds: int | None = None,
-                   checkpoint: bool = True) -> DataFrame:
+def resolve_chains(parents: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Follow parent links to the end of each chain by pointer doubling.
 
     ``parents`` has ``doc_id`` (unique) and ``parent`` (NULL for originals).
@@ -262,7 +261,7 @@ def resolve_chains(parents: DataFrame, max_rounds: int | None = None,
     if checkpoint:
         state = state.checkpoint()
     n_docs = state.count()
-    rounds = max_rounds if max_rounds is not None else int(math.ceil(math.log2(max(n_docs, 2)))) + 2
+    rounds = int(math.ceil(math.log2(max(n_docs, 2)))) + 2
     pending = state.filter(F.col("end_kind").isNull()).count()
     for _ in range(rounds):
         if pending == 0:
@@ -299,6 +298,23 @@ def chain_parents(history: DataFrame, feed: DataFrame) -> DataFrame:
     return j.select("doc_id", parent.alias("parent"))
 
 
+def roll_back(history: DataFrame, last_good: int) -> DataFrame:
+    """The history without the loads above ``last_good``, with ``reopened`` per row.
+
+    A closed version opens again when only removed versions correct its
+    document.  Rolling back to the same load again changes nothing.
+    """
+    only_removed = (history.where("corrects_doc_id is not null").groupBy(F.col("corrects_doc_id").alias("doc_id"))
+                    .agg(F.min("load_id").alias("_first")).where(F.col("_first") > last_good)
+                    .select("doc_id", F.lit(True).alias("_freed")))
+    reopened = F.col("_freed").isNotNull() & F.col("valid_to").isNotNull()
+    return (history.where(F.col("load_id") <= last_good).join(only_removed, "doc_id", "left")
+            .withColumn("reopened", reopened)
+            .withColumn("valid_to", F.when(~F.col("reopened"), F.col("valid_to")))
+            .withColumn("is_current", F.when(F.col("reopened"), "Y").otherwise(F.col("is_current")))
+            .select(*history.columns, "reopened"))
+
+
 class HistoryCheckError(RuntimeError):
     """The history breaks its invariants, so a load onto it is refused."""
 

@@ -23,9 +23,11 @@ partition, and the run job restricts that join to the keys found changed.
 from __future__ import annotations
 
 import re
+import unicodedata
 from dataclasses import dataclass
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -298,6 +300,32 @@ def field_mismatches(src: DataFrame, tgt: DataFrame, keys: list[str],
             .select(*[F.col(_q(n)) for n in al.source_key_names], F.inline("cells")))
 
 
+@F.pandas_udf(T.StringType())
+def _composed(text: pd.Series) -> pd.Series:
+    """Text in Unicode form NFC, for which Spark has no built-in function."""
+    return text.map(lambda v: unicodedata.normalize("NFC", v), na_action="ignore")
+
+
+def difference_causes(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Differing cells per field and cause, to tell harmless copy effects from real damage.
+
+    ``cells`` comes from ``field_mismatches``.  The cause is the first that applies:
+    ``null_text`` (NULL against an empty text or the word NULL), ``null`` (NULL
+    against anything else), then what must be levelled, step by step, before the
+    texts agree: ``padding`` (trailing blanks), ``unicode`` (composed or decomposed
+    characters) and ``case``.  What still differs is ``value``.  ``cells`` counts
+    the rows, ``keys`` their distinct keys.
+    """
+    a, b = F.rtrim("source_value"), F.rtrim("target_value")
+    null = F.col("source_value").isNull() | F.col("target_value").isNull()
+    composed = cells.withColumn("_a", _composed(a)).withColumn("_b", _composed(b))
+    cause = (F.when(null & F.coalesce("source_value", "target_value").isin("", "NULL"), "null_text")
+             .when(null, "null").when(a == b, "padding").when(F.col("_a") == F.col("_b"), "unicode")
+             .when(F.lower("_a") == F.lower("_b"), "case").otherwise("value"))
+    per_key = composed.groupBy("field", cause.alias("cause"), *keys).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.groupBy("field", "cause").agg(F.sum("_n").alias("cells"), F.count(F.lit(1)).alias("keys"))
+
+
 def _tagged_union(src: DataFrame, tgt: DataFrame, cols: list[Column]) -> DataFrame:
     s = src.select(*cols, F.lit(True).alias("_is_src"))
     t = tgt.select(*cols, F.lit(False).alias("_is_src"))

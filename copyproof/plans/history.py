@@ -19,6 +19,7 @@ from copyproof.functions.canonical import row_digest
 from copyproof.operators import delta
 from copyproof.operators import history as hi
 from copyproof.operators.movement import replace_table
+from copyproof.operators.periods import flatten_periods
 from copyproof.session import work_dir
 from copyproof.sources.runstore import append_audit
 from copyproof.sources.tables import parquet_table
@@ -400,6 +401,54 @@ SELECT doc_id, problem, COUNT(*) AS n_rows FROM p GROUP BY 1, 2
 """
 
 
+def roll_back_loads(spark: SparkSession, base_dir: str, last_good: int = 450) -> DataFrame:
+    """Take the loads above ``last_good`` back out of the history.
+
+    The remaining rows become the history's new snapshot as a whole, and the
+    run's audit row holds the removed and reopened counts.
+    """
+    root = work_dir(spark, "roll_back_loads")
+    old = _t(spark, base_dir, "entity_history")
+    kept, n = replace_table(spark, hi.roll_back(old, last_good), root, "entity_history")
+    append_audit(spark, root, "roll_back", "roll_back_loads", "replace", "entity_history", n, "OK",
+                 f"removed={old.count() - n} reopened={kept.where('reopened').count()}")
+    return kept
+
+
+ROLL_BACK_LOADS_SQL = """
+WITH o AS (SELECT *, valid_to IS NOT NULL
+             AND doc_id IN (SELECT corrects_doc_id FROM entity_history WHERE load_id > 450 AND corrects_doc_id IS NOT NULL)
+             AND doc_id NOT IN (SELECT corrects_doc_id FROM entity_history
+                                WHERE load_id <= 450 AND corrects_doc_id IS NOT NULL) AS reopened
+           FROM entity_history WHERE load_id <= 450)
+SELECT * REPLACE (CASE WHEN reopened THEN NULL ELSE valid_to END AS valid_to,
+                  CASE WHEN reopened THEN 'Y' ELSE is_current END AS is_current) FROM o
+"""
+
+
+def flatten_registry_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One timeline per registry entity, so that any date finds at most one version."""
+    return flatten_periods(_t(spark, base_dir, "registry_periods"))
+
+
+FLATTEN_REGISTRY_PERIODS_SQL = """
+WITH r AS (SELECT DISTINCT entity_no, start_date, end_date, office_id, entity_name FROM registry_periods),
+b AS (SELECT entity_no, start_date AS d FROM r UNION SELECT entity_no, end_date FROM r),
+s AS (SELECT entity_no, d, lead(d) OVER (PARTITION BY entity_no ORDER BY d) AS e FROM b),
+v AS (SELECT s.entity_no, s.d, s.e, r.start_date, r.office_id, r.entity_name
+      FROM s JOIN r ON r.entity_no = s.entity_no AND r.start_date <= s.d AND s.d < r.end_date
+      QUALIFY row_number() OVER (PARTITION BY s.entity_no, s.d
+                                 ORDER BY r.start_date DESC, r.office_id NULLS LAST, r.entity_name) = 1),
+c AS (SELECT *, lag(e) OVER w IS NOT DISTINCT FROM d AND lag(start_date) OVER w = start_date
+             AND lag(office_id) OVER w IS NOT DISTINCT FROM office_id AND lag(entity_name) OVER w = entity_name AS same
+      FROM v WINDOW w AS (PARTITION BY entity_no ORDER BY d)),
+g AS (SELECT *, SUM(CASE WHEN same THEN 0 ELSE 1 END) OVER (PARTITION BY entity_no ORDER BY d) AS run FROM c)
+SELECT entity_no, min(d) AS valid_from, max(e) AS valid_to, any_value(start_date) AS version_start,
+       min(office_id) AS office_id, any_value(entity_name) AS entity_name
+FROM g GROUP BY entity_no, run
+"""
+
+
 def registry_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overlapping and gapped consecutive versions of the dated registry."""
     r = _t(spark, base_dir, "registry_periods").distinct()

@@ -476,3 +476,21 @@ def reconcile_changed_buckets(spark: SparkSession, base_dir: str, buckets: int =
         "missing_in_target", "missing_in_source", "changed_keys",
         ((F.col("missing_in_target") + F.col("missing_in_source") + F.col("changed_keys")) > 0)
         .alias("has_differences"))
+
+
+def explain_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Differing staff cells per column and cause: padding, Unicode form, case, NULLs or real values."""
+    src, tgt = _staff(spark, base_dir)
+    return rc.difference_causes(rc.field_mismatches(src, tgt, STAFF_KEY), STAFF_KEY)
+
+
+EXPLAIN_DIFFERENCES_SQL = f"""
+SELECT field, CASE
+    WHEN source_value IS NULL OR target_value IS NULL THEN
+        CASE WHEN COALESCE(source_value, target_value) IN ('', 'NULL') THEN 'null_text' ELSE 'null' END
+    WHEN rtrim(source_value, ' ') = rtrim(target_value, ' ') THEN 'padding'
+    WHEN nfc_normalize(rtrim(source_value, ' ')) = nfc_normalize(rtrim(target_value, ' ')) THEN 'unicode'
+    WHEN lower(nfc_normalize(rtrim(source_value, ' '))) = lower(nfc_normalize(rtrim(target_value, ' '))) THEN 'case'
+    ELSE 'value' END AS cause, COUNT(*) AS cells, COUNT(DISTINCT emp_no) AS keys
+FROM ({FIELD_MISMATCHES_SQL}) GROUP BY 1, 2
+"""

@@ -5,11 +5,13 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import random
 from decimal import Decimal
 
 from copyproof.operators import delta
 from copyproof.operators import history as hi
 from copyproof.operators.movement import current_path
+from copyproof.operators.periods import flatten_periods
 from copyproof.plans import feed, history, streams
 from tests.compare import rows_of
 
@@ -167,3 +169,43 @@ def test_compacted_store_reads_the_same(spark, small_dir, tmp_path):
     delta.compact_store(spark, root, compacted)
     assert rows_of(delta.history_view(spark, compacted)) == rows_of(delta.history_view(spark, root))
     assert rows_of(delta.detail_view(spark, compacted)) == rows_of(delta.detail_view(spark, root))
+
+
+def test_rolled_back_loads_reopen_what_only_they_closed(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = [("a", None, 1, day, "N"), ("b", None, 1, day, "N"), ("c", "b", 2, None, "Y"), ("c", "b", 2, None, "Y"),
+            ("d", "a", 3, None, "Y"), ("e", "b", 3, None, "Y"), ("f", None, 1, day, "N")]
+    h = spark.createDataFrame(
+        rows, "doc_id string, corrects_doc_id string, load_id long, valid_to timestamp_ntz, is_current string")
+    back = hi.roll_back(h, 2)
+    assert rows_of(back) == rows_of(spark.createDataFrame(
+        [("a", None, 1, None, "Y", True), ("b", None, 1, day, "N", False), ("c", "b", 2, None, "Y", False),
+         ("c", "b", 2, None, "Y", False), ("f", None, 1, day, "N", False)], back.schema))
+    again = hi.roll_back(back.drop("reopened"), 2)
+    assert rows_of(again.drop("reopened")) == rows_of(back.drop("reopened"))
+    assert rows_of(hi.roll_back(h, 3).drop("reopened")) == rows_of(h)
+
+
+def test_timeline_finds_the_version_of_every_day(spark):
+    draw = random.Random(5)
+    first = dt.date(2024, 1, 1)
+    rows = []
+    for _ in range(300):
+        start = draw.randrange(40)
+        rows.append((draw.randrange(12), first + dt.timedelta(start), first + dt.timedelta(start + draw.randrange(15)),
+                     draw.choice([None, 0, 1, 2**60 + 1]), draw.choice("xyé")))
+    r = spark.createDataFrame(rows + rows[:20], "entity_no long, start_date date, end_date date, office_id long, "
+                                                "entity_name string")
+    line = flatten_periods(r).collect()
+    for entity in range(12):
+        for n in range(60):
+            day = first + dt.timedelta(n)
+            valid = sorted((v for v in rows if v[0] == entity and v[1] <= day < v[2]),
+                           key=lambda v: (-v[1].toordinal(), v[3] is None, v[3] or 0, v[4]))
+            got = [(v["version_start"], v["office_id"], v["entity_name"]) for v in line
+                   if v["entity_no"] == entity and v["valid_from"] <= day < v["valid_to"]]
+            assert got == [(v[1], v[3], v[4]) for v in valid[:1]]
+    joined = {(a["entity_no"], a["valid_to"], a["version_start"], a["office_id"], a["entity_name"]) for a in line}
+    assert not joined & {(a["entity_no"], a["valid_from"], a["version_start"], a["office_id"], a["entity_name"])
+                         for a in line}
+    assert flatten_periods(r.limit(0)).count() == 0

@@ -63,8 +63,10 @@ def test_replay_with_loads_the_source_lacks(spark, tmp_path):
     target = spark.createDataFrame([("a", 1), ("x", 5)], schema)
     path = str(tmp_path / "t")
     target.write.partitionBy("load_id").parquet(path)
-    out = feed.replay_into(spark, source, path, schema, 1)
-    assert rows_of(out.select("id", "load_id")) == rows_of(source)
+    for _ in range(2):
+        feed.replay_into(spark, source, path, schema, 1)
+        stored = spark.read.schema(schema).parquet(path)
+        assert rows_of(stored.select("id", "load_id")) == rows_of(source)
 
 
 def test_ingest_refuses_a_schema_change(spark, tmp_path):

@@ -195,3 +195,14 @@ def test_decimals_and_doubles_compare_exactly(spark, number, double, same):
     t = spark.sql("SELECT 1 AS k").withColumn("v", F.lit(double).cast("double"))
     assert rc.reconcile_summary(s, t, ["k"]).first()["same_content"] is same
     assert rc.field_mismatches(s, t, ["k"]).count() == (0 if same else 1)
+
+
+def test_each_difference_has_its_first_cause(spark):
+    pairs = {"null_text": [(None, ""), ("NULL", None)], "null": [(None, "x"), (" ", None)],
+             "padding": [("x", "x  ")], "unicode": [("e\u0301 ", "\u00e9")],
+             "case": [("E\u0301", "\u00e9 ")], "value": [("x", " x"), ("1", "2"), ("1", "2")]}
+    cells = [("k", "f", a, b) for ps in pairs.values() for a, b in ps]
+    schema = "k string, field string, source_value string, target_value string"
+    for rows in (cells, [(k, f, b, a) for k, f, a, b in cells]):
+        out = rc.difference_causes(spark.createDataFrame(rows, schema), ["k"]).collect()
+        assert {r["cause"]: (r["cells"], r["keys"]) for r in out} == {c: (len(p), 1) for c, p in pairs.items()}
