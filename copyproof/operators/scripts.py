@@ -167,8 +167,8 @@ def conversion_report(scripts: DataFrame, found: DataFrame, codes: DataFrame,
 # safe textual rewrite (QUALIFY, TOP, CSUM, nested NULL helpers) are left as
 # they are and reported by ``findings``.
 REWRITE_RULES = [
-    ("header", "replace_procedure", r"(?i)\bREPLACE\s+PROCEDURE\b", "CREATE OR REPLACE PROCEDURE"),
-    ("header", "create_procedure", r"(?i)\bCREATE\s+PROCEDURE\b", "CREATE OR REPLACE PROCEDURE"),
+    ("header", "replace_procedure", r"(?i)\b(CREATE\s+(OR\s+REPLACE\s+)?|REPLACE\s+)PROCEDURE\b",
+     "CREATE OR REPLACE PROCEDURE"),
     ("header", "sql_security", r"(?i)\bSQL[ \t]+SECURITY[ \t]+INVOKER\b[ \t]*", ""),
     ("blocks", "end_procedure", r"(?i)\bEND\s+PROCEDURE\b", "END"),
     ("blocks", "transaction_begin", r"(?i)(^|;)(\s*)(BT|BEGIN\s+TRANSACTION)\s*;", "$1$2/* $3; */"),
@@ -182,7 +182,8 @@ REWRITE_RULES = [
     ("functions", "nvl", r"(?i)\bNVL\s*\(", "COALESCE("),
     ("functions", "oreplace", r"(?i)\bOREPLACE\s*\(", "REPLACE("),
     ("functions", "characters", r"(?i)\bCHARACTERS\s*\(", "LENGTH("),
-    ("functions", "random", r"(?i)\bRANDOM\s*\(", "RAND("),
+    ("functions", "random", r"(?i)\bRANDOM\s*\(\s*(-?[0-9]+)\s*,\s*(-?[0-9]+)\s*\)",
+     "($1 + FLOOR(RAND() * ($2 - ($1) + 1)))"),
     ("types", "byteint", r"(?i)\bBYTEINT\b", "SMALLINT"),
     ("shorthand", "sel", r"(?i)\bSEL\b", "SELECT"),
     ("no_equivalent", "statistics", r"(?i)\bCOLLECT\s+(STATISTICS|STATS)\b[^;]*;", "/* statistics removed */"),
@@ -204,6 +205,10 @@ def _plain(t: Column) -> Column:
     return ~_is_literal(t) & ~_is_comment(t)
 
 
+def _in_plain_text(pattern: str) -> Column:
+    return F.exists("_toks", lambda t: _plain(t) & t.rlike(pattern))
+
+
 def _rewrite(t: Column) -> Column:
     out = t
     for _, _, pattern, repl in REWRITE_RULES:
@@ -215,14 +220,12 @@ def convert(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the script rewritten by the ordered rules and the rules that fired, in order.
 
     Line structure is kept, so findings on the original text keep their line
-    numbers.  Tokens and the plain (non-literal, non-comment) text are
-    projected once, so the rules read them without recomputing the split.
+    numbers.  Tokens are projected once, so the rules read them without
+    recomputing the split.
     """
     staged = df.withColumn("_toks", tokens(F.col(text_col)))
-    staged = staged.withColumn("_plain_text", F.array_join(F.filter("_toks", _plain), "\u0001"))
     fired = F.filter(F.array(*[
-        F.when(F.col("_plain_text").rlike(pattern), F.lit(f"{fam}.{rule}"))
+        F.when(_in_plain_text(pattern), F.lit(f"{fam}.{rule}"))
         for fam, rule, pattern, _ in REWRITE_RULES]), lambda r: r.isNotNull())
     new = F.array_join(F.transform("_toks", lambda t: F.when(_plain(t), _rewrite(t)).otherwise(t)), "")
-    return staged.withColumn("converted_text", new).withColumn("rules_fired", fired).drop(
-        "_toks", "_plain_text")
+    return staged.withColumn("converted_text", new).withColumn("rules_fired", fired).drop("_toks")

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from copyproof.operators import scripts as sc
+from copyproof.operators.script_calls import converted_calls, rewrite_calls, used_objects
 from copyproof.plans import scripts as plans
 
 
@@ -172,3 +173,58 @@ def test_very_long_texts_without_quotes_and_one_long_literal(spark):
     texts = spark.createDataFrame([("x" * 300_000,), ("'" + "y" * 300_000 + "'",)], "text string")
     tokens = texts.selectExpr(f"size(regexp_extract_all(text, r\"{TOKEN.replace(chr(34), chr(92) + 'x22')}\", 0)) AS n")
     assert [r["n"] for r in tokens.collect()] == [1, 1]
+
+
+# Made-up script lines and what the target dialect writes for them.
+CALLS = [
+    ("COALESCE(NULLIFZERO(v), ZeroIfNull( w ))", "COALESCE(CASE WHEN v = 0 THEN NULL ELSE v END, COALESCE(w, 0))", 2),
+    ("INDEX(a, NVL(b,1)) x PRIMARY INDEX (a, b)", "LOCATE(COALESCE(b, 1), a) x PRIMARY INDEX (a, b)", 2),
+    ("POSITION(f(a IN b) IN c)", "LOCATE(f(a IN b), c)", 1),
+    ("OREPLACE(x, ' ', null) || OREPLACE(x, y)", "REPLACE(x, ' ', '') || OREPLACE(x, y)", 1),
+    ("TO_DATE(a, 'YYYY-MM-DD') TO_DATE(a, 'DD') TO_CHAR(b,'Q')", "DATE(a) TO_DATE(a, 'DD') VARCHAR_FORMAT(b, 'Q')", 2),
+    ("CURRENT_DATE + interval '12' day - SYSDATE", "CURRENT DATE + 12 DAYS - CURRENT TIMESTAMP", 3),
+    ("NVL(a, NVL(b, c); NVL(1,2))", "NVL(a, COALESCE(b, c); COALESCE(1, 2))", 2),
+    ("'NVL(a,b)' \"NVL\"(a,b) -- NVL(a,b)\n/* NVL(a,b)", "'NVL(a,b)' \"NVL\"(a,b) -- NVL(a,b)\n/* NVL(a,b)", 0),
+    ("NVL(a -- first\n, b)", "COALESCE(a -- first\n, b)", 1),
+    ("", "", 0),
+]
+
+
+def test_function_calls_are_rewritten_once(spark):
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(CALLS)] + [(99, None)], "id int, text string")
+    once = df.select("id", converted_calls(F.col("text")).alias("c")).select("id", "c.*").orderBy("id")
+    assert [(r["text"], r["n_rewritten"]) for r in once.collect()] == [c[1:] for c in CALLS] + [(None, 0)]
+    twice = once.select("id", converted_calls(F.col("text")).alias("c")).select("id", "c.*").orderBy("id")
+    assert [(r["text"], r["n_rewritten"]) for r in twice.collect()] == [(c[1], 0) for c in CALLS] + [(None, 0)]
+
+
+def test_long_and_deep_calls():
+    deep = "NVL(" * 5000 + "x" + ",1)" * 5000
+    assert rewrite_calls(deep) == ("COALESCE(" * 5000 + "x" + ", 1)" * 5000, 5000)
+    assert rewrite_calls("NVL(" * 100_000)[1] == 0
+
+
+def test_tables_and_procedures_of_a_script():
+    # Made-up statements for the test.
+    cases = {
+        "select trim(BOTH FROM a.b), EXTRACT(YEAR FROM t.c) FROM s.t x, (SELECT q FROM s.u) y, s.v WHERE a.b = 1":
+            {("S.T", "read"), ("S.U", "read"), ("S.V", "read")},
+        "UPDATE t FROM s.a t, s.b u SET x = u.x; DELETE FROM s.c WHERE x IN (SEL 1 FROM s.d)":
+            {("S.A", "read"), ("S.A", "write"), ("S.B", "read"), ("S.C", "write"), ("S.D", "read")},
+        "MERGE INTO a.b t USING c.d s ON t.i = s.i WHEN MATCHED THEN UPDATE SET x = s.x":
+            {("A.B", "write"), ("C.D", "read")},
+        "REPLACE PROCEDURE p.q (a INT) BEGIN CALL s.log(a.b, 'FROM x.y'); COLLECT STATISTICS ON s.z; -- FROM x.y\n END":
+            {("S.LOG", "call")},
+        "CREATE MULTISET VOLATILE TABLE x.y AS (SELECT 1 FROM\r\n z.z JOIN z . y ON 1 = 1); DROP TABLE x.z":
+            {("X.Y", "write"), ("Z.Z", "read"), ("Z.Y", "read")},
+        "INSERT INTO s.h (a, b) SELECT a.c, b.d FROM local_table, s.h": {("S.H", "write"), ("S.H", "read")}}
+    for text, expected in cases.items():
+        assert used_objects(text) == expected, text
+
+
+def test_headers_and_random_numbers_keep_their_meaning(spark):
+    df = spark.createDataFrame([("CREATE OR REPLACE PROCEDURE a.b()\n-- x\nBT;\nSET v = RANDOM(1, 10);",)], "text string")
+    once = sc.convert(df).first()
+    assert once["converted_text"].startswith("CREATE OR REPLACE PROCEDURE a.b()\n")
+    assert "(1 + FLOOR(RAND() * (10 - (1) + 1)))" in once["converted_text"]
+    assert "blocks.transaction_begin" in once["rules_fired"]
