@@ -273,11 +273,14 @@ def column_profile_exact(df: DataFrame, table_name: str) -> DataFrame:
 
     The table is unpivoted to (column index, value as text) and aggregated
     twice; partial aggregation collapses repeated values before each shuffle.
+    Texts of over 16 bytes travel as their 128-bit digest.
     """
+    def value(name: str) -> Column:
+        text = F.col(f"`{name}`").cast("string")
+        return F.when(F.octet_length(text) > 16, F.unhex(F.md5(text))).otherwise(text.cast("binary"))
+
     fields = df.schema.fields
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.col(f"`{f.name}`").cast("string").alias("v"))
-        for i, f in enumerate(fields)]))
+    stack = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), value(f.name).alias("v")) for i, f in enumerate(fields)]))
     long = df.select(stack.alias("c")).select("c.i", "c.v")
     per_value = long.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
     per_col = per_value.groupBy("i").agg(

@@ -19,17 +19,12 @@ STAFF_KEY = ["emp_no"]
 
 
 def full_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replace the staff target with all source rows stamped with the batch time.
-
-    The load runs twice into the same target to show a rerun replaces rather
-    than doubles; the returned rows are the target after the load.
-    """
+    """Replace the staff target with all source rows stamped with the batch time."""
     root = work_dir(spark, "full_load")
     src = parquet_table(spark, base_dir, "staff_source")
-    for attempt in (1, 2):
-        target, n = mv.replace_table(spark, mv.full_load(src, BATCH_TIME), root, "staff")
-        append_audit(spark, root, "full_load", "full_load", f"load {attempt}", "staff", n, "OK")
-    return mv.read_current(spark, root, "staff")
+    target, n = mv.replace_table(spark, mv.full_load(src, BATCH_TIME), root, "staff")
+    append_audit(spark, root, "full_load", "full_load", "load", "staff", n, "OK")
+    return target
 
 
 FULL_LOAD_SQL = "SELECT *, TIMESTAMP '2025-01-01 00:00:00' AS loaded_at FROM staff_source"

@@ -2,9 +2,9 @@
 
 Jobs that write intermediate or result tables put them under the folder the
 cluster names in ``spark.checkpoint.dir``; that folder is shared by all
-executors, so written tables survive the loss of any one of them.  Only when
-the setting is absent (a laptop or a test run) do we create a folder of our
-own and register it as the checkpoint folder.
+executors, so written tables survive the loss of any one of them.  Only a
+local session without the setting gets a folder of its own; on a cluster a
+missing setting is an error, since executors do not share local folders.
 """
 
 from __future__ import annotations
@@ -17,15 +17,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "copyproof",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session configured for reconciliation work.
 
     Adaptive execution stays on (runtime coalescing and skew-join splitting),
     timestamps are read without zone and the session zone is pinned to UTC.
+    Adaptive execution merges small shuffle partitions but adds none, so set
+    ``shuffle_partitions`` for large inputs.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -34,6 +35,8 @@ def build_session(master: str = "local[*]", app_name: str = "copyproof",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
@@ -42,7 +45,7 @@ def build_session(master: str = "local[*]", app_name: str = "copyproof",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, creating a local one only when none is set."""
+    """The shared checkpoint folder; a local session without one gets a new local folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -51,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="copyproof-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
