@@ -1,25 +1,20 @@
 """Delta loads of a type-2 history from a staged feed.
 
-``apply_feed`` writes the new history and detail tables as complete new
-snapshots: simple, but each load costs the whole history.  ``apply_to_store``
-keeps a versioned store where each load only appends its own versions and
-closures and commits with its audit row, so a daily load on a very large
-history costs its delta plus narrow scans; readers apply the closures.
-Both write the audit row last.
+``apply_to_store`` keeps a versioned store where each load only appends its own
+versions and closures and commits with its audit row, written last, so a daily
+load on a very large history costs its delta plus narrow scans; readers apply
+the closures.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copyproof.operators import history as hi
 from copyproof.functions.legacy import minus_seconds
-from copyproof.operators.movement import replace_table
-from copyproof.sources.runstore import append_audit
 from copyproof.sources.tables import read_if_stored
 
 # Entities never loaded: the placeholder id and a withheld test entity.
@@ -43,8 +38,8 @@ def audit_row(taken: DataFrame, history: DataFrame, run_id: str, mark: int) -> D
     """Documents opened, amended and deleted, targets closed, and the new high-water mark."""
     targets = taken.filter(F.col("op").isin("A", "D") & F.col("corrects_doc_id").isNotNull()).select(
         F.col("corrects_doc_id").alias("doc_id")).distinct()
-    known = history.select("doc_id").unionByName(taken.select("doc_id")).distinct()
-    closed = targets.join(known, "doc_id", "left_semi").agg(F.count(F.lit(1)).alias("closed_targets"))
+    known = history.select("doc_id").unionByName(taken.select("doc_id"))
+    closed = known.join(targets, "doc_id", "left_semi").agg(F.count_distinct("doc_id").alias("closed_targets"))
     counts = taken.agg(
         F.count_distinct(F.when(F.col("op") == "I", F.col("doc_id"))).alias("inserted"),
         F.count_distinct(F.when(F.col("op") == "A", F.col("doc_id"))).alias("amended"),
@@ -56,41 +51,6 @@ def audit_row(taken: DataFrame, history: DataFrame, run_id: str, mark: int) -> D
         F.coalesce(F.col("_top"), F.lit(mark)).cast("bigint").alias("new_mark"), F.lit("OK").alias("result"))
 
 
-
-def apply_feed(spark: SparkSession, feed: DataFrame, detail: DataFrame, header: DataFrame,
-               approvals: DataFrame, history: DataFrame, out_root: str, run_id: str,
-               floor: int = 0, require_clean_history: bool = False,
-               block_list: list[str] = DEFAULT_BLOCK_LIST) -> DataFrame:
-    """The whole delta load: mark, gate, rank, open, close and cascade, then audit.
-
-    Feed rows above the high-water mark pass the approval gate and block
-    list; per document the latest load's rows are kept; new documents open
-    versions; amends and deletes close the versions they name and the detail
-    rows of those documents.  New history and detail snapshots are written
-    first and the audit row last, so an interrupted run leaves no audit row
-    and a rerun starts from the same mark.  With ``require_clean_history`` a
-    history that breaks its invariants is refused before anything is written.
-    """
-    if require_clean_history:
-        hi.require_valid_history(hi.history_problems(history))
-    mark = hi.high_water_mark(history, floor)
-    ranked = gated_rows(feed, approvals, mark, block_list)
-    opened = hi.open_versions(ranked, header, history)
-    closing = hi.closers(ranked, header)
-    versions = history.select(*hi.HISTORY_COLUMNS).unionByName(opened.select(*hi.HISTORY_COLUMNS))
-    new_history = hi.close_corrected(versions, closing).select(*hi.HISTORY_COLUMNS)
-    kids = hi.cascade_close(detail, closing)
-    kids = hi.resequence(kids, ["entity_id", "body_id", "doc_id", "load_id"], "position")
-    stored_history, n_hist = replace_table(spark, new_history, out_root, "entity_history")
-    _, n_detail = replace_table(spark, kids, out_root, "entity_detail")
-    audit = audit_row(ranked, history, run_id, mark)
-    audit.write.mode("append").parquet(os.path.join(out_root, "run_log"))
-    append_audit(spark, out_root, run_id, "apply_change_feed", "tables", "entity_history", n_hist, "OK",
-                 f"entity_detail rows {n_detail}")
-    return stored_history
-
-
-
 # ---------------------------------------------------------------- versioned store
 #
 # root/versions/run=<id>          versions opened by a run ("base" holds the initial history)
@@ -114,38 +74,39 @@ def _p(root: str, *parts: str) -> str:
 
 def init_store(spark: SparkSession, history: DataFrame, detail: DataFrame, root: str) -> None:
     """Store the initial history and the distinct detail rows as the base of a versioned store."""
-    history.select(*hi.HISTORY_COLUMNS).write.mode("overwrite").parquet(_p(root, "versions", f"run={BASE_RUN}"))
     detail.distinct().write.mode("overwrite").parquet(_p(root, "detail", f"run={BASE_RUN}"))
+    history.select(*hi.HISTORY_COLUMNS).write.mode("overwrite").parquet(_p(root, "versions", f"run={BASE_RUN}"))
 
 
-def committed_runs(spark: SparkSession, root: str) -> list[str]:
-    """Run ids whose audit row was written (a bounded list: one entry per load run)."""
+def committed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The base and every run whose audit row was written, as ``run``."""
+    base = spark.range(1).select(F.lit(BASE_RUN).alias("run"))
     runs = read_if_stored(spark, _p(root, "runs"))
-    return [] if runs is None else [r["run_id"] for r in runs.select("run_id").distinct().collect()]
+    return base if runs is None else base.unionAll(runs.select("run_id"))
 
 
-def _committed(spark: SparkSession, root: str, name: str, runs: list[str]) -> DataFrame | None:
+def _committed(spark: SparkSession, root: str, name: str, runs: DataFrame) -> DataFrame | None:
     df = read_if_stored(spark, _p(root, name))
-    return None if df is None else df.filter(F.col("run").isin(*runs)).drop("run")
+    return None if df is None else df.join(runs, "run", "left_semi").drop("run")
 
 
-def history_view(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
+def history_view(spark: SparkSession, root: str, runs: DataFrame | None = None) -> DataFrame:
     """The history as of the committed runs: versions with their closures applied."""
     runs = committed_runs(spark, root) if runs is None else runs
-    versions = _committed(spark, root, "versions", [BASE_RUN] + runs)
+    versions = _committed(spark, root, "versions", runs)
     closers = _committed(spark, root, "closers", runs)
     if closers is not None:
         versions = hi.close_corrected(versions, closers)
     return versions.select(*hi.HISTORY_COLUMNS)
 
 
-def detail_view(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
+def detail_view(spark: SparkSession, root: str, runs: DataFrame | None = None) -> DataFrame:
     """The detail rows with ``closed_at`` and ``is_current`` from the committed runs' closures.
 
     A row closed before (in a compacted base) keeps its closing time.
     """
     runs = committed_runs(spark, root) if runs is None else runs
-    detail = _committed(spark, root, "detail", [BASE_RUN])
+    detail = _committed(spark, root, "detail", runs)
     if "closed_at" not in detail.columns:
         detail = detail.withColumn("closed_at", F.lit(None).cast("timestamp_ntz")).withColumn(
             "is_current", F.lit("Y"))
@@ -164,7 +125,7 @@ def detail_view(spark: SparkSession, root: str, runs: list[str] | None = None) -
 
 def apply_to_store(spark: SparkSession, feed: DataFrame, header: DataFrame, approvals: DataFrame,
                    root: str, run_id: str, floor: int = 0, mark: int | None = None,
-                   block_list: list[str] = DEFAULT_BLOCK_LIST) -> bool:
+                   block_list: list[str] = DEFAULT_BLOCK_LIST, require_clean_history: bool = True) -> bool:
     """Apply one delta load to a versioned store; returns False when the run was already committed.
 
     The run's new versions, closures and detail closures are written to its own
@@ -172,11 +133,16 @@ def apply_to_store(spark: SparkSession, feed: DataFrame, header: DataFrame, appr
     audit row commits the run.  ``mark`` fixes the high-water mark, as a stream
     applying loads out of order needs; otherwise it is the greater of ``floor``
     and the committed history's highest load id.
+
+    A history that breaks its invariants is refused with a ``HistoryCheckError``
+    before anything is written, unless ``require_clean_history`` is False.
     """
     runs = committed_runs(spark, root)
-    if run_id in runs:
+    if not runs.where(F.col("run") == run_id).isEmpty():
         return False
-    history = history_view(spark, root, runs)
+    if require_clean_history:
+        hi.require_valid_history(hi.history_problems(history_view(spark, root, runs)))
+    history = _committed(spark, root, "versions", runs)
     if mark is None:
         mark = hi.high_water_mark(history, floor)
     staged = _p(root, "_staging", f"run={run_id}")

@@ -16,8 +16,6 @@ deliveries never multiply feed rows.  Ordering within a versioned key uses
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -232,7 +230,7 @@ def fill_from_unique(rows: DataFrame, source: DataFrame, key: str, value: str) -
                     F.coalesce(amb, F.lit(False)).alias("ambiguous"))
 
 
-def resolve_chains(parents: DataFrame, checkpoint: bool = True) -> DataFrame:
+def resolve_chains(parents: DataFrame) -> DataFrame:
     """Follow parent links to the end of each chain by pointer doubling.
 
     ``parents`` has ``doc_id`` (unique) and ``parent`` (NULL for originals).
@@ -242,51 +240,29 @@ def resolve_chains(parents: DataFrame, checkpoint: bool = True) -> DataFrame:
     document) or ``cycle`` (never ends; ``end_doc`` and ``hops`` NULL).
 
     Each round doubles the distance a pointer covers, so a chain of length L
-    needs about log2(L) rounds; the number of rounds is bounded by
-    log2(documents) + 2 and every round's state is checkpointed to cut lineage.
-    Distances along a chain are contiguous, so a round that completes no
-    document means only cycles remain, and the loop stops there.
+    needs about log2(L) rounds.  Finished documents are set aside: a round looks
+    them up, but moves and checkpoints unfinished ones only.  Distances along a
+    chain are contiguous, so a round that finishes no document means that only
+    cycles remain.
     """
-    docs = parents.select("doc_id").distinct()
-    known = docs.select(F.col("doc_id").alias("parent"), F.lit(True).alias("_known"))
-    p = parents.join(known, "parent", "left")
-    state = p.select(
-        "doc_id",
-        F.when(F.col("parent").isNull(), F.col("doc_id"))
-        .when(F.col("_known").isNull(), F.col("doc_id")).otherwise(F.col("parent")).alias("ptr"),
-        F.when(F.col("parent").isNull() | F.col("_known").isNull(), F.lit(0)).otherwise(F.lit(1))
-        .alias("hops"),
-        F.when(F.col("parent").isNull(), F.lit("root"))
-        .when(F.col("_known").isNull(), F.lit("orphan")).alias("end_kind"))
-    if checkpoint:
-        state = state.checkpoint()
-    n_docs = state.count()
-    rounds = int(math.ceil(math.log2(max(n_docs, 2)))) + 2
-    pending = state.filter(F.col("end_kind").isNull()).count()
-    for _ in range(rounds):
-        if pending == 0:
-            break
-        nxt = state.select(F.col("doc_id").alias("_d"), F.col("ptr").alias("_ptr"),
-                           F.col("hops").alias("_hops"), F.col("end_kind").alias("_kind"))
-        j = state.join(nxt, F.col("ptr") == F.col("_d"), "left")
-        moving = F.col("end_kind").isNull()
-        state = j.select(
-            "doc_id",
-            F.when(moving, F.col("_ptr")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(moving, F.col("hops") + F.col("_hops")).otherwise(F.col("hops")).alias("hops"),
-            F.when(moving, F.col("_kind")).otherwise(F.col("end_kind")).alias("end_kind"))
-        if checkpoint:
-            state = state.checkpoint()
-        still = state.filter(F.col("end_kind").isNull()).count()
-        if still == pending:
-            break
-        pending = still
-    status = (F.when(F.col("end_kind").isNull(), F.lit("cycle"))
-              .when(F.col("end_kind") == "orphan", F.lit("orphan"))
-              .when(F.col("hops") == 0, F.lit("root")).otherwise(F.lit("resolved")))
-    done = F.col("end_kind").isNotNull()
-    return state.select("doc_id", F.when(done, F.col("ptr")).alias("end_doc"),
-                        F.when(done, F.col("hops")).cast("int").alias("hops"), status.alias("status"))
+    known = parents.select(F.col("doc_id").alias("parent"), F.lit(True).alias("_known")).distinct()
+    ends = F.col("parent").isNull() | F.col("_known").isNull()
+    state = parents.join(known, "parent", "left").select(
+        "doc_id", F.when(ends, F.col("doc_id")).otherwise(F.col("parent")).alias("ptr"),
+        F.when(ends, 0).otherwise(1).alias("hops"),
+        F.when(F.col("parent").isNull(), "root").when(F.col("_known").isNull(), "orphan").alias("end_kind")).checkpoint()
+    unfinished = F.col("end_kind").isNull()
+    done, pending, before = state.where(~unfinished), state.where(unfinished), None
+    while (left := pending.count()) not in (0, before):
+        ahead = done.unionAll(pending).toDF("_doc", "_ptr", "_hops", "_kind")
+        moved = pending.join(ahead, F.col("ptr") == F.col("_doc")).select(
+            "doc_id", F.col("_ptr").alias("ptr"), (F.col("hops") + F.col("_hops")).alias("hops"),
+            F.col("_kind").alias("end_kind")).checkpoint()
+        done, pending, before = done.unionAll(moved.where(~unfinished)), moved.where(unfinished), left
+    cycles = pending.select("doc_id", F.lit(None).cast("string").alias("ptr"), F.lit(None).cast("int").alias("hops"),
+                            F.lit("cycle").alias("end_kind"))
+    status = F.when((F.col("end_kind") == "root") & (F.col("hops") > 0), "resolved").otherwise(F.col("end_kind"))
+    return done.unionAll(cycles).select("doc_id", F.col("ptr").alias("end_doc"), "hops", status.alias("status"))
 
 
 def chain_parents(history: DataFrame, feed: DataFrame) -> DataFrame:

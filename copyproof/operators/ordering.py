@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+def _part(keys: list[str], bucket: Column) -> Column:
+    """Key and bucket as one value that is never NULL.
+
+    Rows with a NULL key then meet by plain equality, and a join on it reuses the
+    partitioning and order that the window within a bucket has made.
+    """
+    return F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)], bucket.alias("bucket"))
+
+
+def _across_buckets(keys: list[str]):
+    return Window.partitionBy(*[f"_part.k{i}" for i in range(len(keys))]).orderBy("_part.bucket")
+
+
 def ordered_within_key(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                        with_next: bool = True, with_position: bool = False,
                        next_name: str = "_next", pos_name: str = "_pos") -> DataFrame:
@@ -26,37 +39,22 @@ def ordered_within_key(df: DataFrame, keys: list[str], order: list[str], bucket:
     broken by every other column so the result is deterministic.
     """
     tie = [c for c in df.columns if c not in order and c not in keys]
-    full_order = order + tie
-    b = df.withColumn("_bucket", bucket)
-    part = keys + ["_bucket"]
-    w = Window.partitionBy(*part).orderBy(*full_order)
-    ord_struct = F.struct(*[F.col(c) for c in order])
-    out = b
-    if with_next:
-        out = out.withColumn(next_name, F.lead(ord_struct).over(w))
-    if with_position:
-        out = out.withColumn("_local_pos", F.row_number().over(w))
-    per_bucket = b.groupBy(*part).agg(
-        F.min(F.struct(*[F.col(c) for c in full_order])).alias("_first"),
-        F.count(F.lit(1)).alias("_n"))
-    wb = Window.partitionBy(*keys).orderBy("_bucket")
-    carried = per_bucket.select(
-        *[F.col(c).alias(f"_ck{i}") for i, c in enumerate(part)],
-        F.lead(F.struct(*[F.col(f"_first.{c}").alias(c) for c in order])).over(wb).alias("_next_first"),
-        (F.coalesce(F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .alias("_before"))
-    cond = None
-    for i, c in enumerate(part):
-        eq = F.col(c).eqNullSafe(F.col(f"_ck{i}"))
-        cond = eq if cond is None else cond & eq
-    j = out.join(carried, cond, "left")
-    cols = [F.col(c) for c in out.columns if c not in ("_bucket", "_local_pos", next_name)]
+    parted = df.withColumn("_part", _part(keys, bucket))
+    w = Window.partitionBy("_part").orderBy(*order, *tie)
+    values = F.struct(*order)
+    rows = parted.select("*", F.lead(values).over(w).alias("_following"), F.row_number().over(w).alias("_place"))
+
+    across = _across_buckets(keys)
+    carried = (parted.groupBy("_part").agg(F.min(values).alias("_first"), F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.lead("_first").over(across).alias("_next_first"),
+                       F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+                       .alias("_before")))
     extra = []
     if with_next:
-        extra.append(F.coalesce(F.col(next_name), F.col("_next_first")).alias(next_name))
+        extra.append(F.coalesce("_following", "_next_first").alias(next_name))
     if with_position:
-        extra.append((F.col("_before") + F.col("_local_pos")).cast("int").alias(pos_name))
-    return j.select(*cols, *extra)
+        extra.append((F.col("_before") + F.col("_place")).cast("int").alias(pos_name))
+    return rows.join(carried, "_part", "left").select(*df.columns, *extra)
 
 
 def running_total_within_key(df: DataFrame, keys: list[str], order: list[str], value: str,
@@ -69,20 +67,12 @@ def running_total_within_key(df: DataFrame, keys: list[str], order: list[str], v
     is NULL.  Ties in ``order`` are broken by the other columns.
     """
     tie = [c for c in df.columns if c not in order and c not in keys]
-    b = df.withColumn("_bucket", bucket)
-    part = keys + ["_bucket"]
-    w = (Window.partitionBy(*part).orderBy(*order, *tie)
+    parted = df.withColumn("_part", _part(keys, bucket))
+    w = (Window.partitionBy("_part").orderBy(*order, *tie)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = b.withColumn("_local", F.sum(value).over(w)).withColumn("_local_n", F.count(value).over(w))
-    per_bucket = b.groupBy(*part).agg(F.sum(value).alias("_s"), F.count(value).alias("_n"))
-    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*[F.col(c).alias(f"_ck{i}") for i, c in enumerate(part)],
-                                F.sum("_s").over(wb).alias("_before"), F.sum("_n").over(wb).alias("_before_n"))
-    cond = None
-    for i, c in enumerate(part):
-        eq = F.col(c).eqNullSafe(F.col(f"_ck{i}"))
-        cond = eq if cond is None else cond & eq
-    j = local.join(carried, cond, "left")
-    seen = F.coalesce(F.col("_before_n"), F.lit(0)) + F.col("_local_n")
-    total = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
-    return j.select(*[F.col(c) for c in df.columns], F.when(seen > 0, total).alias(name))
+    rows = parted.select("*", F.sum(value).over(w).alias("_local"))
+    earlier = _across_buckets(keys).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (parted.groupBy("_part").agg(F.sum(value).alias("_sum"))
+               .select("_part", F.sum("_sum").over(earlier).alias("_before")))
+    total = F.coalesce(F.col("_before") + F.col("_local"), "_before", "_local")
+    return rows.join(carried, "_part", "left").select(*df.columns, total.alias(name))

@@ -16,8 +16,8 @@ type per column), union both sides and aggregate by ``(key, hash)`` then by
 key.  Partial aggregation runs before every shuffle, so a key that holds a
 third of all rows costs one row per map task, and no pairs are formed inside
 a key.  Only ``field_mismatches``, whose output is per pair of rows, joins
-source and target rows on the key; adaptive execution splits a skewed key's
-partition, and the run job restricts that join to the keys found changed.
+source and target rows, and only those of keys found changed; adaptive
+execution splits a skewed key's partition.
 """
 
 from __future__ import annotations
@@ -276,10 +276,25 @@ def changed_rows(src: DataFrame, tgt: DataFrame, keys: list[str],
         n_cols.cast("int").alias("differing_columns"))
 
 
-def field_mismatches(src: DataFrame, tgt: DataFrame, keys: list[str],
-                     columns: list[str] | None = None) -> DataFrame:
-    """One row per differing cell: key, lower-cased field name, source and target text."""
-    joined, al = matched_pairs(src, tgt, keys, columns)
+def only_keys(df: DataFrame, key_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key (names matched without case, values null-safe) is among ``key_rows``."""
+    own = resolve(df, keys)
+    wanted = key_rows.select(*[F.col(_q(k)).alias(o) for k, o in zip(keys, own)])
+    return df.alias("x").join(wanted.alias("c"), null_safe_on("x", "c", own), "left_semi")
+
+
+def field_mismatches(src: DataFrame, tgt: DataFrame, keys: list[str], columns: list[str] | None = None,
+                     changed: DataFrame | None = None) -> DataFrame:
+    """One row per differing cell: key, lower-cased field name, source and target text.
+
+    Only rows of changed keys meet in a join.  ``changed`` holds these keys where a
+    profile has found them already; otherwise row hashes are compared first.
+    """
+    if changed is None:
+        changed = key_profile(src, tgt, keys, columns)[0].where("kind = 'changed'")
+    names = [k.lower() for k in resolve(src, keys)]
+    changed = changed.select(*[F.col(_q(k)) for k in names])
+    joined, al = matched_pairs(only_keys(src, changed, names), only_keys(tgt, changed, names), keys, columns)
     s_types = {f.name: f.dataType for f in al.source.schema.fields}
     t_types = {f.name: f.dataType for f in al.target.schema.fields}
     cells = []

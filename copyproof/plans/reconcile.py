@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -350,12 +350,13 @@ def reconcile_pair(spark: SparkSession, src: DataFrame, tgt: DataFrame, keys: li
     write_run(schemas, os.path.join(out_root, "schemas"), run_id, pair)
 
     prof, al = rc.key_profile(src, tgt, keys, columns)
+    rows = Observation()
+    prof = prof.observe(rows, F.sum("n_src").alias("source"), F.sum("n_tgt").alias("target"))
     notable = prof.filter((F.col("kind") != "same") | (F.col("n_src") > 1) | (F.col("n_tgt") > 1)
                           | (F.col("n_unbalanced") > 0))
     notable_path = write_run(notable, os.path.join(out_root, "key_differences"), run_id, pair)
     stored = spark.read.parquet(notable_path)
-
-    counts = rc.row_counts(src, tgt)
+    counted = rows.get
     shared = F.lit(not al.one_sided)
     agg = stored.agg(
         F.count_if(F.col("kind") == "missing_in_target").alias("missing_in_target"),
@@ -364,8 +365,9 @@ def reconcile_pair(spark: SparkSession, src: DataFrame, tgt: DataFrame, keys: li
         F.count_if(F.col("n_src") > 1).alias("duplicate_keys_source"),
         F.count_if(F.col("n_tgt") > 1).alias("duplicate_keys_target"),
         F.count_if(F.col("n_unbalanced") > 0).alias("_unbalanced"))
-    summary = counts.crossJoin(agg).select(
-        "source_rows", "target_rows", "missing_in_target", "missing_in_source", "changed_keys",
+    summary = agg.select(
+        *[F.lit(counted[side] or 0).cast("long").alias(f"{side}_rows") for side in ("source", "target")],
+        "missing_in_target", "missing_in_source", "changed_keys",
         "duplicate_keys_source", "duplicate_keys_target",
         ((F.col("_unbalanced") == 0) & shared).alias("same_content"),
         ((F.col("missing_in_target") + F.col("missing_in_source") + F.col("changed_keys") > 0) | ~shared)
@@ -378,20 +380,11 @@ def reconcile_pair(spark: SparkSession, src: DataFrame, tgt: DataFrame, keys: li
     write_run(samples, os.path.join(out_root, "samples"), run_id, pair)
 
     changed = stored.filter(F.col("kind") == "changed").select(*al.keys)
-    changed_src = _only_keys(src, changed, al.keys)
-    changed_tgt = _only_keys(tgt, changed, al.keys)
-    cells = rc.field_mismatches(changed_src, changed_tgt, keys, columns)
+    cells = rc.field_mismatches(src, tgt, keys, columns, changed)
     write_run(cells, os.path.join(out_root, "cells"), run_id, pair)
     return spark.read.parquet(summary_path)
 
 
-def _only_keys(df: DataFrame, key_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``df`` whose key (matched without case, null-safe) is among ``key_rows``."""
-    own = rc.resolve(df, keys)
-    wanted = key_rows.select(*[F.col(k).alias(o) for k, o in zip(keys, own)])
-    return df.alias("x").join(wanted.alias("c"), rc.null_safe_on("x", "c", own), "left_semi")
-
-
 def reconcile_table_pair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compare the migrated staff table with its source and store the run.
 

@@ -58,14 +58,17 @@ FROM entity_feed GROUP BY load_id, op
 
 
 def stream_feed_to_history(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Apply the feed to the history as a stream; returns the history after the last batch."""
+    """Apply the feed to the history as a stream; returns the history after the last batch.
+
+    The given history is taken as it is; ``validate_history`` reports its problems.
+    """
     root = root or work_dir(spark, "stream_feed_to_history")
     t = {n: parquet_table(spark, base_dir, n)
          for n in ("msg_header", "approvals", "entity_history", "entity_detail")}
     floor = hi.high_water_mark(t["entity_history"], 0)
     for _ in range(2):
         fs.stream_into_history(_feed(spark, base_dir), t["msg_header"], t["approvals"],
-                               t["entity_history"], t["entity_detail"], root, floor)
+                               t["entity_history"], t["entity_detail"], root, floor, require_clean_history=False)
     return fs.streamed_history(spark, root)
 
 

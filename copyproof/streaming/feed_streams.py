@@ -41,22 +41,10 @@ def _batch_path(root: str, name: str, batch_id: int) -> str:
     return os.path.join(root, name, f"batch_id={batch_id}")
 
 
-def _start(query_writer, checkpoint: str, continuous: bool):
+def _run(query_writer, checkpoint: str, continuous: bool) -> None:
     w = query_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime="30 seconds") if continuous else w.trigger(availableNow=True)
-    return w.start()
-
-
-def _await(*queries) -> None:
-    for q in queries:
-        q.awaitTermination()
-    failed = [str(q.exception()) for q in queries if q.exception() is not None]
-    if failed:
-        raise RuntimeError("; ".join(failed))
-
-
-def _run(query_writer, checkpoint: str, continuous: bool) -> None:
-    _await(_start(query_writer, checkpoint, continuous))
+    w.start().awaitTermination()
 
 
 # ------------------------------------------------------------ latest row per entity
@@ -69,23 +57,21 @@ def sync_latest(stream: DataFrame, root: str, key: str = "entity_id", continuous
                 compact_every: int = 20) -> None:
     """Keep one row per key: the row ranking highest by load, staging time, seq and document.
 
-    The ranking is a streaming ``max`` over a struct, so the state store holds
-    one struct per key and a late, lower-ranking row can never replace a newer
-    one; repeated rows change nothing.  Each micro-batch writes the keys it
-    changed under its batch id; every ``compact_every`` batches the target is
-    folded into a snapshot, so readers scan one snapshot plus the few batches
-    after it.  Both writes are keyed by batch id and so idempotent.
+    Each micro-batch is reduced to its highest-ranking row per key and written under
+    its batch id; readers take the highest over all batches, so a late, lower-ranking
+    row never replaces a newer one, repeated rows change nothing, and the stream holds
+    no state.  Every ``compact_every`` batches the target is folded into a snapshot, so
+    readers scan one snapshot plus the few batches after it.  Both writes are keyed by
+    batch id and so idempotent.
     """
-    best = stream.groupBy(key).agg(F.max(F.struct(*SYNC_ORDER, *SYNC_CARRIED)).alias("r"))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(root, "updates", batch_id))
+        best = batch.groupBy(key).agg(F.max(F.struct(*SYNC_ORDER, *SYNC_CARRIED)).alias("r"))
+        best.write.mode("overwrite").parquet(_batch_path(root, "updates", batch_id))
         if batch_id % compact_every == compact_every - 1:
             merged = _merged_updates(batch.sparkSession, root, key, upto=batch_id)
             merged.write.mode("overwrite").parquet(os.path.join(root, "snapshots", f"upto={batch_id}"))
 
-    _run(best.writeStream.outputMode("update").foreachBatch(write), os.path.join(root, "_checkpoint"),
-         continuous)
+    _run(stream.writeStream.foreachBatch(write), os.path.join(root, "_checkpoint"), continuous)
 
 
 def _latest_snapshot(spark: SparkSession, root: str, upto: int | None = None) -> int | None:
@@ -118,70 +104,64 @@ def synced_target(spark: SparkSession, root: str, key: str = "entity_id") -> Dat
 
 # ------------------------------------------------------------ running counts
 
+LOAD_KEYS = ["load_id", "op"]
+
+
 def load_counts_stream(stream: DataFrame, root: str, continuous: bool = False) -> None:
     """Running rows, distinct documents and distinct entities per (load, op).
 
-    Three streaming aggregations share the source: plain counts, and counts
-    after streaming de-duplication on (load, op, doc) and (load, op, entity),
-    so distinct counts stay exact across batches, splits and restarts.  The
-    three queries run side by side; each writes its complete (small) result
-    per micro-batch under the batch id.
+    Each micro-batch stores its distinct documents and entities per load with their
+    number of rows, and then the counts of the loads between its lowest and its highest,
+    over all batches so far.  What earlier batches stored for other loads is skipped by
+    the files' statistics.  Both writes are keyed by batch id and so idempotent; distinct
+    counts stay exact across batches, splits and restarts, and the stream holds no state.
     """
-    keys = ["load_id", "op"]
-    parts = {
-        "rows": stream.groupBy(*keys).count(),
-        "docs": stream.dropDuplicates(keys + ["doc_id"]).groupBy(*keys).count(),
-        "entities": stream.dropDuplicates(keys + ["entity_id"]).groupBy(*keys).count(),
-    }
-    running = []
-    for name, agg in parts.items():
-        def write(batch: DataFrame, batch_id: int, name=name) -> None:
-            batch.write.mode("overwrite").parquet(_batch_path(root, name, batch_id))
-
-        running.append(_start(agg.writeStream.outputMode("complete").foreachBatch(write),
-                              os.path.join(root, f"_checkpoint_{name}"), continuous))
-    _await(*running)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, seen = batch.sparkSession, _batch_path(root, "seen", batch_id)
+        batch.groupBy(*LOAD_KEYS, "doc_id", "entity_id").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(seen)
+        low, high = spark.read.parquet(seen).agg(F.min("load_id"), F.max("load_id")).first()
+        (spark.read.parquet(os.path.join(root, "seen")).where(F.col("load_id").between(low, high)).groupBy(*LOAD_KEYS)
+         .agg(F.sum("n").alias("rows"), F.count_distinct("doc_id").alias("docs"), F.count_distinct("entity_id").alias("entities"))
+         .write.mode("overwrite").parquet(_batch_path(root, "counts", batch_id)))
+
+    _run(stream.writeStream.foreachBatch(write), os.path.join(root, "_checkpoint"), continuous)
 
 
 def running_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The latest complete counts of the three aggregations, joined per (load, op)."""
-    out = None
-    for name in ("rows", "docs", "entities"):
-        t = spark.read.parquet(os.path.join(root, name))
-        last = t.agg(F.max("batch_id")).first()[0]
-        part = t.filter(F.col("batch_id") == last).select("load_id", "op", F.col("count").alias(name))
-        out = part if out is None else out.join(part, ["load_id", "op"], "full_outer")
-    return out.select("load_id", "op", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                         for c in ("rows", "docs", "entities")])
+    """Per (load, op) the counts as of the last micro-batch that brought rows near it."""
+    counts = ["rows", "docs", "entities"]
+    last = spark.read.parquet(os.path.join(root, "counts")).groupBy(*LOAD_KEYS).agg(
+        F.max(F.struct("batch_id", *counts)).alias("last"))
+    return last.select(*LOAD_KEYS, *[f"last.{c}" for c in counts])
 
 
 # ------------------------------------------------------------ feed into history
 
 def stream_into_history(stream: DataFrame, header: DataFrame, approvals: DataFrame,
                         history: DataFrame, detail: DataFrame, root: str, floor: int,
-                        continuous: bool = False) -> None:
+                        continuous: bool = False, require_clean_history: bool = True) -> None:
     """Apply each micro-batch of feed rows above ``floor`` to a versioned history store.
 
     Each micro-batch is one load run named by its batch id: it appends its own
     versions and closures and commits with its audit row, so its cost follows
     the batch, not the history.  A batch replayed after a failure finds its run
     committed and does nothing; a batch that failed half-way left nothing
-    visible and is applied again.
+    visible and is applied again.  A given history that breaks its invariants is
+    refused at the start, unless ``require_clean_history`` is False.
     """
     spark = stream.sparkSession
-    if not delta.committed_runs(spark, root) and not _has_base(spark, root):
+    if read_if_stored(spark, os.path.join(root, "versions")) is None:
+        if require_clean_history:
+            hi.require_valid_history(hi.history_problems(history))
         delta.init_store(spark, history, detail, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        delta.apply_to_store(spark, batch, header, approvals, root, f"batch-{batch_id}", mark=floor)
+        delta.apply_to_store(spark, batch, header, approvals, root, f"batch-{batch_id}", mark=floor,
+                             require_clean_history=False)
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "_checkpoint"), continuous)
 
 
-def _has_base(spark: SparkSession, root: str) -> bool:
-    return read_if_stored(spark, os.path.join(root, "versions")) is not None
-
-
 def streamed_history(spark: SparkSession, root: str) -> DataFrame:
     """The history a feed stream has committed so far."""
     return delta.history_view(spark, root)

@@ -8,9 +8,10 @@ import io
 import random
 from decimal import Decimal
 
+import pytest
+
 from copyproof.operators import delta
 from copyproof.operators import history as hi
-from copyproof.operators.movement import current_path
 from copyproof.operators.periods import flatten_periods
 from copyproof.plans import feed, history, streams
 from tests.compare import rows_of
@@ -80,34 +81,34 @@ def test_superseded_same_start_and_subsecond(spark):
     assert out["d3"] == (None, "Y") and out["d9"] == (dt.datetime(2024, 2, 1), "N")
 
 
-def test_delta_load_twice_changes_nothing(spark, small_dir, tmp_path):
-    t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet")
-         for n in ("entity_feed", "entity_detail", "msg_header", "approvals", "entity_history")}
-    first = delta.apply_feed(spark, t["entity_feed"], t["entity_detail"], t["msg_header"], t["approvals"],
-                            t["entity_history"], str(tmp_path / "a"), "r1")
-    second = delta.apply_feed(spark, t["entity_feed"], t["entity_detail"], t["msg_header"], t["approvals"],
-                             first, str(tmp_path / "b"), "r2")
-    assert rows_of(first) == rows_of(second)
-    audit = spark.read.parquet(str(tmp_path / "b" / "run_log")).first()
-    assert audit["inserted"] == 0 and audit["old_mark"] == audit["new_mark"]
+LOAD_TABLES = ("entity_feed", "entity_detail", "msg_header", "approvals", "entity_history")
 
 
-def test_versioned_store_matches_snapshot_load(spark, small_dir, tmp_path):
-    t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet")
-         for n in ("entity_feed", "entity_detail", "msg_header", "approvals", "entity_history")}
-    snapshot = delta.apply_feed(spark, t["entity_feed"], t["entity_detail"], t["msg_header"], t["approvals"],
-                                t["entity_history"], str(tmp_path / "a"), "r1")
+def test_load_gives_what_its_steps_give_and_twice_changes_nothing(spark, small_dir, tmp_path):
+    t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet") for n in LOAD_TABLES}
+    mark = hi.high_water_mark(t["entity_history"], 0)
+    taken = delta.gated_rows(t["entity_feed"], t["approvals"], mark, delta.DEFAULT_BLOCK_LIST)
+    closing = hi.closers(taken, t["msg_header"])
+    versions = t["entity_history"].select(*hi.HISTORY_COLUMNS).unionByName(
+        hi.open_versions(taken, t["msg_header"], t["entity_history"]))
+    want = rows_of(hi.close_corrected(versions, closing).select(*hi.HISTORY_COLUMNS))
+
     root = str(tmp_path / "store")
     delta.init_store(spark, t["entity_history"], t["entity_detail"], root)
-    assert delta.apply_to_store(spark, t["entity_feed"], t["msg_header"], t["approvals"], root, "r1")
-    assert not delta.apply_to_store(spark, t["entity_feed"], t["msg_header"], t["approvals"], root, "r1")
-    assert rows_of(snapshot.select(*hi.HISTORY_COLUMNS)) == rows_of(delta.history_view(spark, root))
-    snap_detail = spark.read.parquet(current_path(spark, str(tmp_path / "a"), "entity_detail")).drop(
-        "new_position")
+
+    def load(run, **options):
+        return delta.apply_to_store(spark, t["entity_feed"], t["msg_header"], t["approvals"], root, run, **options)
+
+    with pytest.raises(hi.HistoryCheckError):
+        load("r1")
+    assert rows_of(delta.history_view(spark, root)) == rows_of(t["entity_history"].select(*hi.HISTORY_COLUMNS))
+    assert load("r1", require_clean_history=False) and not load("r1", require_clean_history=False)
+    assert rows_of(delta.history_view(spark, root)) == want
     view = delta.detail_view(spark, root)
-    assert rows_of(snap_detail.select(*view.columns)) == rows_of(view)
-    again = delta.apply_to_store(spark, t["entity_feed"], t["msg_header"], t["approvals"], root, "r2")
-    assert again and rows_of(delta.history_view(spark, root)) == rows_of(snapshot.select(*hi.HISTORY_COLUMNS))
+    assert rows_of(view) == rows_of(hi.cascade_close(t["entity_detail"], closing).select(*view.columns))
+    assert load("r2", require_clean_history=False) and rows_of(delta.history_view(spark, root)) == want
+    audit = spark.read.parquet(f"{root}/runs").where("run_id = 'r2'").first()
+    assert audit["inserted"] == 0 and audit["old_mark"] == audit["new_mark"]
 
 
 def test_stream_and_batch_histories_agree(spark, small_dir, tmp_path):
@@ -151,7 +152,6 @@ def test_rows_after_mark_pushes_filter(spark, small_dir):
 
 
 def test_history_with_problems_is_refused(spark, small_dir):
-    import pytest
     h = spark.read.parquet(f"{small_dir}/entity_history.parquet")
     problems = hi.history_problems(h)
     assert problems.count() > 0
@@ -165,7 +165,8 @@ def test_compacted_store_reads_the_same(spark, small_dir, tmp_path):
          for n in ("entity_feed", "entity_detail", "msg_header", "approvals", "entity_history")}
     root, compacted = str(tmp_path / "store"), str(tmp_path / "compacted")
     delta.init_store(spark, t["entity_history"], t["entity_detail"], root)
-    delta.apply_to_store(spark, t["entity_feed"], t["msg_header"], t["approvals"], root, "r1")
+    delta.apply_to_store(spark, t["entity_feed"], t["msg_header"], t["approvals"], root, "r1",
+                         require_clean_history=False)
     delta.compact_store(spark, root, compacted)
     assert rows_of(delta.history_view(spark, compacted)) == rows_of(delta.history_view(spark, root))
     assert rows_of(delta.detail_view(spark, compacted)) == rows_of(delta.detail_view(spark, root))
