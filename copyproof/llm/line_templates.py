@@ -70,18 +70,20 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, min
 
 
 def without_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                            **thresholds: float) -> DataFrame:
-    """All columns of ``docs`` with boilerplate lines taken out of the text, and ``n_dropped`` lines.
+                            count_column: str | None = "n_dropped", **thresholds: float) -> DataFrame:
+    """All columns of ``docs`` with boilerplate lines taken out of the text, and how many went in ``count_column``.
 
     Missing texts stay missing, and a text of boilerplate only becomes empty; no row is
     dropped.  Rows that share an id count as one document.  Rows without an id stay whole.
+    A column that is named like ``count_column`` is replaced; without a name, no count is added.
     Lines are separated by line feeds; see ``recurring_lines`` for the thresholds.
     """
     checkpoint_root(docs.sparkSession)
     found = recurring_lines(docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")), **thresholds)
-    found = found.select(F.col("id").alias("_id"), F.col("places").alias("_places"))
-    rest = F.array_join(F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("_places", i)), "\n")
-    joined = docs.join(found, F.col(id_column) == F.col("_id"), "left")
-    return joined.select(
-        *[F.when(F.col("_places").isNull(), F.col(c)).otherwise(rest).alias(c) if c == text_column else F.col(c)
-          for c in docs.columns], F.coalesce(F.size("_places"), F.lit(0)).alias("n_dropped"))
+    joined = docs.alias("d").join(found.alias("f"), F.col(f"d.{id_column}") == F.col("f.id"), "left")
+    text, places = F.col(f"d.{text_column}"), F.col("f.places")
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(places, i)), "\n")
+    columns = {c: F.col(f"d.`{c}`") for c in docs.columns} | {text_column: F.when(places.isNull(), text).otherwise(rest)}
+    if count_column:
+        columns[count_column] = F.coalesce(F.size(places), F.lit(0))
+    return joined.select(*[column.alias(name) for name, column in columns.items()])

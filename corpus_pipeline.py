@@ -26,12 +26,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines whose template recurs across them."""
-    return without_recurring_lines(docs).drop("n_dropped").withColumn("n_chars", F.length("text").cast("long"))
+    return without_recurring_lines(docs, count_column=None).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id, and none of its rows twice."""
+    often = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = docs.join(often, "doc_id", "left_anti").unionByName(docs.join(often, "doc_id", "left_semi").distinct())
+    return once.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_clear_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +43,11 @@ def keep_clear_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, numbered from 0 in ``repeat``."""
+    """Each document as often as the mix takes it, numbered from 0 in ``repeat`` (a column of that name is replaced)."""
     copies = balanced_mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return (docs.join(copies, "doc_id")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("repeat")))
+    return (docs.alias("d").join(copies.alias("c"), F.col("d.doc_id") == F.col("c.doc_id"))
+            .select(*[F.col(f"d.`{c}`") for c in docs.columns if c != "repeat"],
+                    F.explode(F.sequence(F.lit(0), F.col("c.copies") - 1)).alias("repeat")))
 
 
 STAGES = [
@@ -57,7 +60,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the documents in ``sf_dir``."""
+    """The training mix of the documents in ``sf_dir``.
+
+    Documents without an id, or without words, never reach the mix.
+    """
     docs, folder = parquet_table(spark, sf_dir, "documents"), work_dir(spark, "corpus")
     for n, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(path := f"{folder}/{n}")
