@@ -32,8 +32,9 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id, and none of its rows twice."""
     often = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(often, "doc_id", "left_anti").unionByName(docs.join(often, "doc_id", "left_semi").distinct())
-    return once.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    if not often.isEmpty():
+        docs = docs.join(often, "doc_id", "left_anti").unionByName(docs.join(often, "doc_id", "left_semi").distinct())
+    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_clear_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
