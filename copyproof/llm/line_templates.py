@@ -1,10 +1,14 @@
 """Drop recurring lines of documents by their templates, as log parsers find them.
 
 A tree of fixed depth sorts lines by their number of tokens and their leading tokens;
-tokens with digits count as variable.  Within a leaf, tokens that many of its lines have
-at a place are constant and the others variable, which turns a line into its template.
-A template that many documents contain, in changing surroundings, is boilerplate.
-Lines that recur because whole documents were copied keep the same neighbours; they are
+tokens with digits count as variable.  Within a leaf, a line's template is made of those of
+its tokens that most documents have at their places, so that a leaf splits into as many
+templates as it holds.  Lines too short for a template, or with too few constant tokens,
+must recur word for word.
+
+A line that many documents contain is boilerplate.  Copies of a document count as one
+document together: when most of a text recurs in ``n`` documents, each of them counts as
+``1 / n``.  Lines that recur only because whole documents were copied thus stay, and are
 left to document-level deduplication.
 """
 
@@ -15,58 +19,77 @@ from pyspark.sql import functions as F
 
 from copyproof.session import checkpoint_root
 
-#: Leaves up to this number are sent to every task (8 bytes each); more are joined by shuffling.
-SENT_LEAVES = 1_000_000
+#: Tables of hashes up to this number of rows are sent to every task; larger ones are joined by shuffling.
+SENT_ROWS = 1_000_000
 
 
-def _lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
-    """Lines of at least ``min_tokens`` tokens: place, leaf, tokens with digits masked, and neighbours' hashes."""
-    def line(text: Column, i: Column) -> Column:
-        around = [F.xxhash64(F.coalesce(F.get("all", i + step), F.lit(""))) for step in (-1, 1)]
-        return F.struct(i.alias("place"), F.trim(text).alias("line"), around[0].alias("above"), around[1].alias("below"))
+def _sent(table: DataFrame) -> DataFrame:
+    """The table, written once, and marked for sending if it is small."""
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+
+
+def _masked(text: Column) -> Column:
+    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, r"[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(text)
 
-    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(F.col("line"))
-    tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return (docs.select("id", F.split("text", "\n").alias("all"))
-            .select("id", F.explode(F.transform("all", line)).alias("l")).select("id", "l.*")
-            .withColumn("n", tokens).where(F.col("n") >= min_tokens).withColumn("line", masked)
-            .withColumn("leaf", F.xxhash64("n", F.substring_index("line", " ", depth))))
+
+def _lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
+    """Lines that are not blank: ``id``, ``place``, ``text``, its hash ``line``, and ``leaf``; a short line is its own leaf."""
+    tokens = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
+    return (docs.where("id is not null").select("id", F.posexplode(F.split("text", "\n")).alias("place", "text"))
+            .withColumn("text", F.trim("text", F.lit(" \t\r"))).where("text != ''")
+            .withColumn("line", F.xxhash64("text")).withColumn("n", tokens)
+            .withColumn("leaf", F.when(F.col("n") < min_tokens, F.col("line"))
+                        .otherwise(F.xxhash64("n", _masked(F.substring_index("text", " ", depth))))))
+
+
+def _templates(lines: DataFrame, min_documents: int, depth: int, min_tokens: int, similar: float) -> DataFrame:
+    """``line`` and ``template`` of distinct ``lines`` (line, leaf, text, documents) that have enough constant tokens."""
+    lines = (lines.withColumn("tokens", F.split(_masked(F.col("text")), " ")).where(F.size("tokens") >= min_tokens)
+             .withColumn("wanted", F.ceil(similar * F.size("tokens") - 1e-9).cast("int")
+                         - F.size(F.filter(F.slice("tokens", 1, depth), lambda t: t != "<*>"))))
+    tokens = (lines.where("wanted > 0").select("leaf", "line", "documents", F.posexplode("tokens").alias("at", "token"))
+              .where((F.col("at") >= depth) & (F.col("token") != "<*>")))
+    common = (tokens.groupBy("leaf", "at", "token").agg(F.round(F.sum("documents"), 6).alias("n"))
+              .where(F.col("n") >= min_documents))
+    ranked = (tokens.join(common, ["leaf", "at", "token"]).groupBy("line")
+              .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "at"))).alias("ranked")))
+    places = F.transform(F.slice("ranked", 1, F.greatest("wanted", F.lit(0))), lambda r: r["at"])
+    template = F.transform("tokens", lambda t, i: F.when((i < depth) | F.array_contains("constant", i), t).otherwise("<*>"))
+    return (lines.join(ranked, "line", "left").where("wanted <= 0 or size(ranked) >= wanted")
+            .withColumn("constant", F.coalesce(places, F.array().cast("array<int>")))
+            .select("line", F.array_join(template, " ").alias("template")))
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, min_tokens: int = 4,
-                    constant: float = 0.2, similar: float = 0.6, same_neighbour: float = 0.5) -> DataFrame:
+                    similar: float = 0.6, own: float = 0.3) -> DataFrame:
     """Places of boilerplate in ``docs`` (id, text): ``id``, ``places`` and ``templates``, for documents with any.
 
-    ``constant``: share of a leaf's lines that must have a token at a place for it to be constant.
-    ``similar``: share of constant tokens that a line needs to have a template at all.
-    ``same_neighbour``: a template is boilerplate only if, above or below it, no single line
-    stands next to more than this share of its occurrences.
+    ``min_tokens``: lines with fewer tokens must recur word for word.
+    ``similar``: share of its tokens that a line must have in common with others of its template.
+    ``own``: share of a text that must recur in fewer documents for it to be no copy of them.
     """
     lines = _lines(docs, depth, min_tokens)
-    leaves = (lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("lines"))
-              .where(F.col("lines") >= min_documents).checkpoint())
-    few = leaves.count() <= SENT_LEAVES
-    common = lines.join(F.broadcast(leaves) if few else leaves, "leaf").withColumn("tokens", F.split("line", " "))
-    common = common.select("id", "place", "leaf", "lines", "tokens", "above", "below").checkpoint()
-
-    constants = (common.select("leaf", "lines", F.posexplode("tokens").alias("at", "token"))
-                 .groupBy("leaf", "at", "token").agg(F.count(F.lit(1)).alias("n"), F.first("lines").alias("lines"))
-                 .where((F.col("n") >= constant * F.col("lines")) & (F.col("n") >= 2))
-                 .groupBy("leaf").agg(F.collect_set(F.concat_ws(" ", "at", "token")).alias("constants")))
-    fixed = F.transform("tokens", lambda t, i: F.when(F.array_contains("constants", F.concat_ws(" ", i, t)), t).otherwise("<*>"))
-    known = (common.join(constants, "leaf").withColumn("template", fixed)
-             .where(F.size(F.filter("template", lambda t: t != "<*>")) >= similar * F.size("template"))
-             .select("id", "place", F.array_join("template", " ").alias("template"), "above", "below").checkpoint())
-
-    sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("above").alias("near")),
-                              F.struct(F.lit(1).alias("side"), F.col("below").alias("near")))).alias("s")
-    changing = (known.select("template", sides).groupBy("template", "s.side", "s.near").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("template", "side").agg((F.max("n") / F.sum("n")).alias("most"))
-                .groupBy("template").agg(F.min("most").alias("most")).where(F.col("most") <= same_neighbour))
-    spread = (known.select("template", "id").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("documents"))
+    placed = lines.select("id", "place", "line", "leaf", F.length("text").alias("size")).checkpoint()
+    held = placed.groupBy("id", "line", "leaf").agg(F.sum("size").alias("size"))
+    shared = _sent(held.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    copies = (held.join(shared, "line", "left").groupBy("id")
+              .agg(F.percentile(F.coalesce("n", F.lit(1)), F.lit(own), F.col("size")).alias("copies")))
+    held = held.join(copies, "id").select("id", "line", "leaf", (1 / F.col("copies")).alias("part")).checkpoint()
+
+    documents = F.round(F.sum("part"), 6).alias("documents")
+    leaves = _sent(held.groupBy("leaf").agg(documents).where(F.col("documents") >= min_documents).select("leaf"))
+    known = (lines.select("leaf", "line", "text").join(leaves, "leaf").distinct()
+             .join(held.join(leaves, "leaf").groupBy("line").agg(documents), "line").checkpoint())
+    templates = _templates(known, min_documents, depth, min_tokens, similar).checkpoint()
+    keys = _sent(templates.select("line", F.xxhash64("template").alias("key")))
+    spread = (held.join(keys, "line").select("id", "key", "part").distinct().groupBy("key").agg(documents)
               .where(F.col("documents") >= min_documents))
-    return (known.join(changing, "template", "left_semi").join(spread, "template", "left_semi")
-            .groupBy("id").agg(F.collect_set("place").alias("places"), F.collect_set("template").alias("templates")))
+    found = templates.join(spread, F.xxhash64("template") == F.col("key"), "left_semi")
+    exact = known.where(F.col("documents") >= min_documents).join(found, "line", "left_anti")
+    found = _sent(found.unionByName(exact.select("line", F.col("text").alias("template"))))
+    return (placed.join(found, "line").groupBy("id")
+            .agg(F.collect_set("place").alias("places"), F.collect_set("template").alias("templates")))
 
 
 def without_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -169,6 +169,21 @@ def test_recurring_lines(spark):
     assert got == [*("\n".join(t.split("\n")[::2]) for t in texts), *copied, None, ""]
 
 
+def kept_lines(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"].split("\n") for r in without_recurring_lines(table).orderBy("doc_id").collect()]
+
+
+def test_recurring_lines_count_copies_once(spark):
+    rng = random.Random(6)
+    block = ["Read more on our pages", "All of the prices include tax", "Sent by the editors of it"]
+    body = [[" ".join(words(rng, 12)) for _ in range(4)] for _ in range(8)]
+    copy = [" ".join(words(rng, 12)) for _ in range(5)]
+    copies = [[*copy[:2], *block, *copy[2:4], f"{copy[4]} {'x' * i}"] for i in range(1, 21)]
+    got = kept_lines(spark, ["\n".join(t) for t in [*([*b[:2], "", *block, "", *b[2:]] for b in body), *copies]])
+    assert got == [*([*b[:2], "", "", *b[2:]] for b in body), *([*c[:2], *c[5:]] for c in copies)]
+
+
 def test_licenses(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("c/y.py", "x\nLicensed under CC BY-NC 4.0.\nz"),
              ("d.py", None), ("a/b/LICENSE", "Licensed under the Apache License, Version 2.0."), (None, "x"), ("a/z", "")]
