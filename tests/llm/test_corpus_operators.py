@@ -184,6 +184,14 @@ def test_recurring_lines_count_copies_once(spark):
     assert got == [*([*b[:2], "", "", *b[2:]] for b in body), *([*c[:2], *c[5:]] for c in copies)]
 
 
+def test_recurring_lines_of_one_leaf_have_their_own_templates(spark):
+    rng = random.Random(7)
+    footers = [f"This is the {a} {b} {c} {d}" for a, b, c, d in (words(rng, 4) for _ in range(6))]
+    other = [f"This is the {' '.join(f'{w}{chr(97 + i % 26)}{chr(97 + i // 26)}' for w in words(rng, 4))}" for i in range(300)]
+    texts = [[" ".join(words(rng, 12)), footers[i % 6] if i < 36 else other[i - 36], " ".join(words(rng, 12))] for i in range(336)]
+    assert kept_lines(spark, ["\n".join(t) for t in texts]) == [t[::2] if i < 36 else t for i, t in enumerate(texts)]
+
+
 def test_licenses(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("c/y.py", "x\nLicensed under CC BY-NC 4.0.\nz"),
              ("d.py", None), ("a/b/LICENSE", "Licensed under the Apache License, Version 2.0."), (None, "x"), ("a/z", "")]
