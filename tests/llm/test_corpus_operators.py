@@ -192,6 +192,12 @@ def test_recurring_lines_of_one_leaf_have_their_own_templates(spark):
     assert kept_lines(spark, ["\n".join(t) for t in texts]) == [t[::2] if i < 36 else t for i, t in enumerate(texts)]
 
 
+def test_short_recurring_lines(spark):
+    rng = random.Random(8)
+    texts = [[" ".join(words(rng, 12)), "Read more.", f"Only {'x' * (i + 1)}", " ".join(words(rng, 12))] for i in range(9)]
+    assert kept_lines(spark, ["\n".join(t) for t in texts]) == [[t[0], *t[2:]] for t in texts]
+
+
 def test_licenses(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("c/y.py", "x\nLicensed under CC BY-NC 4.0.\nz"),
              ("d.py", None), ("a/b/LICENSE", "Licensed under the Apache License, Version 2.0."), (None, "x"), ("a/z", "")]
