@@ -3,9 +3,10 @@
 Each block of text belongs to the path of elements from the root to it.  Text length
 and punctuation are added up per path and divided by the path's blocks; main text has
 long, punctuated blocks.  The two ratios are smoothed along the page and multiplied.
-Paths through navigation, forms, adverts and the like count as nothing.  Blocks that
-share the container of a path above the threshold belong to the same text, so that
-headings and short paragraphs stay.
+Paths through navigation, forms, adverts and the like count as nothing, those through
+article and main elements a little more.  Blocks that share the container of a path above
+the threshold belong to the same text, so that headings and short paragraphs stay; an
+article inside it needs a ratio of its own.
 """
 
 from __future__ import annotations
@@ -91,24 +92,41 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return out
 
 
-def _aside(path: tuple[str, ...]) -> bool:
-    """Whether a path leads through elements, or below the article through names, without main text."""
-    tags = [x.split(" ")[0] for x in path]
-    inner = max((i for i, t in enumerate(tags) if t in MAIN), default=-1)
-    return any(t in ASIDE for t in tags) or any(
-        ASIDE_NAMES & set(re.split(r"[^a-z]+", x.partition(" ")[2])) for x in path[inner + 1:] if x[:4] != "body")
+def _tag(label: str) -> str:
+    return label.partition(" ")[0]
+
+
+def _named_aside(path: tuple[str, ...]) -> list[int]:
+    """Places of the path's elements whose names speak against main text."""
+    return [i for i, x in enumerate(path) if _tag(x) not in ("html", "body")
+            and ASIDE_NAMES & set(re.split(r"[^a-z]+", x.partition(" ")[2]))]
+
+
+def _inner(path: tuple[str, ...]) -> int:
+    """Place of the path's innermost article or main element, -1 without one."""
+    return max((i for i, x in enumerate(path) if _tag(x) in MAIN), default=-1)
 
 
 def _container(path: tuple[str, ...]) -> tuple[str, ...]:
     """The path up to its innermost article or main element, else to the element around the block."""
-    inner = max((i for i, x in enumerate(path) if x.split(" ")[0] in MAIN), default=len(path) - 2)
-    return path[:max(inner, 0) + 1]
+    inner = _inner(path)
+    return path[:(inner if inner >= 0 else max(len(path) - 2, 0)) + 1]
 
 
-def main_text(html: str | None, threshold: float = 0.3) -> str:
+def _smoothed(ratios: np.ndarray, containers: list[tuple[str, ...]]) -> np.ndarray:
+    """Ratios with a quarter of each neighbour's along the page, within the same container."""
+    out = ratios.copy()
+    for i, own in enumerate(containers):
+        near = [ratios[k] if 0 <= k < len(ratios) and containers[k] == own else ratios[i] for k in (i - 1, i + 1)]
+        out[i] = 0.5 * ratios[i] + 0.25 * near[0] + 0.25 * near[1]
+    return out
+
+
+def main_text(html: str | None, threshold: float = 0.3, weight: float = 1.5) -> str:
     """Blocks of the main text, one per line; empty for a missing page or one without such text.
 
-    ``threshold`` is the share of the best path's ratio that another path needs.
+    ``threshold`` is the share of the best path's ratio that another path needs; ratios
+    inside article and main elements count ``weight`` times.
     """
     blocks = text_blocks(html) if html else []
     paths = list(dict.fromkeys(p for p, _ in blocks))
@@ -118,20 +136,28 @@ def main_text(html: str | None, threshold: float = 0.3) -> str:
     sums = np.zeros((len(paths), 3))
     for path, text in blocks:
         sums[at[path]] += len(text), sum(map(text.count, ".,;:!?")), 1
-    ratios = np.column_stack([sums[:, 0], sums[:, 1] + 1]) / sums[:, 2:]
-    near = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
-    fused = (0.25 * near[:-2] + 0.5 * ratios + 0.25 * near[2:]).prod(1)
-    inside = np.array([any(x.split(" ")[0] in MAIN for x in p) for p in paths])
-    fine = ~np.array([_aside(p) for p in paths])
-    if (fine & inside).any():
-        fine &= inside
-    fused *= fine
-    if not fused.max():
+    containers = [_container(p) for p in paths]
+    inside = np.array([_inner(p) >= 0 for p in paths])
+    score = _smoothed(np.column_stack([sums[:, 0], sums[:, 1] + 1]) / sums[:, 2:], containers).prod(1)
+    score *= np.where(inside, weight, 1) * [not any(_tag(x) in ASIDE for x in p) for p in paths]
+    named = [_named_aside(p) for p in paths]
+    fine = (score > 0) & [not n for n in named]
+    best = int((score * inside).argmax())
+    if score[best] and inside[best] and not (fine & inside).any() and (score * fine).max() < threshold * score[best]:
+        # Names such as "with-sidebar" on elements around the whole text say nothing about it.
+        around = {paths[best][:i + 1] for i in named[best] if i <= _inner(paths[best])}
+        fine = (score > 0) & [all(p[:i + 1] in around for i in n) for p, n in zip(paths, named)]
+    score *= fine
+    if not score.max():
         return ""
-    kept = {_container(p) for p, s in zip(paths, fused) if s >= threshold * fused.max()}
-    if inside.any():
-        kept |= {_container(p) for p, f in zip(paths, fine) if f}
-    return "\n".join(t for p, t in blocks if fine[at[p]] and any(p[:len(c)] == c for c in kept))
+    chosen = {c for c, s in zip(containers, score) if s >= threshold * score.max()}
+
+    def belongs(path: tuple[str, ...]) -> bool:
+        inner = _inner(path)
+        return any(path[:len(c)] == c and inner < len(c) or inner >= 0 and c[:inner + 1] == path[:inner + 1] for c in chosen)
+
+    kept = {p for p, f in zip(paths, fine) if f and belongs(p)}
+    return "\n".join(t for p, t in blocks if p in kept)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", threshold: float = 0.3) -> DataFrame:

@@ -169,6 +169,19 @@ def test_recurring_lines(spark):
     assert got == [*("\n".join(t.split("\n")[::2]) for t in texts), *copied, None, ""]
 
 
+def test_main_text_is_chosen_by_ratios():
+    body = "\n".join(f"Part {i} of the report, which is long, goes on; and on, until it ends. " * 4 + "End." for i in range(5))
+    text = "".join(f"<p>{x}</p>" for x in body.split("\n"))
+    teasers = "<article><h3>Other story</h3><p>A few words on it.</p></article>" * 3
+    for around in ("body", "main"):
+        assert main_text(f"<{around}><div class=story><h1>Report</h1>{text}</div>{teasers}</{around}>").endswith(body)
+        assert "Other" not in main_text(f"<{around}><div class=story><h1>Report</h1>{text}</div>{teasers}</{around}>")
+    replies = f"<section class=comments><article>{text}</article></section><article class=comment>{text}</article>"
+    assert main_text(f"<article><h1>News</h1><p>Short, but it is the text.</p>{replies}</article>{replies}") == \
+        "News\nShort, but it is the text."
+    assert main_text(f"<div class=with-sidebar><article><h1>Report</h1>{text}</article></div>") == f"Report\n{body}"
+
+
 def kept_lines(spark, texts):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return [r["text"].split("\n") for r in without_recurring_lines(table).orderBy("doc_id").collect()]
