@@ -36,7 +36,8 @@ NOTICES = [
 ]
 
 _CUE = r"(?i)licen[cs]e|copyright|rights reserved|public domain|permission is hereby|redistribut|spdx"
-_LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
+#: Also one of several in a folder, such as LICENSE-MIT or LICENSE-2.txt.
+_LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.[a-z]+|-[a-z0-9]+(\.(txt|md|rst))?)?$"
 
 
 def _terms(text: Column) -> Column:
