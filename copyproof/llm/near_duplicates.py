@@ -13,7 +13,7 @@ block, so that memory stays bounded and no link is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ from copyproof.session import checkpoint_root
 #: Distinct shingles that one task compares at a time, and table entries that one task sorts.
 GROUP_SHINGLES = 4_000_000
 TABLE_ENTRIES = 2_000_000
+#: Share of the pairs at the threshold that may never become candidates.
+MISSED = 1 / 13_000
 
 
 def shingle_sets(texts: list[bytes | None], width: int) -> list[np.ndarray]:
@@ -39,6 +41,19 @@ def shingle_sets(texts: list[bytes | None], width: int) -> list[np.ndarray]:
     return out
 
 
+def missed(percent: int, count: int, rows: int) -> float:
+    """Chance that two sets with an overlap of ``percent`` % agree in fewer than two of ``count`` bands."""
+    same = (percent / 100) ** rows
+    return (1 - same) ** count + count * same * (1 - same) ** (count - 1)
+
+
+def bands_needed(percent: int, rows: int) -> int:
+    """Fewest bands, two at least, that miss a pair at the threshold less often than ``MISSED``."""
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be above 0 and at most 100")
+    return next(n for n in count(2) if missed(percent, n, rows) < MISSED)
+
+
 def bands(sets: list[np.ndarray], count: int, rows: int) -> np.ndarray:
     """``count`` band hashes per non-empty set, each of ``rows`` minimum hashes."""
     flat = np.concatenate(sets)
@@ -171,7 +186,7 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
-                    text_column: str = "text", band_count: int = 10, band_rows: int = 2) -> DataFrame:
+                    text_column: str = "text", band_count: int | None = None, band_rows: int = 2) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles overlap by at least ``percent`` %.
 
     One row per row of ``docs``: id, ``n_shingles``, ``component_id`` (smallest id that is
@@ -180,9 +195,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     one without words is linked with nothing.  Rows that share an id stay one document and
     are all reported; rows without an id are linked with nothing and kept.
 
-    With the default bands, two documents that just reach 85 % are missed as candidates
-    once in about 14,000 cases; every candidate is compared in full.
+    Without ``band_count``, there are as many bands as it takes to miss two documents that just
+    reach ``percent`` as candidates less than once in 13,000 cases: 10 bands at 85 % (once in
+    about 14,000), 13 at 80 % (once in about 24,000).  Every candidate is compared in full.
     """
+    band_count = band_count or bands_needed(percent, band_rows)
     spark = docs.sparkSession
     checkpoint_root(spark)
     own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").cast("binary").alias("text"))

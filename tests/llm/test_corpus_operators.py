@@ -14,7 +14,7 @@ from copyproof.llm.decontaminate import benchmark_passages, folded_words
 from copyproof.llm.licenses import scan_licenses
 from copyproof.llm.line_templates import without_recurring_lines
 from copyproof.llm.mixing import balanced_mix, target_sizes
-from copyproof.llm.near_duplicates import near_duplicates
+from copyproof.llm.near_duplicates import bands_needed, missed, near_duplicates
 from copyproof.llm.pages import main_text
 from copyproof.llm.pii import base_spans, personal_data
 from copyproof.llm.quality import fit_quality, quality_score
@@ -104,6 +104,11 @@ def test_near_duplicates(spark, docs, rows):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_bands_follow_the_threshold():
+    assert (bands_needed(85, 2), bands_needed(80, 2)) == (10, 13)
+    assert all(missed(p, bands_needed(p, 2), 2) < 1 / 13_000 for p in range(50, 101))
+
+
 def test_mix(docs, rows):
     assert target_sizes({"a": 100, "b": 100, None: 10}) == {"a": 200.0, "b": 95.0, None: 20.0}
     mix = balanced_mix(docs, block_rows=7)
