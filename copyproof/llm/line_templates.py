@@ -3,8 +3,10 @@
 A tree of fixed depth sorts lines by their number of tokens and their leading tokens;
 tokens with digits count as variable.  Within a leaf, a line's template is made of those of
 its tokens that most documents have at their places, so that a leaf splits into as many
-templates as it holds.  Lines too short for a template, or with too few constant tokens,
-must recur word for word.
+templates as it holds.  Another word may only vary if nearly all words around it are
+constant: sentences that open alike, such as "I do not know." and "I do not care.", are no
+template.  Lines too short for a template, or with too few constant words, must recur word
+for word.
 
 A line that many documents contain is boilerplate.  Copies of a document count as one
 document together: when most of a text recurs in ``n`` documents, each of them counts as
@@ -45,9 +47,12 @@ def _lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
 
 def _templates(lines: DataFrame, min_documents: int, depth: int, min_tokens: int, similar: float) -> DataFrame:
     """``line`` and ``template`` of distinct ``lines`` (line, leaf, text, documents) that have enough constant tokens."""
-    lines = (lines.withColumn("tokens", F.split(_masked(F.col("text")), " ")).where(F.size("tokens") >= min_tokens)
-             .withColumn("wanted", F.ceil(similar * F.size("tokens") - 1e-9).cast("int")
-                         - F.size(F.filter(F.slice("tokens", 1, depth), lambda t: t != "<*>"))))
+    def words(tokens: Column | str) -> Column:
+        return F.size(F.filter(tokens, lambda t: t != "<*>"))
+
+    lines = (lines.withColumn("tokens", F.split(_masked(F.col("text")), " "))
+             .where((F.size("tokens") >= min_tokens) & (2 * words("tokens") >= F.size("tokens")))
+             .withColumn("wanted", F.ceil(similar * words("tokens") - 1e-9).cast("int") - words(F.slice("tokens", 1, depth))))
     tokens = (lines.where("wanted > 0").select("leaf", "line", "documents", F.posexplode("tokens").alias("at", "token"))
               .where((F.col("at") >= depth) & (F.col("token") != "<*>")))
     common = (tokens.groupBy("leaf", "at", "token").agg(F.round(F.sum("documents"), 6).alias("n"))
@@ -62,11 +67,12 @@ def _templates(lines: DataFrame, min_documents: int, depth: int, min_tokens: int
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, min_tokens: int = 4,
-                    similar: float = 0.6, own: float = 0.3) -> DataFrame:
+                    similar: float = 0.9, own: float = 0.3) -> DataFrame:
     """Places of boilerplate in ``docs`` (id, text): ``id``, ``places`` and ``templates``, for documents with any.
 
     ``min_tokens``: lines with fewer tokens must recur word for word.
-    ``similar``: share of its tokens that a line must have in common with others of its template.
+    ``similar``: share of its words without digits that a line must have in common with others of its
+    template; at least half of its tokens must be such words.
     ``own``: share of a text that must recur in fewer documents for it to be no copy of them.
     """
     lines = _lines(docs, depth, min_tokens)

@@ -216,6 +216,48 @@ def test_short_recurring_lines(spark):
     assert kept_lines(spark, ["\n".join(t) for t in texts]) == [[t[0], *t[2:]] for t in texts]
 
 
+def test_sentences_that_open_alike_stay(spark):
+    rng = random.Random(9)
+    ends = ["know.", "care.", "sleep.", "eat meat.", "agree.", "mind.", "wait."]
+    places = ["Rome", "Greece", "Egypt", "China", "Persia", "Troy", "India"]
+    texts = [[" ".join(words(rng, 12)), f"I do not {a}", f"The history of ancient {b}", f"The history of ancient {b} in brief",
+              f"Printed on day {i}", f"Page {i} of {i + 7}", " ".join(words(rng, 12))] for i, (a, b) in enumerate(zip(ends, places))]
+    assert kept_lines(spark, ["\n".join(t) for t in texts]) == [[*t[:4], t[6]] for t in texts]
+
+
+def boilerplate(texts: list[list[str]]) -> set[str]:
+    """The lines whose template, made of their most frequent words, or whose whole text is in five documents or more."""
+    held: dict[tuple, set[int]] = {}
+    leaf_of, template_of = {}, {}
+    for doc, lines in enumerate(texts):
+        for line in lines:
+            tokens = tuple("<*>" if re.search("[0-9]", t) else t for t in line.split(" "))
+            leaf_of[line] = (len(tokens), tokens[:3]), tokens
+            for at, token in enumerate(tokens[3:], 3):
+                held.setdefault((leaf_of[line][0], at, token), set()).add(doc)
+            held.setdefault(("text", line), set()).add(doc)
+    for line, (leaf, tokens) in leaf_of.items():
+        plain = [t for t in tokens if t != "<*>"]
+        wanted = -int(-0.9 * len(plain) // 1) - sum(t != "<*>" for t in tokens[:3])
+        ranked = sorted((-len(held[leaf, at, t]), at) for at, t in enumerate(tokens) if at > 2 and t != "<*>" and len(held[leaf, at, t]) > 4)
+        if len(tokens) > 3 and 2 * len(plain) >= len(tokens) and len(ranked) >= wanted:
+            constant = {0, 1, 2, *(at for _, at in ranked[:max(wanted, 0)])}
+            template_of[line] = tuple(t if at in constant else "<*>" for at, t in enumerate(tokens))
+            for doc in held["text", line]:
+                held.setdefault(("template", template_of[line]), set()).add(doc)
+    return {x for x in leaf_of if len(held["text", x]) > 4 or len(held.get(("template", template_of.get(x)), ())) > 4}
+
+
+def test_recurring_lines_against_every_template(spark):
+    rng = random.Random(10)
+    texts = [[" ".join(words(rng, 150)), *(" ".join(rng.choices(["a", "b", "c7"], [9, 1, 1], k=rng.randint(1, 12))) for _ in range(12)),
+              " ".join(words(rng, 150))] for _ in range(60)]
+    gone = boilerplate(texts)
+    assert 20 < len(gone) and any(x not in gone for t in texts for x in t[1:-1])
+    assert any(x in gone for x in (y for t in texts for y in t) if sum(x in t for t in texts) < 5)
+    assert kept_lines(spark, ["\n".join(t) for t in texts]) == [[x for x in t if x not in gone] for t in texts]
+
+
 def test_licenses(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("c/y.py", "x\nLicensed under CC BY-NC 4.0.\nz"),
              ("d.py", None), ("a/b/LICENSE", "Licensed under the Apache License, Version 2.0."), (None, "x"), ("a/z", "")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -29,9 +30,9 @@ def test_chunks_have_the_ids_of_whole_texts(path):
     with open(path, "rb") as file:
         table = ChunkTable(file.read(), most=50)
     for at in range(0, len(texts), 100):
-        assert list(table.encode(texts[at:at + 100])) == model.encode(texts[at:at + 100])
-    table.separate = False
-    assert list(table.encode(texts[:50])) == model.encode(texts[:50])
+        table.separate = at < 1800
+        counts, ids = table.encode(texts[at:at + 100])
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == model.encode(texts[at:at + 100])
 
 
 def test_rows_keep_their_columns(spark, path):
