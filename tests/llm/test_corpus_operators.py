@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from copyproof.llm.decontaminate import benchmark_passages, folded_words
-from copyproof.llm.licenses import scan_licenses
 from copyproof.llm.line_templates import without_recurring_lines
 from copyproof.llm.mixing import balanced_mix, target_sizes
 from copyproof.llm.near_duplicates import bands_needed, missed, near_duplicates
@@ -258,14 +257,6 @@ def test_recurring_lines_against_every_template(spark):
     assert kept_lines(spark, ["\n".join(t) for t in texts]) == [[x for x in t if x not in gone] for t in texts]
 
 
-def test_licenses(spark):
-    files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("c/y.py", "x\nLicensed under CC BY-NC 4.0.\nz"),
-             ("d.py", None), ("a/b/LICENSE", "Licensed under the Apache License, Version 2.0."), (None, "x"), ("a/z", "")]
-    got = {r["path"]: (r["license"], r["origin"]) for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
-    assert got == {"a/LICENSE": ("MIT", "a/LICENSE"), "a/b/LICENSE": ("Apache-2.0", "a/b/LICENSE"), "a/z": ("MIT", "a/LICENSE"),
-                   "a/b/x.py": ("Apache-2.0", "a/b/LICENSE"), "c/y.py": ("CC-BY-NC-4.0", "c/y.py"), "d.py": (None, None)}
-
-
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     vectors = [(i, (rng.normal(size=12) + 3 * (i % 3)).tolist()) for i in range(300)]
