@@ -1,11 +1,12 @@
 """Find personal data: e-mail addresses, IP addresses, card and phone numbers.
 
 Strict patterns find the base spans, which always stay.  Wider patterns propose more
-spans, e.g. ``name (at) host.org``.  Labelers vote on every proposed and base span:
-whether the strict form fits, whether lists of known domains, prefixes and codes agree,
-whether the words before it speak of such data, and whether it stands alone.
-Expectation-maximisation over the counts of vote patterns estimates how reliable each
-labeler is; a logistic model trained on the outcome then decides on the wider spans.
+spans, e.g. ``name (at) host.org``.  Three labelers vote for or against a span or abstain:
+patterns judge its form, gazetteers its domain, issuer or length, and context the words
+before it.  Expectation-maximisation over the counts of vote patterns estimates how
+reliable each labeler is.  It takes base spans as true and spans after words such as
+"order" as false, so that it has examples of both.  A logistic model trained on the outcome
+then decides on the wider spans.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ CUES = {"email": "mail email e-mail contact write to reach", "ip": "ip host serv
 AGAINST = set("isbn issn order invoice version item part figure table page doi sku".split())
 
 #: Votes: 0 abstains, 1 for, 2 against.
-LABELERS = 4
+LABELERS = 3
 
 
 def _digits(text: str) -> str:
@@ -61,14 +62,14 @@ def _luhn(digits: str) -> bool:
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """As a search for local part, @ and domain would find them, but in linear time."""
-    done, at = 0, text.find("@")
+    start, at = 0, text.find("@")
     while at >= 0:
         domain = _DOMAIN.match(text, at)
-        local = _LOCAL.match(text[done:at][::-1]) if domain else None
+        local = _LOCAL.match(text[start:at][::-1]) if domain else None
+        start = domain.end() if local else at + 1
         if local:
-            done = domain.end()
-            yield at - local.end(), done
-        at = text.find("@", max(done, at + 1))
+            yield at - local.end(), start
+        at = text.find("@", start)
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -91,71 +92,83 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 def wider_spans(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Further proposals that overlap neither a strict match nor each other."""
     out: list[tuple[int, int, str]] = []
+    covered = bytearray(len(text))
+    for s, e, _ in taken:
+        covered[s:e] = b"\x01" * (e - s)
     found = {"email": any(x in text for x in _SPELT_OUT), "ip": text.count(":") >= 7}
     digit = bool(_DIGIT.search(text))
     for kind in (k for k in KINDS if found.get(k, digit)):
         for m in _WIDE[kind].finditer(text):
-            if all(m.end() <= s or e <= m.start() for s, e, _ in (*taken, *out)):
+            if covered.find(1, *m.span()) < 0:
+                covered[m.start():m.end()] = b"\x01" * (m.end() - m.start())
                 out.append((*m.span(), kind))
     return out
 
 
 def votes(text: str, start: int, end: int, kind: str, strict: bool) -> str:
-    """The labelers' votes on one span, one digit each."""
+    """The labelers' votes on one span, one digit each: form, gazetteer, context."""
     span, digits = text[start:end], _digits(text[start:end])
     if kind == "email":
-        known = re.split(r"\W+", span.rstrip(")]"))[-1].lower() in DOMAINS
+        form, known = True, re.split(r"\W+", span.rstrip(")]"))[-1].lower() in DOMAINS
     elif kind == "ip":
-        known = not span.startswith("0") and span != "255.255.255.255"
+        form, known = True, not span.startswith("0") and span != "255.255.255.255"
     elif kind == "card":
-        known = digits.startswith(tuple(ISSUERS)) and _luhn(digits)
+        form, known = _luhn(digits), digits.startswith(tuple(ISSUERS))
     else:
-        known = digits.startswith(tuple(COUNTRIES)) if span[0] == "+" else 10 <= len(digits) <= 11
+        form, known = "(" in span, digits.startswith(tuple(COUNTRIES)) if span[0] == "+" else 10 <= len(digits) <= 11
     before = set(re.findall(r"[a-z-]+", text[max(0, start - 40):start].lower()))
     context = 2 if before & AGAINST else 1 if before & set(CUES[kind].split()) else 0
-    alone = not text[max(0, start - 1):start].isalnum() and not text[end:end + 1].isalnum()
-    return f"{1 if strict else 0}{1 if known else 2}{context}{1 if alone else 2}"
+    return f"{1 if strict or form else 2 if kind == 'card' else 0}{1 if known else 2}{context}"
 
 
-def _one_hot(patterns: list[str]) -> np.ndarray:
-    return np.array([[float(int(c) == v) for c in p for v in range(3)] for p in patterns]).reshape(-1, 3 * LABELERS)
+def _signs(patterns: list[str]) -> np.ndarray:
+    """Votes as 1 for, -1 against and 0."""
+    return np.array([[(0, 1, -1)[int(c)] for c in p] for p in patterns], float).reshape(-1, LABELERS)
 
 
-def reliabilities(patterns: list[str], counts: np.ndarray, rounds: int = 50) -> np.ndarray:
+def reliabilities(patterns: list[str], counts: np.ndarray, known: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Chance that each vote pattern marks real personal data, by expectation-maximisation.
 
-    Starts from labelers that are right four times out of five.
+    ``known`` is 1 or 0 where that is taken as settled, NaN elsewhere.  Labelers start as right
+    four times out of five, worth 50 spans, and always count as better than guessing.  Half of
+    the open spans are expected to be real, whatever the votes say: without that, all votes
+    could be explained by calling everything real.
     """
-    seen = _one_hot(patterns)
-    right = np.tile([1.0, 0.8, 0.2], LABELERS)
-    wrong = np.tile([1.0, 0.2, 0.8], LABELERS)
-    share = 0.5
+    signs, chance = _signs(patterns), np.where(np.isnan(known), 0.5, known)
     for _ in range(rounds):
-        odds = seen @ (np.log(right) - np.log(wrong)) + np.log(share / (1 - share))
-        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        share = (counts @ chance + 1) / (counts.sum() + 2)
-        for table, part, prior in ((right, chance, (1.0, 0.8, 0.2)), (wrong, 1 - chance, (1.0, 0.2, 0.8))):
-            total = (seen * (counts * part)[:, None]).sum(0).reshape(LABELERS, 3) + 5 * np.array(prior)
-            table[:] = (total / total.sum(1, keepdims=True)).ravel()
+        odds = np.zeros(len(patterns))
+        for votes_of in signs.T:
+            rates = []
+            for part, prior in ((chance, 0.8), (1 - chance, 0.2)):
+                weight = counts * part * (votes_of != 0)
+                rates.append((weight @ (votes_of > 0) + 50 * prior) / (weight.sum() + 50))
+            real, other = np.clip(rates[0], 0.7, 0.95), np.clip(rates[1], 0.05, 0.3)
+            odds += np.where(votes_of > 0, np.log(real / other), np.where(votes_of < 0, np.log((1 - real) / (1 - other)), 0))
+        chance = np.where(np.isnan(known), 1 / (1 + np.exp(-odds)), known)
     return chance
 
 
-def span_classifier(counted: dict[tuple[str, str], int], steps: int = 300) -> dict[tuple[str, str], float]:
-    """Score of every counted (kind, votes): a logistic model per kind, trained on the estimated truth."""
+def span_classifier(counted: dict[tuple[str, str, bool], int], steps: int = 30) -> dict[tuple[str, str], float]:
+    """Score of every counted (kind, votes) of a wider span: a logistic model per kind, trained on the estimated truth.
+
+    ``counted`` has the spans by kind, votes, and whether they are base spans.
+    """
     out = {}
     for kind in KINDS:
-        patterns = sorted(p for k, p in counted if k == kind)
-        if not patterns:
+        keys = sorted((p, strict) for k, p, strict in counted if k == kind)
+        patterns, base = [p for p, _ in keys], np.array([strict for _, strict in keys], bool)
+        if base.all():
             continue
-        counts = np.array([counted[kind, p] for p in patterns], float)
-        truth = reliabilities(patterns, counts)
-        rows, weight = _one_hot(patterns), np.sqrt(counts) / np.sqrt(counts).sum()
-        model, bias = np.zeros(rows.shape[1]), 0.0
-        for _ in range(steps):
-            gap = weight * (truth - 1 / (1 + np.exp(-(rows @ model + bias))))
-            model += 4 * (rows.T @ gap - 1e-3 * model)
-            bias += 4 * gap.sum()
-        out |= {(kind, p): float(s) for p, s in zip(patterns, 1 / (1 + np.exp(-(rows @ model + bias))))}
+        counts = np.array([counted[kind, *key] for key in keys], float)
+        refused = np.array([p[2] == "2" for p in patterns])
+        truth = reliabilities(patterns, counts, np.where(base, 1.0, np.where(refused, 0.0, np.nan)))[~base]
+        rows = np.column_stack([_signs(patterns) > 0, _signs(patterns) < 0, np.ones(len(patterns))])[~base].astype(float)
+        weight, model = np.sqrt(counts[~base]), np.zeros(rows.shape[1])
+        for _ in range(steps):  # Newton's method, with a small penalty on large coefficients.
+            score = 1 / (1 + np.exp(-np.clip(rows @ model, -30, 30)))
+            bend = (rows * (weight * score * (1 - score))[:, None]).T @ rows + 1e-3 * np.eye(len(model))
+            model += np.linalg.solve(bend, rows.T @ (weight * (truth - score)) - 1e-3 * model)
+        out |= {(kind, p): float(s) for p, s in zip([p for p, strict in keys if not strict], score)}
     return out
 
 
@@ -171,22 +184,22 @@ def personal_data(docs: DataFrame, threshold: float = 0.9, id_column: str = "doc
     own = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("_text"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted: dict[tuple[str, str], int] = {}
+        counted: dict[tuple[str, str, bool], int] = {}
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 if text:
                     base = base_spans(text)
                     for strict, spans in ((True, base), (False, wider_spans(text, base))):
                         for s, e, kind in spans:
-                            key = kind, votes(text, s, e, kind, strict)
+                            key = kind, votes(text, s, e, kind, strict), strict
                             counted[key] = counted.get(key, 0) + 1
-        yield pa.RecordBatch.from_pydict({"kind": [k for k, _ in counted], "votes": [v for _, v in counted],
-                                          "n": pa.array(counted.values(), pa.int64())},
-                                         pa.schema([("kind", pa.string()), ("votes", pa.string()), ("n", pa.int64())]))
+        rows = [{"kind": k, "votes": v, "strict": s, "n": n} for (k, v, s), n in counted.items()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("kind", pa.string()), ("votes", pa.string()),
+                                                          ("strict", pa.bool_()), ("n", pa.int64())]))
 
-    counts = (own.select("_text").mapInArrow(vote, "kind string, votes string, n long")
-              .groupBy("kind", "votes").agg(F.sum("n").alias("n")).collect())
-    scores = span_classifier({(r["kind"], r["votes"]): r["n"] for r in counts})
+    counts = (own.select("_text").mapInArrow(vote, "kind string, votes string, strict boolean, n long")
+              .groupBy("kind", "votes", "strict").agg(F.sum("n").alias("n")).collect())
+    scores = span_classifier({(r["kind"], r["votes"], r["strict"]): r["n"] for r in counts})
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     kind_of = "array<struct<kind:string,start:int,end:int>>"
     schema = own.select(id_column, F.lit(None).cast(kind_of).alias("base"), F.lit(None).cast(kind_of).alias("spans")).schema

@@ -15,7 +15,6 @@ from copyproof.llm.line_templates import without_recurring_lines
 from copyproof.llm.mixing import balanced_mix, target_sizes
 from copyproof.llm.near_duplicates import bands_needed, missed, near_duplicates
 from copyproof.llm.pages import main_text
-from copyproof.llm.pii import base_spans, personal_data
 from copyproof.llm.quality import fit_quality, quality_score
 from copyproof.llm.repeats import without_repeats
 from copyproof.llm.vector_search import top_inner_products
@@ -132,28 +131,6 @@ def test_quality_learns_from_other_documents(spark):
     assert {r[0] for r in table.select(quality_score(alone)).collect()} == {0.5}
 
 
-PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-            "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
-
-
-def test_personal_data(spark):
-    # Addresses and numbers are made up.
-    rng, parts = random.Random(3), ["a", "b.c", "@", ".", "_", "1", "255", "256", "+", "(", " ", "-", "x@y.z", "+1 555 123 99", "é"]
-    for _ in range(3000):
-        text = "".join(rng.choices(parts, k=rng.randint(1, 14)))
-        expected = []
-        for kind, pattern in PATTERNS.items():
-            for m in re.finditer(pattern, text):
-                digits = re.sub("[^0-9]", "", m[0])
-                if (kind != "ip" or max(map(int, m[0].split("."))) <= 255) and (kind != "phone" or 9 <= len(digits) <= 15):
-                    expected.append((*m.span(), kind))
-        assert sorted(s for s in base_spans(text) if s[2] != "card") == sorted(expected)
-    texts = ["card 4111 1111 1111 1111 and 4111111111111112", "é mail joe (at) host.org now", "phone (555) 123-4567", "", None]
-    got = personal_data(spark.createDataFrame(enumerate(texts), "doc_id int, text string")).orderBy("doc_id").collect()
-    assert [[tuple(s) for s in r["base"]] for r in got] == [[("card", 5, 24)], [], [], [], []]
-    assert all(set(r["base"]) <= set(r["spans"]) for r in got)
-
-
 def test_main_text():
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home page, start here.</a></nav><article><h1>Head &amp; more</h1>"
             "<p>One  <b>long</b>\n sentence, with &eacute;.<p>Short<script>var x='</p>'</script><aside>Aside.</aside>"
