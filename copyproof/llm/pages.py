@@ -12,7 +12,8 @@ article inside it needs a ratio of its own.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable
 from html import unescape
 
 import numpy as np
@@ -41,20 +42,53 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
            "th": {"td", "th"}, "option": {"option"}}
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """The page's blocks of text in order, each with its path of block elements."""
-    out, pieces, stack, at = [], [], [], 0
+class Paths:
+    """Paths of block elements from the root, as a tree: each is its parent's path and one more tag.
+
+    A name that speaks against main text is part of the path; other names are not, so that
+    paragraphs with ids of their own share their path.  Path 0 is empty; parents come first.
+    """
+
+    def __init__(self):
+        self.parent, self.tag, self.named = [0], [""], [False]
+        self._known: dict[tuple[int, str, bool], int] = {}
+
+    def below(self, parent: int, tag: str, names: str) -> int:
+        named = tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+        at = self._known.setdefault((parent, tag, named), len(self.tag))
+        if at == len(self.tag):
+            self.parent.append(parent)
+            self.tag.append(tag)
+            self.named.append(named)
+        return at
+
+    def inherit(self, own: Callable[[int], object]) -> list:
+        """For each path ``own`` of it, or where that is None, what its parent has."""
+        out = [own(0)]
+        for i in range(1, len(self.tag)):
+            found = own(i)
+            out.append(out[self.parent[i]] if found is None else found)
+        return out
+
+
+def text_blocks(html: str) -> tuple[Paths, list[tuple[int, str]]]:
+    """The page's blocks of text in order, each with the number of its path."""
+    paths, out, pieces, stack, at = Paths(), [], [], [("", 0)], 0
+    open_tags: Counter[str] = Counter()
 
     def end_block() -> None:
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                out.append((tuple(label for tag, label in stack if tag in BLOCKS or tag in ASIDE), text))
+                out.append((stack[-1][1], text))
             pieces.clear()
 
     def close(tags: set[str], stops: set[str]) -> None:
-        for i in range(len(stack) - 1, -1, -1):
+        if not any(open_tags[t] for t in tags):
+            return
+        for i in range(len(stack) - 1, 0, -1):
             if stack[i][0] in tags:
+                open_tags.subtract(t for t, _ in stack[i:])
                 del stack[i:]
                 return
             if stack[i][0] in stops:
@@ -86,34 +120,16 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         elif tag not in VOID:
             if tag in BLOCKS:
                 close(_CLOSES.get(tag, set()) | {"p"}, BLOCKS - {"p"} - _CLOSES.get(tag, set()))
-            names = " ".join(a or b or c for _, a, b, c in _NAMED.findall(m[3])) if m[3] else ""
-            stack.append((tag, f"{tag} {names.lower()}" if names else tag))
+            path = stack[-1][1]
+            if tag in BLOCKS or tag in ASIDE:
+                path = paths.below(path, tag, " ".join(a or b or c for _, a, b, c in _NAMED.findall(m[3])) if m[3] else "")
+            stack.append((tag, path))
+            open_tags[tag] += 1
     end_block()
-    return out
-
-
-def _tag(label: str) -> str:
-    return label.partition(" ")[0]
-
-
-def _named_aside(path: tuple[str, ...]) -> list[int]:
-    """Places of the path's elements whose names speak against main text."""
-    return [i for i, x in enumerate(path) if _tag(x) not in ("html", "body")
-            and ASIDE_NAMES & set(re.split(r"[^a-z]+", x.partition(" ")[2]))]
+    return paths, out
 
 
-def _inner(path: tuple[str, ...]) -> int:
-    """Place of the path's innermost article or main element, -1 without one."""
-    return max((i for i, x in enumerate(path) if _tag(x) in MAIN), default=-1)
-
-
-def _container(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The path up to its innermost article or main element, else to the element around the block."""
-    inner = _inner(path)
-    return path[:(inner if inner >= 0 else max(len(path) - 2, 0)) + 1]
-
-
-def _smoothed(ratios: np.ndarray, containers: list[tuple[str, ...]]) -> np.ndarray:
+def _smoothed(ratios: np.ndarray, containers: list[int]) -> np.ndarray:
     """Ratios with a quarter of each neighbour's along the page, within the same container."""
     out = ratios.copy()
     for i, own in enumerate(containers):
@@ -126,9 +142,10 @@ def main_text(html: str | None, threshold: float = 0.3, weight: float = 1.5) ->
     """Blocks of the main text, one per line; empty for a missing page or one without such text.
 
     ``threshold`` is the share of the best path's ratio that another path needs; ratios
-    inside article and main elements count ``weight`` times.
+    inside article and main elements count ``weight`` times.  Headers go, an article's own
+    included, so a headline stays only where it stands outside of them.
     """
-    blocks = text_blocks(html) if html else []
+    tree, blocks = text_blocks(html) if html else (None, [])
     paths = list(dict.fromkeys(p for p, _ in blocks))
     if not paths:
         return ""
@@ -136,27 +153,36 @@ def main_text(html: str | None, threshold: float = 0.3, weight: float = 1.5) ->
     sums = np.zeros((len(paths), 3))
     for path, text in blocks:
         sums[at[path]] += len(text), sum(map(text.count, ".,;:!?")), 1
-    containers = [_container(p) for p in paths]
-    inside = np.array([_inner(p) >= 0 for p in paths])
+
+    parent, tag, named = tree.parent, tree.tag, tree.named
+    # Of each path: its innermost article or main element, or 0; whether an element or a name on it holds no main text.
+    inner = tree.inherit(lambda i: i if tag[i] in MAIN else None if i else 0)
+    aside = tree.inherit(lambda i: True if tag[i] in ASIDE else None if i else False)
+    off = tree.inherit(lambda i: True if named[i] else None if i else False)
+    containers = [inner[p] or parent[p] or p for p in paths]
+    inside = np.array([inner[p] > 0 for p in paths])
     score = _smoothed(np.column_stack([sums[:, 0], sums[:, 1] + 1]) / sums[:, 2:], containers).prod(1)
-    score *= np.where(inside, weight, 1) * [not any(_tag(x) in ASIDE for x in p) for p in paths]
-    named = [_named_aside(p) for p in paths]
-    fine = (score > 0) & [not n for n in named]
+    score *= np.where(inside, weight, 1) * [not aside[p] for p in paths]
+    fine = (score > 0) & [not off[p] for p in paths]
     best = int((score * inside).argmax())
     if score[best] and inside[best] and not (fine & inside).any() and (score * fine).max() < threshold * score[best]:
         # Names such as "with-sidebar" on elements around the whole text say nothing about it.
-        around = {paths[best][:i + 1] for i in named[best] if i <= _inner(paths[best])}
-        fine = (score > 0) & [all(p[:i + 1] in around for i in n) for p, n in zip(paths, named)]
+        around, above = set(), inner[paths[best]]
+        while above:
+            around.add(above)
+            above = parent[above]
+        off = tree.inherit(lambda i: True if named[i] and i not in around else None if i else False)
+        fine = (score > 0) & [not off[p] for p in paths]
     score *= fine
     if not score.max():
         return ""
     chosen = {c for c, s in zip(containers, score) if s >= threshold * score.max()}
-
-    def belongs(path: tuple[str, ...]) -> bool:
-        inner = _inner(path)
-        return any(path[:len(c)] == c and inner < len(c) or inner >= 0 and c[:inner + 1] == path[:inner + 1] for c in chosen)
-
-    kept = {p for p, f in zip(paths, fine) if f and belongs(p)}
+    # A path belongs to the text if it lies in a chosen container, not in a further article there, or shares its article.
+    within = tree.inherit(lambda i: True if i in chosen else False if tag[i] in MAIN or not i else None)
+    holds = [i in chosen for i in range(len(tag))]
+    for i in range(len(tag) - 1, 0, -1):
+        holds[parent[i]] |= holds[i]
+    kept = {p for p, f in zip(paths, fine) if f and (within[p] or inner[p] and holds[inner[p]])}
     return "\n".join(t for p, t in blocks if p in kept)
 
 

@@ -14,7 +14,7 @@ from copyproof.llm.decontaminate import benchmark_passages, folded_words
 from copyproof.llm.line_templates import without_recurring_lines
 from copyproof.llm.mixing import balanced_mix, target_sizes
 from copyproof.llm.near_duplicates import bands_needed, missed, near_duplicates
-from copyproof.llm.pages import main_text
+from copyproof.llm.pages import extract_main_text, main_text
 from copyproof.llm.quality import fit_quality, quality_score
 from copyproof.llm.repeats import without_repeats
 from copyproof.llm.vector_search import top_inner_products
@@ -163,6 +163,20 @@ def test_main_text_is_chosen_by_ratios():
     assert main_text(f"<div class=with-sidebar><article><h1>Report</h1>{text}</article></div>") == f"Report\n{body}"
 
 
+def test_main_text_of_odd_pages(spark):
+    text = "".join(f"<p id=p{i} class='c{i}'>Part {i} of the report, which is long, goes on; and on.</p>" for i in range(9))
+    page = f"<nav><a>Home</a></nav><div>{text}</div><div class=sidebar><p>Other, and so on; and on. It is long, too.</p></div>"
+    plain = re.sub(" id=p[0-9]+ class='c[0-9]+'", "", page)
+    assert main_text(page) == main_text(plain) != "" and "Other" not in main_text(page)
+    deep = "<div>Text, and more. " * 100_000 + "</span></p>" * 100_000
+    assert main_text(deep).count("Text") > 0
+    rows = [(1, page, "own"), (1, page, "own"), (2, None, None), (3, "", "x"), (None, "<p>Only this, a text.", "x")]
+    table = spark.createDataFrame(rows, "page_id int, html string, text string")
+    got = [tuple(r) for r in extract_main_text(table).collect()]
+    assert got == [(1, main_text(page))] * 2 + [(2, ""), (3, ""), (None, "Only this, a text.")]
+    assert extract_main_text(table.limit(0)).columns == ["page_id", "text"]
+
+
 def kept_lines(spark, texts):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return [r["text"].split("\n") for r in without_recurring_lines(table).orderBy("doc_id").collect()]
