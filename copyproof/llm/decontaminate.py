@@ -84,7 +84,8 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, width: int = 10, id_co
     pass over the documents, so what a task holds does not grow with the item table.
     A missing or empty text has no words; an item without an id still hits words but
     names nothing; rows that share a document id count as one document (hits together,
-    words of the longest).  No items: no hits.  Other columns are ignored.
+    words of the longest), and so do all rows without one.  No items: no hits.  Other columns are
+    ignored.
     """
     own = docs.select(F.col(id_column), F.col(text_column).cast("string").cast("binary").alias("_text"))
     tests = items.select(F.col(item_id_column).cast("string").alias("item"),

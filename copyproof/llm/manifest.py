@@ -14,9 +14,10 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from copyproof.llm.places import numbered
 from copyproof.session import work_dir
 
 #: A digest is stored as the text of its hexadecimal digits, as that is what is hashed.
@@ -80,22 +81,6 @@ def siblings(log: bytes, leaves: int, height: int) -> tuple[np.ndarray, np.ndarr
     return left, digests
 
 
-def _placed(rows: DataFrame, path: str) -> DataFrame:
-    """Rows (tree, key, digest and others) with ``at``, their place in their tree, and its ``total`` of leaves.
-
-    The rows are dealt out by ranges, so that one large tree is many parts, and counted by part.
-    """
-    rows.repartitionByRange("tree", "key", "digest").withColumn("part", F.spark_partition_id()).write.parquet(path)
-    rows = rows.sparkSession.read.parquet(path)
-    tree = Window.partitionBy("tree")
-    before = F.sum("n").over(tree.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    parts = rows.groupBy("tree", "part").agg(F.count(F.lit(1)).alias("n")).select(
-        "tree", "part", F.coalesce(before, F.lit(0)).alias("before"), F.sum("n").over(tree).alias("total"))
-    place = F.row_number().over(Window.partitionBy("tree", "part").orderBy("key", "digest"))
-    return (rows.withColumn("place", place).join(parts, ["tree", "part"])
-            .withColumn("at", F.col("before") + F.col("place") - 1).drop("part", "place", "before", "key"))
-
-
 def _logs(nodes: DataFrame, bits: int, path: str) -> DataFrame:
     """One row for each aligned block of ``2 ** bits`` nodes of a tree: its log and, as ``digest``, its root."""
     def build(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
@@ -144,8 +129,9 @@ def merkle_proofs(leaves: DataFrame, order: str, group: str | None = None, diges
     folder = work_dir(leaves.sparkSession, "manifest")
     columns = [c for c in leaves.columns if c.lower() not in ("subroot", "root", "proof")]
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")) if group else F.lit("")
-    rows = _placed(leaves.select(F.struct(*[f"`{c}`" for c in columns]).alias("row"), tree.alias("tree"),
-                                 F.col(order).alias("key"), F.col(digest).alias("digest")), f"{folder}/rows")
+    rows = leaves.select(F.struct(*[f"`{c}`" for c in columns]).alias("row"), tree.alias("tree"),
+                         F.col(order).alias("key"), F.col(digest).alias("digest"))
+    rows = numbered(rows, "tree", ["key", "digest"], f"{folder}/rows").drop("key")
     levels = [_logs(rows, bits, f"{folder}/0")]
     while (levels[-1].agg(F.max("total")).first()[0] or 0) > 1:
         levels.append(_logs(levels[-1], bits, f"{folder}/{len(levels)}"))

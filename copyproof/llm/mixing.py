@@ -15,35 +15,40 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from copyproof.session import checkpoint_root
+from copyproof.llm.places import numbered
+from copyproof.session import checkpoint_root, work_dir
 
+#: Tables up to this number of sources are sent to every task; larger ones are joined by shuffling.
+SENT_ROWS = 1_000_000
 WEIGHTS = (5.0, 2.0, 1.0)
 
 
-def target_sizes(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS, share: float = 1.5,
-                 most: float = 2.0) -> dict[str | None, float]:
-    """Words to take from each source.
+def target_sizes(sources: DataFrame, path: str, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5,
+                 most: float = 2.0) -> DataFrame:
+    """``sources`` (source, source_size) with ``target``, the words to take from each.
 
     Sources in code point order (a missing name last) weigh ``weights`` in turn and share
     ``share`` times all words.  No target exceeds ``most`` times its source; what is over
     goes to the other sources by weight until none is above.
     """
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    left, open_, out = share * sum(sizes.values()), list(order), {}
-    while open_:
-        unit = left / sum(weight[s] for s in open_)
-        full = [s for s in open_ if weight[s] * unit > most * sizes[s]]
-        if not full:
-            return out | {s: weight[s] * unit for s in open_}
-        for s in full:
-            out[s] = most * sizes[s]
-            left -= out[s]
-        open_ = [s for s in open_ if s not in out]
-    return out
+    ranked = numbered(sources.withColumns({"all": F.lit(0), "unnamed": F.col("source").isNull()}), "all", ["unnamed", "source"], path)
+    ranked = ranked.withColumn("weight", F.array(*map(F.lit, weights))[(F.col("at") % len(weights)).cast("int")]).checkpoint()
+
+    def above(unit: float) -> Column:
+        return F.col("weight") * unit > most * F.col("source_size")
+
+    unit, full = 0.0, -1
+    while True:  # What is over only raises the others' shares, so sources that are full stay full.
+        total, used, open_, now = ranked.agg(F.sum("source_size"), F.sum(F.when(above(unit), F.col("source_size"))),
+                                             F.sum(F.when(~above(unit), F.col("weight"))), F.count_if(above(unit))).first()
+        if now == full or not open_:
+            break
+        unit, full = (share * total - most * (used or 0)) / open_, now
+    return ranked.select("source", "source_size", F.when(above(unit), most * F.col("source_size"))
+                         .otherwise(F.col("weight") * unit).alias("target"))
 
 
 def flight(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -111,8 +116,7 @@ def _decide(docs: DataFrame, last: bool, seed: int) -> DataFrame:
 
 def balanced_mix(docs: DataFrame, sizes: DataFrame | None = None, id_column: str = "doc_id",
                  source_column: str = "source", text_column: str = "text", weights: tuple[float, ...] = WEIGHTS,
-                 share: float = 1.5, most: float = 2.0, block_rows: int = 20_000, max_sources: int = 100_000,
-                 seed: int = 7) -> DataFrame:
+                 share: float = 1.5, most: float = 2.0, block_rows: int = 20_000, seed: int = 7) -> DataFrame:
     """How often to take each document: id, source, ``size``, ``source_size``, ``target``, ``copies``.
 
     A document's size is its number of white-space separated words, 0 for a missing text;
@@ -120,7 +124,6 @@ def balanced_mix(docs: DataFrame, sizes: DataFrame | None = None, id_column: str
     row counts as a document, repeated ones too, and the same rows always give the same mix.
     Large sources are settled in blocks of about ``block_rows`` documents; each block passes
     at most two undecided documents on to the next level, until a source fits one block.
-    More than ``max_sources`` sources raise an error, as their totals are shared out in one place.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -128,22 +131,19 @@ def balanced_mix(docs: DataFrame, sizes: DataFrame | None = None, id_column: str
     rows = docs.select(F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source"),
                        F.coalesce(F.when(F.col(text_column).isNotNull(), words), F.lit(0)).cast("long").alias("size"))
     rows = rows.checkpoint()
-    totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).limit(
-        max_sources + 1).collect()
-    if len(totals) > max_sources:
-        raise ValueError(f"more than {max_sources} sources")
-    targets = target_sizes({r["source"]: r["size"] for r in totals}, weights, share, most)
-    plan = spark.createDataFrame([(r["source"], r["size"], float(targets[r["source"]])) for r in totals],
-                                 "source string, source_size long, target double")
+    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")).checkpoint()
+    count, most_rows = sources.agg(F.count(F.lit(1)), F.coalesce(F.max("n"), F.lit(0))).first()
+    plan = target_sizes(sources.drop("n"), f"{work_dir(spark, 'mix')}/sources", weights, share, most).checkpoint()
+    plan = F.broadcast(plan) if count <= SENT_ROWS else plan
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(ratio + 1e-12)
-    rows = (rows.alias("r").join(F.broadcast(plan.alias("p")), F.expr("r.source <=> p.source"))
+    rows = (rows.alias("r").join(plan.alias("p"), F.expr("r.source <=> p.source"))
             .select("id", "r.source", "size", "source_size", "target",
                     F.when(F.col("size") > 0, whole).otherwise(0).cast("int").alias("base"),
                     F.when(F.col("size") > 0, F.greatest(F.lit(0.0), ratio - whole)).otherwise(0.0).alias("chance"),
                     F.xxhash64("id", "size", F.lit(seed)).alias("order")))
     undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
-    left, most_rows, parts = rows, max([r["n"] for r in totals], default=0), []
+    left, parts = rows, []
     while True:
         blocks = max(1, -(-most_rows // block_rows))
         parts.append(left.where(~undecided))

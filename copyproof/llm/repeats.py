@@ -203,7 +203,8 @@ def without_repeats(docs: DataFrame, width: int = 20, id_column: str = "doc_id",
     windows are judged on the input.  One row per row of ``docs``: id, ``n_words`` (between
     ASCII white space), ``n_removed`` and ``text`` (kept words joined by one space, empty if
     none).  A missing text has no words.  Rows that share an id and the text are one document
-    and treated alike.  Rows without an id stay whole and do not count as earlier.
+    and treated alike.  Rows without an id, or that share it with other texts, stay whole and do
+    not count as earlier.
     """
     block = width // 2
     own = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("id"),
@@ -211,8 +212,16 @@ def without_repeats(docs: DataFrame, width: int = 20, id_column: str = "doc_id",
     size = docs.agg(F.sum(F.octet_length(F.col(text_column).cast("string")))).first()[0] or 0
     parts = max(1, -(-size // (6 * RECEIVED)))
 
+    often = own.where(F.col("id") != _NO_ID).groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    whole = own.limit(0)
+    if not often.isEmpty():
+        unclear = (own.join(often, "id", "left_semi").groupBy("id").agg(F.count_distinct(F.coalesce("text", F.lit(b""))).alias("n"))
+                   .where("n > 1").select("id"))
+        whole, own = own.join(unclear, "id", "left_semi"), own.join(unclear, "id", "left_anti")
+
     anchors = own.join(_anchored(own, block, parts), "id").select("id", "text", "starts")
     repeats = own.join(_repeated(anchors, block, width, parts), "id", "left").select("id", "text", "starts")
+    repeats = repeats.unionAll(whole.select("id", "text", F.lit(None).cast("array<int>")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -82,6 +82,10 @@ def test_repeats(spark, docs, rows):
     for r in got:
         assert (r["n_words"], r["n_removed"], r["text"]) == expected[r["doc_id"]]
     assert without_repeats(docs.limit(0)).count() == 0
+    text = " ".join(f"w{i}" for i in range(40))
+    same = spark.createDataFrame([(1, "a b"), (1, f"{text} {text}"), (2, text), (2, text), (3, f"x {text}"), (None, text)], "doc_id long, text string")
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in without_repeats(same).collect()) == [
+        (0, 40, 0), (1, 2, 0), (1, 80, 0), (2, 40, 0), (2, 40, 0), (3, 41, 40)]
 
 
 def test_near_duplicates(spark, docs, rows):
@@ -107,8 +111,28 @@ def test_bands_follow_the_threshold():
     assert all(missed(p, bands_needed(p, 2), 2) < 1 / 13_000 for p in range(50, 101))
 
 
+def targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    """Shares of 1.5 times all words, those above twice their source given to the others again and again."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight, full = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}, set()
+    while True:
+        left = 1.5 * sum(sizes.values()) - sum(2 * sizes[s] for s in full)
+        out = {s: 2 * sizes[s] if s in full else weight[s] * left / sum(weight[t] for t in order if t not in full) for s in order}
+        over = {s for s in order if s not in full and out[s] > 2 * sizes[s]}
+        if not over:
+            return out
+        full |= over
+
+
+def test_target_sizes(spark, tmp_path):
+    rng = random.Random(11)
+    for n, sizes in enumerate([{"a": 100, "b": 100, None: 10}, {f"s{i}": rng.randint(0, 10 ** rng.randint(0, 5)) for i in range(500)} | {None: 7}, {"a": 0}]):
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        got = {r["source"]: r["target"] for r in target_sizes(table, f"{tmp_path}/{n}").collect()}
+        assert got == pytest.approx(targets(sizes))
+
+
 def test_mix(docs, rows):
-    assert target_sizes({"a": 100, "b": 100, None: 10}) == {"a": 200.0, "b": 95.0, None: 20.0}
     mix = balanced_mix(docs, block_rows=7)
     got = mix.collect()
     assert len(got) == len(rows) and all(0 <= r["copies"] <= 2 for r in got)
