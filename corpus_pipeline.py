@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, numbered from 0 in ``repeat`` (a column of that name is replaced)."""
     copies = balanced_mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     return (docs.alias("d").join(copies.alias("c"), F.col("d.doc_id") == F.col("c.doc_id"))
-            .select(*[F.col(f"d.`{c}`") for c in docs.columns if c != "repeat"],
+            .select(*[F.col(f"d.`{c}`") for c in docs.columns if c.lower() != "repeat"],
                     F.explode(F.sequence(F.lit(0), F.col("c.copies") - 1)).alias("repeat")))
 
 
