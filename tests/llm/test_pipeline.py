@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 
 DOCS = ("doc_id long, text string, lang string, source string, n_chars long, "
-        "id string, copies int, repeat int, n_dropped int, places string, count int, kept string, size string")
+        "id string, copies int, Repeat int, n_dropped int, places string, count int, kept string, size string")
 CLASHING = ("i", 9, 9, 9, "p", 9, "k", "s")
 
 
