@@ -247,7 +247,9 @@ def resolve_chains(parents: DataFrame) -> DataFrame:
     """
     known = parents.select(F.col("doc_id").alias("parent"), F.lit(True).alias("_known")).distinct()
     ends = F.col("parent").isNull() | F.col("_known").isNull()
-    state = parents.join(known, "parent", "left").select(
+    alone = parents.where("parent is null").withColumn("_known", F.lit(None).cast("boolean"))
+    linked = parents.where("parent is not null").join(known, "parent", "left").select(*alone.columns)
+    state = alone.unionAll(linked).select(
         "doc_id", F.when(ends, F.col("doc_id")).otherwise(F.col("parent")).alias("ptr"),
         F.when(ends, 0).otherwise(1).alias("hops"),
         F.when(F.col("parent").isNull(), "root").when(F.col("_known").isNull(), "orphan").alias("end_kind")).checkpoint()
@@ -307,8 +309,7 @@ def history_problems(h: DataFrame) -> DataFrame:
     """One row per (doc_id, problem): flag/end disagreement, end before start, repeats, corrected but open."""
     open_ = F.col("valid_to").isNull()
     flag = (open_ & (F.col("is_current") != "Y")) | (~open_ & (F.col("is_current") == "Y"))
-    corrected = (h.filter(F.col("corrects_doc_id").isNotNull())
-                 .select(F.col("corrects_doc_id").alias("doc_id"), F.col("doc_id").alias("_by")))
+    corrected = h.filter(F.col("corrects_doc_id") != F.col("doc_id")).select(F.col("corrects_doc_id").alias("doc_id"))
     per_doc = h.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"))
     hc = (h.join(per_doc, "doc_id")
           .join(corrected.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_c")), "doc_id", "left"))

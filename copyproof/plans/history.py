@@ -16,8 +16,8 @@ from pyspark.sql.window import Window
 
 from copyproof.functions import legacy as lg
 from copyproof.functions.canonical import row_digest
-from copyproof.operators import delta
 from copyproof.operators import history as hi
+from copyproof.operators import loads
 from copyproof.operators.movement import replace_table
 from copyproof.operators.periods import flatten_periods
 from copyproof.session import work_dir
@@ -390,7 +390,7 @@ def validate_history(spark: SparkSession, base_dir: str, override: bool = False)
 
 VALIDATE_HISTORY_SQL = """
 WITH n AS (SELECT doc_id, COUNT(*) AS n FROM entity_history GROUP BY 1),
-c AS (SELECT DISTINCT corrects_doc_id AS doc_id FROM entity_history WHERE corrects_doc_id IS NOT NULL),
+c AS (SELECT DISTINCT corrects_doc_id AS doc_id FROM entity_history WHERE corrects_doc_id <> doc_id),
 p AS (
   SELECT h.doc_id, 'flag_mismatch' AS problem FROM entity_history h
    WHERE (valid_to IS NULL AND is_current <> 'Y') OR (valid_to IS NOT NULL AND is_current = 'Y')
@@ -512,7 +512,7 @@ def inherit_along_chain(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ gating and lookups
 
-BLOCK_LIST = delta.DEFAULT_BLOCK_LIST
+BLOCK_LIST = loads.DEFAULT_BLOCK_LIST
 
 
 def gate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -782,7 +782,7 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     feed, hist = _t(spark, base_dir, "entity_feed"), _t(spark, base_dir, "entity_history")
     mark = hi.high_water_mark(hist, 480)
     taken = hi.rows_after_mark(feed, mark)
-    audit = delta.audit_row(taken, hist, "r0001", mark)
+    audit = loads.audit_row(taken, hist, "r0001", mark)
     root = work_dir(spark, "load_audit")
     path = os.path.join(root, "run_log")
     audit.write.mode("append").parquet(path)

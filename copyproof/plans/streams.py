@@ -7,8 +7,6 @@ nothing twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,15 +61,26 @@ def stream_feed_to_history(spark: SparkSession, base_dir: str, root: str | None
     The given history is taken as it is; ``validate_history`` reports its problems.
     """
     root = root or work_dir(spark, "stream_feed_to_history")
-    t = {n: parquet_table(spark, base_dir, n)
-         for n in ("msg_header", "approvals", "entity_history", "entity_detail")}
-    floor = hi.high_water_mark(t["entity_history"], 0)
+    header, approvals, history = (parquet_table(spark, base_dir, n) for n in ("msg_header", "approvals", "entity_history"))
+    floor = hi.high_water_mark(history, 0)
     for _ in range(2):
-        fs.stream_into_history(_feed(spark, base_dir), t["msg_header"], t["approvals"],
-                               t["entity_history"], t["entity_detail"], root, floor, require_clean_history=False)
-    return fs.streamed_history(spark, root)
+        fs.stream_into_history(_feed(spark, base_dir), header, approvals, history, root, floor, require_clean_history=False)
+    return fs.streamed_history(spark, root, history)
+
 
+def stream_document_status(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Every reported document's status from the feed stream, also where a correction came first."""
+    root = root or work_dir(spark, "stream_document_status")
+    for _ in range(2):
+        fs.document_status_stream(_feed(spark, base_dir), root)
+    return fs.document_status(spark, root)
 
-def applied_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Audit rows of the batches a history stream has committed."""
-    return spark.read.parquet(os.path.join(root, "runs")).orderBy(F.col("run_id"))
+
+STREAM_DOCUMENT_STATUS_SQL = """
+WITH c AS (SELECT corrects_doc_id AS doc_id, max(op) AS op, arg_min(doc_id, (load_id, staged_at, doc_id)) AS closed_by, max(load_id) AS last
+           FROM entity_feed WHERE op IN ('A', 'D') AND corrects_doc_id != doc_id GROUP BY 1),
+d AS (SELECT doc_id, max(load_id) AS last FROM entity_feed GROUP BY 1 HAVING bool_or(op IN ('I', 'A')))
+SELECT d.doc_id, CASE c.op WHEN 'D' THEN 'deleted' WHEN 'A' THEN 'amended' ELSE 'open' END AS status, c.closed_by,
+       greatest(d.last, c.last) AS last_load_id
+FROM d LEFT JOIN c USING (doc_id)
+"""

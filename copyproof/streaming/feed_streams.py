@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from copyproof.operators import delta
 from copyproof.operators import history as hi
+from copyproof.operators import loads
 from copyproof.sources.tables import read_if_stored
 
 
@@ -111,16 +111,15 @@ def load_counts_stream(stream: DataFrame, root: str, continuous: bool = False) -
     """Running rows, distinct documents and distinct entities per (load, op).
 
     Each micro-batch stores its distinct documents and entities per load with their
-    number of rows, and then the counts of the loads between its lowest and its highest,
-    over all batches so far.  What earlier batches stored for other loads is skipped by
-    the files' statistics.  Both writes are keyed by batch id and so idempotent; distinct
+    number of rows, and then the counts of the loads that it holds rows of, over all
+    batches so far.  Both writes are keyed by batch id and so idempotent; distinct
     counts stay exact across batches, splits and restarts, and the stream holds no state.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, seen = batch.sparkSession, _batch_path(root, "seen", batch_id)
         batch.groupBy(*LOAD_KEYS, "doc_id", "entity_id").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(seen)
-        low, high = spark.read.parquet(seen).agg(F.min("load_id"), F.max("load_id")).first()
-        (spark.read.parquet(os.path.join(root, "seen")).where(F.col("load_id").between(low, high)).groupBy(*LOAD_KEYS)
+        present = [r[0] for r in spark.read.parquet(seen).select("load_id").distinct().collect()]  # one id per daily load
+        (spark.read.parquet(os.path.join(root, "seen")).where(F.col("load_id").isin(present)).groupBy(*LOAD_KEYS)
          .agg(F.sum("n").alias("rows"), F.count_distinct("doc_id").alias("docs"), F.count_distinct("entity_id").alias("entities"))
          .write.mode("overwrite").parquet(_batch_path(root, "counts", batch_id)))
 
@@ -137,31 +136,83 @@ def running_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ feed into history
 
-def stream_into_history(stream: DataFrame, header: DataFrame, approvals: DataFrame,
-                        history: DataFrame, detail: DataFrame, root: str, floor: int,
-                        continuous: bool = False, require_clean_history: bool = True) -> None:
-    """Apply each micro-batch of feed rows above ``floor`` to a versioned history store.
-
-    Each micro-batch is one load run named by its batch id: it appends its own
-    versions and closures and commits with its audit row, so its cost follows
-    the batch, not the history.  A batch replayed after a failure finds its run
-    committed and does nothing; a batch that failed half-way left nothing
-    visible and is applied again.  A given history that breaks its invariants is
-    refused at the start, unless ``require_clean_history`` is False.
+def stream_into_history(stream: DataFrame, header: DataFrame, approvals: DataFrame, history: DataFrame, root: str,
+                        floor: int, block_list: list[str] = loads.DEFAULT_BLOCK_LIST, continuous: bool = False,
+                        require_clean_history: bool = True) -> None:
+    """Keep a history in step with the feed rows above ``floor``, however they are split into micro-batches.
+
+    Each micro-batch stores its rows, and then works out the documents that they touch
+    from all their rows so far, the way one load of everything would.  So it does not
+    matter if a document's rows, or a document and its correction, come in different
+    micro-batches or in any order.  All writes are keyed by batch id and so idempotent.
+    A given history that breaks its invariants is refused at the start, unless
+    ``require_clean_history`` is False.
     """
-    spark = stream.sparkSession
-    if read_if_stored(spark, os.path.join(root, "versions")) is None:
-        if require_clean_history:
-            hi.require_valid_history(hi.history_problems(history))
-        delta.init_store(spark, history, detail, root)
+    if require_clean_history:
+        hi.require_valid_history(hi.history_problems(history))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        delta.apply_to_store(spark, batch, header, approvals, root, f"batch-{batch_id}", mark=floor,
-                             require_clean_history=False)
+        spark = batch.sparkSession
+
+        def stored(df: DataFrame, name: str) -> DataFrame:
+            df.write.mode("overwrite").parquet(_batch_path(root, name, batch_id))
+            return spark.read.parquet(_batch_path(root, name, batch_id))
+
+        new = stored(batch.where(F.col("load_id") > floor).select(*loads.LOAD_COLUMNS), "rows")
+        rows = spark.read.parquet(os.path.join(root, "rows")).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        own = rows.join(new.select("doc_id"), "doc_id", "left_semi")
+        corrected = F.col("corrects_doc_id").alias("doc_id")
+        touched = stored(own.select("doc_id").unionAll(own.select(corrected)).where("doc_id is not null").distinct(), "touched")
+        correcting = rows.join(touched.select(F.col("doc_id").alias("corrects_doc_id")), "corrects_doc_id", "left_semi")
+        needed = rows.join(touched.unionAll(correcting.select("doc_id")), "doc_id", "left_semi")
+        versions = loads.versions_after(history.join(touched, "doc_id", "left_semi"),
+                                        loads.gated_rows(needed, approvals, floor, block_list), header)
+        stored(versions.join(touched, "doc_id", "left_semi"), "versions")
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "_checkpoint"), continuous)
 
 
-def streamed_history(spark: SparkSession, root: str) -> DataFrame:
-    """The history a feed stream has committed so far."""
-    return delta.history_view(spark, root)
+def streamed_history(spark: SparkSession, root: str, history: DataFrame) -> DataFrame:
+    """The history with each touched document as its last micro-batch left it."""
+    touched = read_if_stored(spark, os.path.join(root, "touched"))
+    if touched is None:
+        return history.select(*hi.HISTORY_COLUMNS)
+    last = touched.groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
+    versions = spark.read.parquet(os.path.join(root, "versions")).join(last, ["doc_id", "batch_id"], "left_semi")
+    return (history.join(last, "doc_id", "left_anti").select(*hi.HISTORY_COLUMNS)
+            .unionByName(versions.select(*hi.HISTORY_COLUMNS)))
+
+
+# ------------------------------------------------------------ status per document
+
+def document_status_stream(stream: DataFrame, root: str, continuous: bool = False) -> None:
+    """Keep what is known of every document: whether it arrived, and its corrections so far.
+
+    A feed row speaks for its own document and for the one that it corrects.  What is
+    kept per document are smallest and greatest values only, in the stream's state, so
+    rows may come in any order and split, and repeated ones change nothing.  Each
+    micro-batch writes the documents that it changed under its batch id.
+    """
+    corrects = F.col("op").isin("A", "D") & (F.col("corrects_doc_id") != F.col("doc_id"))
+    order = F.struct("load_id", "staged_at", F.col("doc_id").alias("by"))
+    none = F.lit(None).cast("struct<load_id: bigint, staged_at: timestamp_ntz, by: string>")
+    told = F.explode(F.array_compact(F.array(
+        F.struct("doc_id", "load_id", F.col("op").isin("I", "A").alias("arrived"), F.lit(False).alias("deleted"), none.alias("closer")),
+        F.when(corrects, F.struct(F.col("corrects_doc_id").alias("doc_id"), "load_id", F.lit(False).alias("arrived"),
+                                  (F.col("op") == "D").alias("deleted"), order.alias("closer"))))))
+    known = stream.select(told.alias("t")).select("t.*").groupBy("doc_id").agg(
+        F.max("arrived").alias("arrived"), F.max("deleted").alias("deleted"), F.min("closer").alias("closer"),
+        F.max("load_id").alias("last_load_id"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_path(root, "documents", batch_id))
+
+    _run(known.writeStream.outputMode("update").foreachBatch(write), os.path.join(root, "_checkpoint"), continuous)
+
+
+def document_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per document that has arrived: open, amended or deleted, by which first correction, and its last load."""
+    last = (spark.read.parquet(os.path.join(root, "documents")).groupBy("doc_id")
+            .agg(F.max_by(F.struct("arrived", "deleted", "closer", "last_load_id"), "batch_id").alias("d")).where("d.arrived"))
+    status = F.when(F.col("d.deleted"), "deleted").when(F.col("d.closer").isNotNull(), "amended").otherwise("open")
+    return last.select("doc_id", status.alias("status"), F.col("d.closer.by").alias("closed_by"), "d.last_load_id")

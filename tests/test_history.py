@@ -9,9 +9,10 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from copyproof.operators import delta
 from copyproof.operators import history as hi
+from copyproof.operators import loads
 from copyproof.operators.periods import flatten_periods
 from copyproof.plans import feed, history, streams
 from tests.compare import rows_of
@@ -87,30 +88,56 @@ LOAD_TABLES = ("entity_feed", "entity_detail", "msg_header", "approvals", "entit
 def test_load_gives_what_its_steps_give_and_twice_changes_nothing(spark, small_dir, tmp_path):
     t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet") for n in LOAD_TABLES}
     mark = hi.high_water_mark(t["entity_history"], 0)
-    taken = delta.gated_rows(t["entity_feed"], t["approvals"], mark, delta.DEFAULT_BLOCK_LIST)
+    taken = loads.gated_rows(t["entity_feed"], t["approvals"], mark, loads.DEFAULT_BLOCK_LIST)
     closing = hi.closers(taken, t["msg_header"])
     versions = t["entity_history"].select(*hi.HISTORY_COLUMNS).unionByName(
         hi.open_versions(taken, t["msg_header"], t["entity_history"]))
     want = rows_of(hi.close_corrected(versions, closing).select(*hi.HISTORY_COLUMNS))
 
-    root = str(tmp_path / "store")
-    delta.init_store(spark, t["entity_history"], t["entity_detail"], root)
+    root, tables = str(tmp_path / "loads"), [t[n] for n in ("entity_feed", "entity_detail", "msg_header", "approvals", "entity_history")]
 
     def load(run, **options):
-        return delta.apply_to_store(spark, t["entity_feed"], t["msg_header"], t["approvals"], root, run, **options)
+        return loads.apply_load(spark, *tables, root, run, **options)
 
     with pytest.raises(hi.HistoryCheckError):
         load("r1")
-    assert rows_of(delta.history_view(spark, root)) == rows_of(t["entity_history"].select(*hi.HISTORY_COLUMNS))
+    assert loads.loaded(spark, root, "history") is None
     assert load("r1", require_clean_history=False) and not load("r1", require_clean_history=False)
-    assert rows_of(delta.history_view(spark, root)) == want
-    view = delta.detail_view(spark, root)
-    assert rows_of(view) == rows_of(hi.cascade_close(t["entity_detail"], closing).select(*view.columns))
-    assert load("r2", require_clean_history=False) and rows_of(delta.history_view(spark, root)) == want
+    assert rows_of(loads.loaded(spark, root, "history")) == want
+    details = rows_of(loads.loaded(spark, root, "detail"))
+    assert len(details) > 0
+    assert load("r2", require_clean_history=False)
+    assert rows_of(loads.loaded(spark, root, "history")) == want and rows_of(loads.loaded(spark, root, "detail")) == details
     audit = spark.read.parquet(f"{root}/runs").where("run_id = 'r2'").first()
     assert audit["inserted"] == 0 and audit["old_mark"] == audit["new_mark"]
 
 
+def test_details_start_and_end_with_their_document(spark):
+    # Made-up rows: a document with tied and repeated details, one that is corrected, and a detail without a document.
+    start, key = dt.datetime(2024, 1, 1), "entity_id string, doc_id string, body_id int, load_id long"
+    parents = spark.createDataFrame([("e", "d1", 1, 5, start), ("e", "d2", 1, 5, start)], f"{key}, valid_from timestamp_ntz")
+    rows = [("e", "d1", 1, 5, 3, "x", "I"), ("e", "d1", 1, 5, 1, "y", "A"), ("e", "d1", 1, 5, 1, "z", "I"), ("e", "d1", 1, 5, 1, "z", "I"),
+            ("e", "d2", 1, 5, 9, "x", "I"), ("e", "d2", 1, 5, 8, "gone", "D"), ("e", "d3", 1, 5, 1, "x", "I"), ("e", "d2", 1, 4, 1, "x", "I")]
+    detail = spark.createDataFrame(rows, f"{key}, position int, id_value string, op string")
+    closing = spark.createDataFrame([("d2", "e", "NL", 6, dt.datetime(2024, 2, 1))],
+                                    "corrects_doc_id string, entity_id string, country string, load_id long, received_at timestamp_ntz")
+    out = loads.open_details(detail, parents, closing)
+    end = dt.datetime(2024, 1, 31, 23, 59, 59)
+    assert sorted((r["doc_id"], r["id_value"], r["new_position"], r["valid_from"], r["valid_to"], r["is_current"]) for r in out.collect()) == [
+        ("d1", "x", 3, start, None, "Y"), ("d1", "y", 1, start, None, "Y"), ("d1", "z", 1, start, None, "Y"), ("d2", "x", 1, start, end, "N")]
+    assert sorted((r["doc_id"], r["load_id"]) for r in loads.details_without_parent(detail, parents).collect()) == [("d2", 4), ("d3", 5)]
+    later = closing.withColumn("corrects_doc_id", F.lit("d1"))
+    again = {r["id_value"]: r["valid_to"] for r in loads.close_details(out.where("doc_id = 'd1'"), later).collect()}
+    assert again == {"x": end, "y": end, "z": end} and rows_of(loads.close_details(out, closing).select(out.columns)) == rows_of(out)
+
+
+def test_a_document_that_names_itself_is_not_corrected(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = [("a", "a", day, None, "Y"), ("b", None, day, None, "Y"), ("c", "b", day, None, "Y")]
+    h = spark.createDataFrame(rows, "doc_id string, corrects_doc_id string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current string")
+    assert rows_of(hi.history_problems(h)) == [("b", "open_but_corrected", 1)]
+
+
 def test_stream_and_batch_histories_agree(spark, small_dir, tmp_path):
     batch = feed.apply_change_feed(spark, small_dir)
     streamed = streams.stream_feed_to_history(spark, small_dir, str(tmp_path / "s"))
@@ -160,18 +187,6 @@ def test_history_with_problems_is_refused(spark, small_dir):
     assert hi.require_valid_history(problems, override=True) == problems.count()
 
 
-def test_compacted_store_reads_the_same(spark, small_dir, tmp_path):
-    t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet")
-         for n in ("entity_feed", "entity_detail", "msg_header", "approvals", "entity_history")}
-    root, compacted = str(tmp_path / "store"), str(tmp_path / "compacted")
-    delta.init_store(spark, t["entity_history"], t["entity_detail"], root)
-    delta.apply_to_store(spark, t["entity_feed"], t["msg_header"], t["approvals"], root, "r1",
-                         require_clean_history=False)
-    delta.compact_store(spark, root, compacted)
-    assert rows_of(delta.history_view(spark, compacted)) == rows_of(delta.history_view(spark, root))
-    assert rows_of(delta.detail_view(spark, compacted)) == rows_of(delta.detail_view(spark, root))
-
-
 def test_rolled_back_loads_reopen_what_only_they_closed(spark):
     day = dt.datetime(2024, 1, 1)
     rows = [("a", None, 1, day, "N"), ("b", None, 1, day, "N"), ("c", "b", 2, None, "Y"), ("c", "b", 2, None, "Y"),

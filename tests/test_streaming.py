@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from copyproof.plans.feed import FEED_SCHEMA
-from copyproof.plans.streams import CONTINUOUS_SYNC_SQL, STREAMING_LOAD_COUNTS_SQL
+from copyproof.plans.streams import CONTINUOUS_SYNC_SQL, STREAM_DOCUMENT_STATUS_SQL, STREAMING_LOAD_COUNTS_SQL
 from copyproof.streaming import feed_streams as fs
 from tests.compare import assert_same
 from tests.conftest import duck_for
@@ -54,8 +54,8 @@ def test_load_counts_any_split(spark, small_dir, tmp_path):
 
 def test_feed_in_several_files_gives_the_batch_result(spark, small_dir, tmp_path):
     """A feed stored as a folder of part files streams like one file, and like the batch load."""
-    from copyproof.operators import delta
     from copyproof.operators import history as hi
+    from copyproof.operators import loads
     from copyproof.plans import feed, streams
 
     for name in os.listdir(small_dir):
@@ -66,6 +66,31 @@ def test_feed_in_several_files_gives_the_batch_result(spark, small_dir, tmp_path
     assert sorted(map(str, streams.stream_feed_to_history(spark, str(tmp_path)).collect())) == batch
 
     t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("entity_feed", "msg_header", "approvals", "entity_history")}
-    taken = delta.gated_rows(t["entity_feed"], t["approvals"], hi.high_water_mark(t["entity_history"], 0), delta.DEFAULT_BLOCK_LIST)
+    taken = loads.gated_rows(t["entity_feed"], t["approvals"], hi.high_water_mark(t["entity_history"], 0), loads.DEFAULT_BLOCK_LIST)
     closable = hi.close_corrected(feed.apply_change_feed(spark, small_dir), hi.closers(taken, t["msg_header"]))
     assert closable.where("closed").isEmpty()
+
+
+def test_documents_over_several_batches(spark, small_dir, tmp_path):
+    """Rows dealt out at random: a document's rows, and its corrections, come in several micro-batches and any order."""
+    from copyproof.plans import feed
+    from copyproof.operators import history as hi
+
+    landing, t = str(tmp_path / "landing"), {n: spark.read.parquet(f"{small_dir}/{n}.parquet") for n in (
+        "entity_feed", "msg_header", "approvals", "entity_history")}
+    for b in range(3):
+        t["entity_feed"].where(F.pmod(F.xxhash64("doc_id", "op", "seq", "load_id"), F.lit(3)) == b).coalesce(1).write.parquet(f"{landing}/part={b}")
+
+    def stream():
+        return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", "1")
+                .option("recursiveFileLookup", "true").parquet(landing))
+
+    floor = hi.high_water_mark(t["entity_history"], 0)
+    for _ in range(2):
+        fs.document_status_stream(stream(), f"{tmp_path}/status")
+        fs.stream_into_history(stream(), t["msg_header"], t["approvals"], t["entity_history"], f"{tmp_path}/history", floor,
+                               require_clean_history=False)
+    assert_same(fs.document_status(spark, f"{tmp_path}/status"), duck_for(small_dir), STREAM_DOCUMENT_STATUS_SQL)
+    assert spark.read.parquet(f"{tmp_path}/history/touched").select("batch_id").distinct().count() == 3
+    streamed = fs.streamed_history(spark, f"{tmp_path}/history", t["entity_history"])
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, feed.apply_change_feed(spark, small_dir).collect()))
