@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copyproof.operators import catalog as cat
+from copyproof.operators import keys as ky
+from copyproof.operators import many_tables as mt
 from copyproof.operators import reconcile as rc
 from copyproof.plans.reconcile import reconcile_pair
+from copyproof.session import checkpoint_root, work_dir
+from copyproof.sources.runstore import append_audit, write_run
 from copyproof.sources.tables import parquet_table
 
 PROJECT_TABLES = ["msg_header", "entity_feed", "entity_detail", "approvals", "entity_history",
@@ -227,3 +231,35 @@ def reconcile_run(spark: SparkSession, manifest: DataFrame, load: Callable[[str]
         (F.count_if("same_content") == F.count(F.lit(1))).alias("same_content"),
         ((F.count_if("has_differences") > 0) | (compared < F.count(F.lit(1)))).alias("has_differences"))
     return pairs.unionByName(totals, allowMissingColumns=True)
+
+
+def reconcile_many_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare the stored rows of every complete manifest pair in one plan; one summary per pair.
+
+    Stores the summaries, the incomplete pairs and the totals of the run.
+    """
+    root, pairs = work_dir(spark, "reconcile_many_tables"), cat.pair_manifest(parquet_table(spark, base_dir, "compare_manifest"))
+    complete = pairs.where("status = 'complete'").select("pair", "source_ref", "target_ref", "keys", "include_fields", "exclude_fields")
+    found = spark.read.parquet(write_run(mt.compare_tables(complete, parquet_table(spark, base_dir, "table_rows")), root, "r0001", "compared"))
+    lacking = write_run(pairs.where("status != 'complete'").select("pair", "source_ref", "target_ref", "status"), root, "r0001", "incomplete")
+    totals = found.agg(F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("status") == "different").alias("different"),
+                       F.count_if(F.col("status") == "failed").alias("failed"), F.coalesce(F.sum("source_rows"), F.lit(0)).alias("rows"))
+    t = totals.first()
+    append_audit(spark, root, "r0001", "reconcile_many_tables", "totals", None, t["rows"], "OK",
+                 f"pairs={t['pairs']} different={t['different']} failed={t['failed']} incomplete={spark.read.parquet(lacking).count()}")
+    return found
+
+
+def find_minimal_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every smallest set of up to three columns that identifies the rows of a table."""
+    checkpoint_root(spark)
+    names = ("msg_header", "approvals", "entity_detail", "registry_periods", "run_log", "staff_target")
+    found = [(n, ",".join(k), len(k)) for n in names for k in ky.minimal_keys(parquet_table(spark, base_dir, n))]
+    return spark.createDataFrame(found, "table_name string, key_columns string, n_columns int")
+
+
+def split_key_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to 16 ranges of similar size of the staff table by employee and of the feed by entity."""
+    found = [(n, i, *r) for n, key in (("staff_source", "emp_no"), ("entity_feed", "entity_id"))
+             for i, r in enumerate(ky.key_ranges(parquet_table(spark, base_dir, n), key), 1)]
+    return spark.createDataFrame(found, "table_name string, range_no int, lower string, upper string, n_rows bigint")

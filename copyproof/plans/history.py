@@ -19,7 +19,7 @@ from copyproof.functions.canonical import row_digest
 from copyproof.operators import history as hi
 from copyproof.operators import loads
 from copyproof.operators.movement import replace_table
-from copyproof.operators.periods import flatten_periods
+from copyproof.operators.periods import combined, document_versions, flatten_periods, registry_versions, timeline
 from copyproof.session import work_dir
 from copyproof.sources.runstore import append_audit
 from copyproof.sources.tables import parquet_table
@@ -449,6 +449,38 @@ FROM g GROUP BY entity_no, run
 """
 
 
+def combine_dated_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per entity one timeline on which each period has one document and at most one registry version."""
+    history = _t(spark, base_dir, "entity_history").where(F.col("entity_id").rlike("^[0-9]{9}$"))
+    lines = combined(timeline(document_versions(history)), timeline(registry_versions(_t(spark, base_dir, "registry_periods"))))
+    return lines.select(F.col("key").alias("entity_no"), F.col("start").alias("from_date"), F.col("end").alias("to_date"), "first.doc_id",
+                        F.col("second.start_date").alias("version_start"), "second.office_id", F.col("second.entity_name").alias("registry_name"))
+
+
+COMBINE_DATED_DIMENSIONS_SQL = f"""
+WITH h AS (SELECT DISTINCT entity_id::BIGINT AS entity_no, doc_id, valid_from, valid_to FROM entity_history
+           WHERE regexp_full_match(entity_id, '[0-9]{{9}}')),
+f AS ({FLATTEN_REGISTRY_PERIODS_SQL}),
+b AS (SELECT entity_no, valid_from::DATE + (valid_from > valid_from::DATE)::INT AS d FROM h
+      UNION SELECT entity_no, COALESCE(valid_to::DATE + 1, DATE '9999-12-31') FROM h
+      UNION SELECT entity_no, valid_from FROM f WHERE entity_no IN (SELECT entity_no FROM h)
+      UNION SELECT entity_no, valid_to FROM f WHERE entity_no IN (SELECT entity_no FROM h)),
+s AS (SELECT entity_no, d, lead(d) OVER (PARTITION BY entity_no ORDER BY d) AS e FROM b),
+v AS (SELECT s.entity_no, s.d, s.e, h.doc_id FROM s JOIN h ON h.entity_no = s.entity_no AND h.valid_from <= s.d::TIMESTAMP
+        AND (h.valid_to IS NULL OR h.valid_to >= s.d::TIMESTAMP) WHERE s.e IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY s.entity_no, s.d ORDER BY h.valid_from DESC, h.doc_id) = 1),
+x AS (SELECT v.*, f.version_start, f.office_id, f.entity_name FROM v LEFT JOIN f ON f.entity_no = v.entity_no
+        AND f.valid_from <= v.d AND v.d < f.valid_to),
+c AS (SELECT *, lag(e) OVER w IS NOT DISTINCT FROM d AND lag(doc_id) OVER w = doc_id AND lag(version_start) OVER w IS NOT DISTINCT FROM version_start
+             AND lag(office_id) OVER w IS NOT DISTINCT FROM office_id AND lag(entity_name) OVER w IS NOT DISTINCT FROM entity_name AS same
+      FROM x WINDOW w AS (PARTITION BY entity_no ORDER BY d)),
+g AS (SELECT *, SUM(CASE WHEN same THEN 0 ELSE 1 END) OVER (PARTITION BY entity_no ORDER BY d) AS run FROM c)
+SELECT entity_no, min(d) AS from_date, max(e) AS to_date, any_value(doc_id) AS doc_id, min(version_start) AS version_start,
+       min(office_id) AS office_id, min(entity_name) AS registry_name
+FROM g GROUP BY entity_no, run
+"""
+
+
 def registry_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overlapping and gapped consecutive versions of the dated registry."""
     r = _t(spark, base_dir, "registry_periods").distinct()

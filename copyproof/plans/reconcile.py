@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from copyproof.functions.canonical import row_fingerprint_col
+from copyproof.operators import copies as cp
 from copyproof.operators import reconcile as rc
 from copyproof.session import work_dir
 from copyproof.sources.runstore import append_audit, read_run, write_run
@@ -487,3 +488,25 @@ SELECT field, CASE
     ELSE 'value' END AS cause, COUNT(*) AS cells, COUNT(DISTINCT emp_no) AS keys
 FROM ({FIELD_MISMATCHES_SQL}) GROUP BY 1, 2
 """
+
+
+def pair_keyless_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Without a key: each staff row that has no equal in the target, its changed copy and the column that changed."""
+    return cp.changed_counterparts(*_staff(spark, base_dir)).select("emp_no", "n_counterparts", "field", "source_value", "target_value")
+
+
+def locate_difference_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of staff by department, job, sex and education that hold more faults than an even spread would give them."""
+    return cp.difference_groups(*_staff(spark, base_dir), ["emp_no"], ["work_dept", "job", "sex", "ed_level"])
+
+
+LOCATE_DIFFERENCE_GROUPS_SQL = f"""
+WITH bad AS (SELECT emp_no FROM ({MISSING_IN_TARGET_SQL}) UNION SELECT emp_no FROM ({CHANGED_ROWS_SQL})),
+x AS (SELECT s.*, (emp_no IN (FROM bad))::INT AS bad FROM staff_source s),
+n AS (SELECT COUNT(*) AS n, SUM(bad) AS b FROM x),
+g AS (SELECT concat_ws(',', CASE WHEN GROUPING(work_dept) = 0 THEN 'work_dept' END, CASE WHEN GROUPING(job) = 0 THEN 'job' END,
+                       CASE WHEN GROUPING(sex) = 0 THEN 'sex' END, CASE WHEN GROUPING(ed_level) = 0 THEN 'ed_level' END) AS group_columns,
+             work_dept, job, sex, ed_level, COUNT(*) AS n_rows, SUM(bad)::BIGINT AS n_faulty
+      FROM x GROUP BY CUBE (work_dept, job, sex, ed_level))
+SELECT g.*, rank() OVER (ORDER BY n_faulty * n.n - n_rows * n.b DESC) AS place FROM g, n WHERE group_columns <> '' AND n_faulty > 0
+"""
