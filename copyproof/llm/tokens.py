@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -31,40 +33,50 @@ def cuts_at_markers(model: SentencePieceProcessor) -> bool:
 
 
 class ChunkTable:
-    """Ids of the chunks met so far; it starts anew when it holds over ``most`` chunks."""
+    """Ids of the chunks met so far; it starts anew when it holds over ``most`` chunks.
 
-    def __init__(self, model: bytes, most: int = 200_000, longest: int = 100):
+    ``place`` numbers the chunks; those of chunk ``i`` are ``ids[starts[i]:starts[i + 1]]``.
+    """
+
+    def __init__(self, model: bytes, most: int = 300_000):
         self.model = SentencePieceProcessor(model_proto=model)
         self.separate = cuts_at_markers(self.model)
-        self.most, self.longest = most, longest
-        self.ids: dict[str, list[int]] = {}
+        self.most = most
+        self._clear()
 
-    def _segmented(self, chunks: list[str]) -> list[list[int]]:
+    def _clear(self) -> None:
+        self.place: dict[str, int] = {}
+        self.starts, self.ids = array("q", [0]), array("i")
+
+    def _add(self, chunks: list[str]) -> None:
         """The model puts a marker before every text, so a chunk goes in without its first one."""
-        out = self.model.encode([c[1:].replace(MARK, " ") for c in chunks], num_threads=1)
+        found = self.model.encode([c[1:].replace(MARK, " ") for c in chunks], num_threads=1)
         if MARK in chunks:  # An empty text would have no marker.
-            out[chunks.index(MARK)] = self.model.encode("a ")[len(self.model.encode("a")):]
-        return out
+            found[chunks.index(MARK)] = self.model.encode("a ")[len(self.model.encode("a")):]
+        self.place.update(zip(chunks, range(len(self.place), len(self.place) + len(chunks))))
+        self.ids.extend(chain.from_iterable(found))
+        self.starts.extend(accumulate(map(len, found[1:]), initial=self.starts[-1] + len(found[0])))
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        """The ids of each text, as the model itself gives them."""
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each text has, and all ids in order, as the model itself gives them."""
         if not self.separate:
-            yield from self.model.encode(texts, num_threads=1)
-            return
+            found = self.model.encode(texts, num_threads=1)
+            return np.array([len(x) for x in found], np.int64), np.fromiter(chain.from_iterable(found), np.int32)
         cut = [_CHUNK.findall(self.model.normalize(t)) for t in texts]
-        new = list({c for chunks in cut for c in chunks} - self.ids.keys())
-        self.ids.update(zip(new, self._segmented(new)))
-        for chunks in cut:
-            yield list(chain.from_iterable(map(self.ids.__getitem__, chunks)))
-        for c in new:
-            if len(c) > self.longest:
-                del self.ids[c]
-        if len(self.ids) > self.most:
-            self.ids.clear()
+        if len(self.place) > self.most:
+            self._clear()
+        if new := [c for c in set(chain.from_iterable(cut)) if c not in self.place]:
+            self._add(new)
+        at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(cut)), np.int64)
+        starts = np.array(self.starts)
+        first, sizes = starts[at], starts[at + 1] - starts[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = np.array(self.ids, np.int32)[np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)]
+        return np.diff(ends[np.concatenate([[0], np.cumsum([len(c) for c in cut])]).astype(int)]), ids
 
 
 def _runs(sizes: np.ndarray, most: int) -> Iterator[slice]:
-    """Consecutive rows of about ``most`` characters or ids together."""
+    """Consecutive rows of about ``most`` bytes together."""
     start, held = 0, 0
     for i, size in enumerate(sizes.tolist()):
         held += size
@@ -84,19 +96,16 @@ def token_ids(text: Column, model_path: str | None = None) -> Column:
     ``model_path``: a SentencePiece model that the driver can read (it is sent to the tasks);
     by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
-    model, tables = _model_bytes(model_path), []
+    model = _model_bytes(model_path)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables.append(ChunkTable(model))
+        table = ChunkTable(model)
         for column in batches:
-            sizes = np.array([len(x or "") for x in column.to_pylist()], int)
-            counts, values = [], [np.empty(0, np.int32)]
-            for run in _runs(sizes, 1 << 20):
-                for ids in tables[-1].encode([x or "" for x in column[run.start:run.stop].to_pylist()]):
-                    counts.append(len(ids))
-                    values.append(np.array(ids, np.int32))
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values)))
+            sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+            found = [table.encode([x or "" for x in column[run].to_pylist()]) for run in _runs(sizes, 4 << 20)]
+            counts = np.concatenate([[0], *(c for c, _ in found)])
+            ids = np.concatenate([np.empty(0, np.int32), *(i for _, i in found)])
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(ids))
 
     return F.arrow_udf(encode, "array<int>")(text)
 
