@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from copyproof.session import work_dir
+
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Means and deviations per segment, weighted so that a dot product gives the bound."""
@@ -69,15 +71,13 @@ def _search(block: QueryBlock, ids: np.ndarray, vectors: np.ndarray, k: int, bes
 
 def _vectors(column: pa.Array, scale: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """By length: row numbers and floor(scale * x) of the vectors without missing or non-finite parts."""
-    rows, by_length = column.to_pylist(), {}
-    for i, v in enumerate(rows):
-        if v is not None and None not in v:
-            by_length.setdefault(len(v), []).append(i)
-    out = {}
-    for length, at in by_length.items():
-        values = np.array([rows[i] for i in at], np.float64).reshape(len(at), length)
+    ends, every = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False).astype(np.float64)  # missing parts are NaN
+    there, lengths, out = column.is_valid().to_numpy(zero_copy_only=False), np.diff(ends), {}
+    for length in np.unique(lengths[there]).tolist():
+        at = np.flatnonzero(there & (lengths == length))
+        values = every[ends[at][:, None] + np.arange(length)]
         fine = np.isfinite(values).all(1)
-        out[length] = np.array(at)[fine], np.floor(values[fine] * scale)
+        out[length] = at[fine], np.floor(values[fine] * scale)
     return out
 
 
@@ -92,7 +92,8 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int = 10, i
     Rows that repeat a query's id count as one query, the first by vector; rows that
     repeat a candidate's id are told apart only by score.  Queries are taken in blocks
     of at most about ``block_rows``, each of which passes once over the candidates;
-    every task keeps ``k`` results per query.
+    every task keeps ``k`` results per query.  The driver holds one block at a time: with
+    several, each block's results are written before the next one is read.
     Returns ``query_id``, ``rank``, the candidate's id column and ``score``.
     """
     pairs = f"query_id long, {id_column} long, score long"
@@ -117,7 +118,7 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int = 10, i
                          pa.array(scores.astype(np.int64))], names=["query_id", id_column, "score"])
         return search
 
-    found = None
+    folder = work_dir(candidates.sparkSession, "nearest") if blocks > 1 else None
     for b in range(blocks):
         part = wanted.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b) if blocks > 1 else wanted
         rows = pa.table({"id": [], "v": []}) if part.isEmpty() else part.toArrow()
@@ -127,8 +128,11 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int = 10, i
             once = [i for n, i in enumerate(order) if not n or ids[at[order[n - 1]]] != ids[at[i]]]
             if once:
                 shared[length] = QueryBlock([ids[at[i]] for i in once], vectors[once], resolutions)
-        results = own.mapInArrow(searcher(shared), pairs)
-        found = results if found is None else found.unionAll(results)
+        found = own.mapInArrow(searcher(shared), pairs)
+        if folder:
+            found.write.mode("append").parquet(folder)
+    if folder:
+        found = candidates.sparkSession.read.parquet(folder)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc(id_column))
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", id_column, "score"))
