@@ -79,28 +79,33 @@ def _versions(text: Column) -> Column:
     return F.regexp_extract_all(_normal(text), F.lit(r"(?<=version )[0-9]+(?:\.[0-9]+)*|[0-9]+(?:\.[0-9]+)+|(?<=cc0 |by |sa |nc )[0-9]+"), 0)
 
 
+def _key(text: str = "text") -> Column:
+    """Texts travel by this digest, as a paragraph may be long."""
+    return F.unhex(F.md5(text)).alias("key")
+
+
 def _weights(texts: DataFrame, rarity: DataFrame) -> DataFrame:
-    """Unit-length TF-IDF vectors as rows of ``text``, ``term`` and ``weight``."""
-    counts = texts.select("text", F.explode(_terms(F.col("text"))).alias("term")).groupBy("text", "term").count()
-    weights = counts.join(rarity, "term").select("text", "term", (F.col("count") * F.col("idf")).alias("w"))
-    norms = weights.groupBy("text").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
-    return weights.join(norms, "text").select("text", "term", (F.col("w") / F.col("norm")).alias("weight"))
+    """Unit-length TF-IDF vectors of texts as rows of ``key``, ``term`` and ``weight``."""
+    counts = texts.select(_key(), F.explode(_terms(F.col("text"))).alias("term")).groupBy("key", "term").count()
+    weights = counts.join(rarity, "term").select("key", "term", (F.col("count") * F.col("idf")).alias("w"))
+    norms = weights.groupBy("key").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
+    return weights.join(norms, "key").select("key", "term", (F.col("w") / F.col("norm")).alias("weight"))
 
 
 def match_notices(texts: DataFrame, notices: list[tuple[str, ...]] = NOTICES, threshold: float = 0.6) -> DataFrame:
-    """Notices that each distinct ``text`` matches: ``text``, ``notice`` (its number), ``part`` and ``score``."""
+    """Notices that each distinct ``text`` matches: its ``key``, ``notice`` (the number), ``part`` and ``score``."""
     known = texts.sparkSession.createDataFrame(
         [(n, k, text) for n, (_, *parts) in enumerate(notices) for k, text in enumerate(parts)], "notice int, part int, text string")
     own, every = texts.distinct(), texts.unionByName(known.select("text")).distinct()
     total = F.broadcast(every.agg(F.count(F.lit(1)).alias("total")))
     rarity = (every.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").count()
               .join(total).select("term", (1 + F.log((1 + F.col("total")) / (1 + F.col("count")))).alias("idf")))
-    names = known.select("notice", "part", F.col("text").alias("known"))
+    names = known.select("notice", "part", _key().alias("known"), _versions(F.col("text")).alias("wanted"))
     sent = F.broadcast(_weights(known.select("text").distinct(), rarity).toDF("known", "term", "other"))
-    scores = (_weights(own, rarity).join(sent, "term").groupBy("text", "known")
+    scores = (_weights(own, rarity).join(sent, "term").groupBy("key", "known")
               .agg(F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("score")).where(F.col("score") >= threshold))
-    return (scores.where(F.size(F.array_except(_versions(F.col("known")), _versions(F.col("text")))) == 0)
-            .join(F.broadcast(names), "known").select("text", "notice", "part", "score"))
+    return (scores.join(F.broadcast(names), "known").join(own.select(_key(), _versions(F.col("text")).alias("named")), "key")
+            .where(F.size(F.array_except("wanted", "named")) == 0).select("key", "notice", "part", "score"))
 
 
 def stated_licenses(files: DataFrame, threshold: float = 0.6) -> DataFrame:
@@ -121,7 +126,7 @@ def stated_licenses(files: DataFrame, threshold: float = 0.6) -> DataFrame:
     said_texts = said.select("path", F.explode("blocks").alias("text"))
     licences = spark.createDataFrame([(n, name, len(parts)) for n, (name, *parts) in enumerate(NOTICES)],
                                      "notice int, license string, parts int")
-    matched = (said_texts.join(match_notices(said_texts.select("text"), threshold=threshold), "text")
+    matched = (said_texts.select("path", _key()).join(match_notices(said_texts.select("text"), threshold=threshold), "key")
                .groupBy("path", "notice", "part").agg(F.max("score").alias("score"))
                .groupBy("path", "notice").agg(F.sum("score").alias("sum"), F.count(F.lit(1)).alias("found"))
                .join(F.broadcast(licences), "notice").where("found = parts")
