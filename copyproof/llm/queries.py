@@ -13,7 +13,7 @@ from copyproof.llm.pages import extract_main_text
 from copyproof.llm.pii import KINDS, personal_data
 from copyproof.llm.quality import fit_quality, quality_score
 from copyproof.llm.repeats import without_repeats
-from copyproof.llm.tokens import decoded_text, tokenized
+from copyproof.llm.tokens import tokenized
 from copyproof.llm.vector_search import top_inner_products
 from copyproof.sources.tables import parquet_table
 
@@ -86,8 +86,7 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, and digests of its token ids and of the text that they stand for."""
-    docs = tokenized(parquet_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
-    docs = docs.withColumn("decoded", decoded_text(F.col("ids")))
+    docs = tokenized(parquet_table(spark, folder, "documents").select("doc_id", "text"), decoded_column="decoded")
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -90,24 +90,17 @@ def _model_bytes(path: str | None) -> bytes:
         return file.read()
 
 
-def token_ids(text: Column, model_path: str | None = None) -> Column:
-    """The ids of each whole text, without begin and end ids; a missing text has none, like an empty one.
+def _encoded(table: ChunkTable, column: pa.Array) -> pa.Array:
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    found = [table.encode([x or "" for x in column[run].to_pylist()]) for run in _runs(sizes, 2 << 20)]
+    counts = np.concatenate([[0], *(c for c, _ in found)])
+    ids = np.concatenate([np.empty(0, np.int32), *(i for _, i in found)])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(ids))
 
-    ``model_path``: a SentencePiece model that the driver can read (it is sent to the tasks);
-    by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
-    """
-    model = _model_bytes(model_path)
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = ChunkTable(model)
-        for column in batches:
-            sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
-            found = [table.encode([x or "" for x in column[run].to_pylist()]) for run in _runs(sizes, 4 << 20)]
-            counts = np.concatenate([[0], *(c for c, _ in found)])
-            ids = np.concatenate([np.empty(0, np.int32), *(i for _, i in found)])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(ids))
-
-    return F.arrow_udf(encode, "array<int>")(text)
+def _decoded(model: SentencePieceProcessor, column: pa.Array) -> pa.Array:
+    values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    return pa.array((model.decode(values[a:b].tolist()) if b > a else "" for a, b in zip(ends, ends[1:])), pa.string())
 
 
 def decoded_text(ids: Column, model_path: str | None = None) -> Column:
@@ -117,14 +110,30 @@ def decoded_text(ids: Column, model_path: str | None = None) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
         for column in batches:
-            values = column.values.to_numpy(zero_copy_only=False)
-            ends = column.offsets.to_numpy()
-            yield pa.array([processor.decode(values[a:b].tolist()) if b > a else "" for a, b in zip(ends, ends[1:])], pa.string())
+            yield _decoded(processor, column)
 
     return F.arrow_udf(decode, "string")(ids)
 
 
-def tokenized(docs: DataFrame, model_path: str | None = None, text_column: str = "text",
-              ids_column: str = "ids") -> DataFrame:
-    """All rows and columns of ``docs`` with the ids of its texts in ``ids_column``, which replaces one of that name."""
-    return docs.withColumn(ids_column, token_ids(F.col(text_column).cast("string"), model_path))
+def tokenized(docs: DataFrame, model_path: str | None = None, text_column: str = "text", ids_column: str = "ids",
+              decoded_column: str | None = None) -> DataFrame:
+    """All rows and columns of ``docs`` with the ids of its whole texts, without begin and end ids, in ``ids_column``.
+
+    A missing text has no ids, like an empty one.  ``decoded_column``, if named, holds what
+    the model decodes from the ids, to see what a training run will see.  Columns of these
+    names are replaced.  ``model_path`` is a SentencePiece model that the driver can read
+    (it is sent to the tasks); by default ``piece_bpe_32k.model`` in the folder that
+    TOKENIZER_DIR names.
+    """
+    model = _model_bytes(model_path)
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = ChunkTable(model)
+        for column in batches:
+            ids = _encoded(table, column)
+            texts = _decoded(table.model, ids) if decoded_column else pa.nulls(len(ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, texts], ["ids", "text"])
+
+    coded = F.arrow_udf(encode, "struct<ids: array<int>, text: string>")(F.col(text_column).cast("string"))
+    rows = docs.select("*", coded.alias("_coded")).withColumn(ids_column, F.col("_coded.ids"))
+    return (rows.withColumn(decoded_column, F.col("_coded.text")) if decoded_column else rows).drop("_coded")

@@ -42,5 +42,7 @@ def test_rows_keep_their_columns(spark, path):
     expected = [model.encode(t or "") for t in texts]
     assert [r["ids"] for r in got] == expected and [r["text"] for r in got] == texts
     assert [r["decoded"] for r in got] == [model.decode(i) if i else "" for i in expected]
+    both = tokenized(table, path, decoded_column="text").orderBy("id").collect()
+    assert [r["ids"] for r in both] == expected and [r["text"] for r in both] == [r["decoded"] for r in got]
     assert tokenized(table.limit(0)).count() == 0
     assert [r[0] for r in spark.createDataFrame([(None,), ([],)], "ids array<int>").select(decoded_text(F.col("ids"))).collect()] == ["", ""]
