@@ -84,27 +84,27 @@ def _key(text: str = "text") -> Column:
     return F.unhex(F.md5(text)).alias("key")
 
 
-def _weights(texts: DataFrame, rarity: DataFrame) -> DataFrame:
-    """Unit-length TF-IDF vectors of texts as rows of ``key``, ``term`` and ``weight``."""
-    counts = texts.select(_key(), F.explode(_terms(F.col("text"))).alias("term")).groupBy("key", "term").count()
-    weights = counts.join(rarity, "term").select("key", "term", (F.col("count") * F.col("idf")).alias("w"))
-    norms = weights.groupBy("key").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
-    return weights.join(norms, "key").select("key", "term", (F.col("w") / F.col("norm")).alias("weight"))
-
-
 def match_notices(texts: DataFrame, notices: list[tuple[str, ...]] = NOTICES, threshold: float = 0.6) -> DataFrame:
     """Notices that each distinct ``text`` matches: its ``key``, ``notice`` (the number), ``part`` and ``score``."""
     known = texts.sparkSession.createDataFrame(
         [(n, k, text) for n, (_, *parts) in enumerate(notices) for k, text in enumerate(parts)], "notice int, part int, text string")
-    own, every = texts.distinct(), texts.unionByName(known.select("text")).distinct()
-    total = F.broadcast(every.agg(F.count(F.lit(1)).alias("total")))
-    rarity = (every.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").count()
-              .join(total).select("term", (1 + F.log((1 + F.col("total")) / (1 + F.col("count")))).alias("idf")))
-    names = known.select("notice", "part", _key().alias("known"), _versions(F.col("text")).alias("wanted"))
-    sent = F.broadcast(_weights(known.select("text").distinct(), rarity).toDF("known", "term", "other"))
-    scores = (_weights(own, rarity).join(sent, "term").groupBy("key", "known")
-              .agg(F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("score")).where(F.col("score") >= threshold))
-    return (scores.join(F.broadcast(names), "known").join(own.select(_key(), _versions(F.col("text")).alias("named")), "key")
+    own = texts.select(_key(), "text").dropDuplicates(["key"])
+    every = own.unionByName(known.select(_key(), "text"))
+    counts = (every.select("key", F.explode(_terms(F.col("text"))).alias("term")).groupBy("key", "term").count().checkpoint())
+
+    # Unit-length TF-IDF vectors as rows of key, term and weight.
+    total = counts.agg(F.count_distinct("key")).first()[0]
+    rarity = counts.groupBy("term").agg((1 + F.log((1 + F.lit(total)) / (1 + F.count(F.lit(1))))).alias("idf"))
+    weights = counts.join(rarity, "term").select("key", "term", (F.col("count") * F.col("idf")).alias("w"))
+    norms = weights.groupBy("key").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
+    weights = weights.join(norms, "key").select("key", "term", (F.col("w") / F.col("norm")).alias("weight"))
+
+    names = F.broadcast(known.select("notice", "part", _key().alias("known"), _versions(F.col("text")).alias("wanted")))
+    sent = F.broadcast(weights.toDF("known", "term", "other").join(names, "known", "left_semi"))
+    scores = (weights.join(sent, "term").groupBy("key", "known")
+              .agg(F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("score")).where(F.col("score") >= threshold).checkpoint())
+    named = own.join(scores.select("key").distinct(), "key", "left_semi").select("key", _versions(F.col("text")).alias("named"))
+    return (scores.join(names, "known").join(named, "key")
             .where(F.size(F.array_except("wanted", "named")) == 0).select("key", "notice", "part", "score"))
 
 
