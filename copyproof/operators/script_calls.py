@@ -31,10 +31,10 @@ INTERVAL = re.compile(r"INTERVAL\s*'([0-9]+)'\s*(DAY|MONTH|YEAR|HOUR|MINUTE)\b(?
 
 
 class _Bracket:
-    """An open bracket: the call it belongs to, its text so far and its arguments' ends."""
+    """An open bracket: the call it belongs to, its text so far, its arguments' ends and its open CASE expressions."""
 
     def __init__(self, call: str | None, head: str):
-        self.call, self.head, self.parts, self.ends = call, head, [], []
+        self.call, self.head, self.parts, self.ends, self.cases = call, head, [], [], 0
 
     def text(self) -> str:
         return self.head + "".join(self.parts)
@@ -97,8 +97,9 @@ def rewrite_calls(text: str) -> tuple[str, int]:
         else:
             if token == ";":
                 close_all()
-            elif token == "," or word == "IN":
+            elif token == "," or word == "IN" and top.call == "POSITION" and not top.cases:
                 top.ends.append((len(top.parts), word))
+            top.cases += (word == "CASE") - (word == "END")
             open_[-1].parts.append(token)
         before = word
     close_all()

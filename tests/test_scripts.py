@@ -202,6 +202,9 @@ def test_long_and_deep_calls():
     deep = "NVL(" * 5000 + "x" + ",1)" * 5000
     assert rewrite_calls(deep) == ("COALESCE(" * 5000 + "x" + ", 1)" * 5000, 5000)
     assert rewrite_calls("NVL(" * 100_000)[1] == 0
+    amount = "CASE WHEN k IN ('A', 'B') THEN amt END"
+    assert rewrite_calls(f"ZEROIFNULL({amount})") == (f"COALESCE({amount}, 0)", 1)
+    assert rewrite_calls(f"POSITION({amount} IN t)") == (f"LOCATE({amount}, t)", 1)
 
 
 def test_tables_and_procedures_of_a_script():
