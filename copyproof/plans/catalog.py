@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copyproof.operators import catalog as cat
+from copyproof.operators import fit
 from copyproof.operators import keys as ky
 from copyproof.operators import many_tables as mt
 from copyproof.operators import reconcile as rc
@@ -263,3 +264,63 @@ def split_key_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     found = [(n, i, *r) for n, key in (("staff_source", "emp_no"), ("entity_feed", "entity_id"))
              for i, r in enumerate(ky.key_ranges(parquet_table(spark, base_dir, n), key), 1)]
     return spark.createDataFrame(found, "table_name string, range_no int, lower string, upper string, n_rows bigint")
+
+
+def check_values_fit_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored source values that the target's column types cannot hold, counted per column and problem.
+
+    The rows that hold them are set aside first, each with its table, columns and problems.
+    """
+    rows = fit.misfit_rows(parquet_table(spark, base_dir, "table_rows"), fit.target_types(_inventory(spark, base_dir)))
+    aside = spark.read.parquet(write_run(rows, work_dir(spark, "check_values_fit_target"), "r0001", "quarantine"))
+    column = ["source_schema", "source_table", "target_schema", "target_table", "column_name", "problem"]
+    return (aside.select(*column[:4], F.inline("faults")).groupBy(*column).agg(F.count(F.lit(1)).alias("n_values"))
+            .select("source_table", "target_table", "column_name", "problem", "n_values"))
+
+
+CHECK_VALUES_FIT_TARGET_SQL = f"""
+WITH tabs AS (SELECT DISTINCT system, schema_name AS sch, table_name AS tab FROM {_USER_INV}),
+exact AS (
+    SELECT s.sch AS s_sch, s.tab AS s_tab, t.sch AS t_sch, t.tab AS t_tab
+    FROM (SELECT *, row_number() OVER (PARTITION BY tab ORDER BY sch) AS rn FROM tabs WHERE system = 'source') s
+    JOIN (SELECT *, row_number() OVER (PARTITION BY tab ORDER BY sch) AS rn FROM tabs WHERE system = 'target') t
+      USING (tab, rn)),
+alone AS (
+    SELECT *, row_number() OVER (PARTITION BY system, lower(tab) ORDER BY tab, sch) AS rn FROM tabs
+    WHERE (system = 'source' AND (sch, tab) NOT IN (SELECT (s_sch, s_tab) FROM exact))
+       OR (system = 'target' AND (sch, tab) NOT IN (SELECT (t_sch, t_tab) FROM exact))),
+pairs AS (
+    SELECT * FROM exact UNION ALL
+    SELECT s.sch, s.tab, t.sch, t.tab FROM alone s JOIN alone t ON lower(s.tab) = lower(t.tab) AND s.rn = t.rn
+    WHERE s.system = 'source' AND t.system = 'target'),
+types AS (
+    SELECT DISTINCT ON (s_sch, s_tab, s.column_name) s_sch, s_tab, t_tab, s.column_name, t.data_type AS ty,
+           t.length AS len, coalesce(t.scale, 0) AS sc
+    FROM pairs JOIN {_USER_INV} s ON s.system = 'source' AND s.schema_name = s_sch AND s.table_name = s_tab
+    JOIN {_USER_INV} t ON t.system = 'target' AND t.schema_name = t_sch AND t.table_name = t_tab
+     AND lower(t.column_name) = lower(s.column_name)
+    ORDER BY s_sch, s_tab, s.column_name, ty, len NULLS LAST, sc),
+cells AS (SELECT table_ref, unnest(cells) AS c FROM table_rows),
+vals AS (
+    SELECT types.*, c.value AS v, regexp_full_match(c.value, '[+-]?[0-9]+([.][0-9]+)?') AS is_number,
+           split_part(c.value, '.', 1) AS whole, split_part(c.value, '.', 2) AS part
+    FROM cells JOIN types ON table_ref = s_sch || '.' || s_tab AND c.name = column_name WHERE c.value IS NOT NULL),
+found AS (
+    SELECT *, CASE
+        WHEN ty IN ('VARCHAR', 'CHARACTER', 'CLOB') THEN CASE WHEN length(v) > len THEN 'too_long' END
+        WHEN ty = 'DATE' THEN CASE WHEN NOT regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR try_strptime(v, '%Y-%m-%d') IS NULL
+            THEN 'malformed' END
+        WHEN ty = 'TIMESTAMP' THEN CASE WHEN NOT regexp_full_match(v, '[0-9]{{4}}(-[0-9]{{2}}){{2}} [0-9]{{2}}(:[0-9]{{2}}){{2}}([.][0-9]+)?')
+            OR try_strptime(left(v, 19), '%Y-%m-%d %H:%M:%S') IS NULL THEN 'malformed' END
+        WHEN ty NOT IN ('DECIMAL', 'BYTEINT', 'SMALLINT', 'INTEGER', 'BIGINT') THEN NULL
+        WHEN NOT is_number THEN 'malformed'
+        WHEN ty = 'DECIMAL' AND length(ltrim(ltrim(whole, '+-'), '0')) > len - sc THEN 'out_of_range'
+        WHEN ty = 'BYTEINT' AND TRY_CAST(whole AS TINYINT) IS NULL THEN 'out_of_range'
+        WHEN ty = 'SMALLINT' AND TRY_CAST(whole AS SMALLINT) IS NULL THEN 'out_of_range'
+        WHEN ty = 'INTEGER' AND TRY_CAST(whole AS INTEGER) IS NULL THEN 'out_of_range'
+        WHEN ty = 'BIGINT' AND TRY_CAST(whole AS BIGINT) IS NULL THEN 'out_of_range'
+        WHEN regexp_matches(substr(part, 1 + CASE WHEN ty = 'DECIMAL' THEN sc ELSE 0 END), '[1-9]') THEN 'rounded' END AS problem
+    FROM vals)
+SELECT s_tab AS source_table, t_tab AS target_table, column_name, problem, count(*) AS n_values
+FROM found WHERE problem IS NOT NULL GROUP BY s_sch, s_tab, t_tab, column_name, problem
+"""

@@ -46,7 +46,7 @@ def mid_dir(data_root) -> str:
 
 TABLES = ["msg_header", "entity_feed", "entity_detail", "approvals", "entity_history",
           "registry_periods", "staff_source", "staff_target", "column_inventory",
-          "compare_manifest", "scripts", "run_log"]
+          "compare_manifest", "scripts", "run_log", "table_rows"]
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
