@@ -7,8 +7,10 @@ import re
 from pyspark.sql import functions as F
 
 from copyproof.operators import scripts as sc
-from copyproof.operators.script_calls import converted_calls, rewrite_calls, used_objects
+from copyproof.operators.script_calls import converted_calls, rewrite_calls
+from copyproof.operators.script_tables import script_objects
 from copyproof.plans import scripts as plans
+from tests.plain_scripts import used_objects
 
 
 def clean_reference(text: str) -> str:
@@ -207,7 +209,7 @@ def test_long_and_deep_calls():
     assert rewrite_calls(f"POSITION({amount} IN t)") == (f"LOCATE({amount}, t)", 1)
 
 
-def test_tables_and_procedures_of_a_script():
+def test_tables_and_procedures_of_a_script(spark):
     # Made-up statements for the test.
     cases = {
         "select trim(BOTH FROM a.b), EXTRACT(YEAR FROM t.c) FROM s.t x, (SELECT q FROM s.u) y, s.v WHERE a.b = 1":
@@ -220,9 +222,30 @@ def test_tables_and_procedures_of_a_script():
             {("S.LOG", "call")},
         "CREATE MULTISET VOLATILE TABLE x.y AS (SELECT 1 FROM\r\n z.z JOIN z . y ON 1 = 1); DROP TABLE x.z":
             {("X.Y", "write"), ("Z.Z", "read"), ("Z.Y", "read")},
-        "INSERT INTO s.h (a, b) SELECT a.c, b.d FROM local_table, s.h": {("S.H", "write"), ("S.H", "read")}}
-    for text, expected in cases.items():
-        assert used_objects(text) == expected, text
+        "INSERT INTO s.h (a, b) SELECT a.c, b.d FROM local_table, s.h": {("S.H", "write"), ("S.H", "read")},
+        "SELECT 1 FROM (s.a JOIN s.b ON s.a.x = 1), ((s.c)), \"s;x\".\"from y\"":
+            {("S.A", "read"), ("S.B", "read"), ("S.C", "read"), ("S;X.FROM Y", "read")},
+        "a ) b) SELECT 1 FROM x.y; ; 'FROM x.z": {("X.Y", "read")}}
+    df = spark.createDataFrame([*enumerate(cases), (98, ""), (99, None)], "script_id int, text string")
+    got = script_objects(df).groupBy("script_id").agg(F.collect_list(F.struct("object_name", "usage")).alias("used")).collect()
+    assert {r["script_id"]: sorted(map(tuple, r["used"])) for r in got} == {i: sorted(c) for i, c in enumerate(cases.values())}
+
+
+def test_stored_scripts_name_the_tables_that_a_plain_walk_finds(spark, mid_dir):
+    expected = {(r["script_id"], *used) for r in spark.read.parquet(f"{mid_dir}/scripts.parquet").collect() for used in used_objects(r["text"])}
+    got = [tuple(r) for r in plans.map_script_tables(spark, mid_dir).collect()]
+    assert len(got) == len(expected) > 0 and set(got) == expected
+
+
+def test_units_cover_every_script_and_share_no_table(spark, mid_dir):
+    units = {r["script_id"]: r for r in plans.group_migration_units(spark, mid_dir).collect()}
+    used = plans.map_script_tables(spark, mid_dir).where("usage != 'call'").collect()
+    assert len(units) == spark.read.parquet(f"{mid_dir}/scripts.parquet").count()
+    by_table = {}
+    for r in used:
+        by_table.setdefault(r["object_name"], set()).add(units[r["script_id"]]["unit_id"])
+    assert all(len(u) == 1 for u in by_table.values())
+    assert sum(r["n_tables"] for r in units.values() if r["script_id"] == r["unit_id"]) == len(by_table)
 
 
 def test_headers_and_random_numbers_keep_their_meaning(spark):
