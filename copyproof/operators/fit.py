@@ -75,10 +75,13 @@ def misfit_rows(rows: DataFrame, types: DataFrame) -> DataFrame:
     per_table = per_table.withColumn("table_ref", F.concat_ws(".", "source_schema", "source_table"))
 
     def fault(cell: Column) -> Column:
-        kind = F.try_element_at("_types", cell["name"])
+        kind = cell["type"]
         return F.struct(cell["name"].alias("column_name"),
                         value_problem(cell["value"], kind["data_type"], kind["length"], kind["scale"]).alias("problem"))
 
-    faults = F.filter(F.transform("cells", fault), lambda f: f["problem"].isNotNull())
+    # Types are looked up once per cell, before the checks that read them many times.
+    typed = F.transform("cells", lambda c: F.struct(c["name"].alias("name"), c["value"].alias("value"),
+                                                    F.try_element_at("_types", c["name"]).alias("type")))
+    faults = F.filter(F.transform(typed, fault), lambda f: f["problem"].isNotNull())
     return (rows.select("table_ref", "cells").join(per_table, "table_ref").select(*tables, "cells", faults.alias("faults"))
             .where(F.size("faults") > 0))
