@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 from copyproof.functions.canonical import row_fingerprint_col
 from copyproof.operators import copies as cp
 from copyproof.operators import reconcile as rc
-from copyproof.session import work_dir
+from copyproof.session import table_path, work_dir
 from copyproof.sources.runstore import append_audit, read_run, write_run
-from copyproof.sources.tables import parquet_table
+from copyproof.sources.tables import parquet_table, read_if_stored
 
 STAFF_KEY = ["emp_no"]
 
@@ -141,19 +141,10 @@ def row_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
     return src.select("emp_no", row_fingerprint_col(src).alias("fingerprint"))
 
 
-def _load_or_none(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
-    try:
-        df = parquet_table(spark, base_dir, name)
-        df.schema
-    except Exception:
-        return None
-    return df
-
-
 def table_checksum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order-independent checksum per side and whether they agree; a side that fails never matches."""
-    return rc.table_checksum(_load_or_none(spark, base_dir, "staff_source"),
-                             _load_or_none(spark, base_dir, "staff_target"))
+    return rc.table_checksum(read_if_stored(spark, table_path(base_dir, "staff_source")),
+                             read_if_stored(spark, table_path(base_dir, "staff_target")))
 
 
 TABLE_CHECKSUM_SQL = f"""

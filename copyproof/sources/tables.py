@@ -86,11 +86,17 @@ def parquet_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet table, or None when nothing is stored there; any other read error is raised."""
+    """A Parquet table, or None when nothing is stored there; any other read error is raised.
+
+    The folder is looked up first, as a failed read would make listeners of the session log it.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
 
