@@ -51,11 +51,11 @@ def audit_row(taken: DataFrame, history: DataFrame, run_id: str, mark: int) -> D
         F.coalesce(F.col("_top"), F.lit(mark)).cast("bigint").alias("new_mark"), F.lit("OK").alias("result"))
 
 
-def versions_after(history: DataFrame, rows: DataFrame, header: DataFrame) -> DataFrame:
-    """The history after gated feed rows: their documents opened, and corrected ones closed, old and new alike."""
+def versions_after(history: DataFrame, rows: DataFrame, header: DataFrame, closing: DataFrame) -> DataFrame:
+    """The history after gated feed rows and their closers: documents opened, and corrected ones closed, old and new alike."""
     opened = hi.open_versions(rows, header, history)
     every = history.select(*hi.HISTORY_COLUMNS).unionByName(opened.select(*hi.HISTORY_COLUMNS))
-    return hi.close_corrected(every, hi.closers(rows, header)).select(*hi.HISTORY_COLUMNS)
+    return hi.close_corrected(every, closing).select(*hi.HISTORY_COLUMNS)
 
 
 # ---------------------------------------------------------------- detail rows
@@ -132,8 +132,8 @@ def apply_load(spark: SparkSession, feed: DataFrame, detail: DataFrame, header:
     mark = hi.high_water_mark(history, floor)
     gated = gated_rows(feed, approvals, mark, block_list)
     rows = stored(gated.select(*[c for c in gated.columns if c in LOAD_COLUMNS]), "taken")
-    versions = stored(versions_after(history, rows, header), "history")
-    closing = hi.closers(rows, header)
+    closing = stored(hi.closers(rows, header), "closers")
+    versions = stored(versions_after(history, rows, header, closing), "history")
     details = open_details(detail, versions.where(F.col("load_id") > mark), closing)
     before = loaded(spark, root, "detail")
     stored(details if before is None else close_details(before, closing).unionByName(details), "detail")

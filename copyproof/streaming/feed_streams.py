@@ -160,27 +160,37 @@ def stream_into_history(stream: DataFrame, header: DataFrame, approvals: DataFra
 
         new = stored(batch.where(F.col("load_id") > floor).select(*loads.LOAD_COLUMNS), "rows")
         rows = spark.read.parquet(os.path.join(root, "rows")).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        own = rows.join(new.select("doc_id"), "doc_id", "left_semi")
+        first = batch_id == 0  # all rows so far are its own, so it touches and needs every one of them
+        own = new if first else rows.join(new.select("doc_id"), "doc_id", "left_semi")
         corrected = F.col("corrects_doc_id").alias("doc_id")
         touched = stored(own.select("doc_id").unionAll(own.select(corrected)).where("doc_id is not null").distinct(), "touched")
-        correcting = rows.join(touched.select(F.col("doc_id").alias("corrects_doc_id")), "corrects_doc_id", "left_semi")
-        needed = rows.join(touched.unionAll(correcting.select("doc_id")), "doc_id", "left_semi")
-        versions = loads.versions_after(history.join(touched, "doc_id", "left_semi"),
-                                        loads.gated_rows(needed, approvals, floor, block_list), header)
-        stored(versions.join(touched, "doc_id", "left_semi"), "versions")
+        needed = new
+        if not first:
+            correcting = rows.join(touched.select(F.col("doc_id").alias("corrects_doc_id")), "corrects_doc_id", "left_semi")
+            needed = rows.join(touched.unionAll(correcting.select("doc_id")), "doc_id", "left_semi")
+        taken = stored(loads.gated_rows(needed, approvals, floor, block_list), "taken")
+        versions = loads.versions_after(history.join(touched, "doc_id", "left_semi"), taken, header, hi.closers(taken, header))
+        stored(versions if first else versions.join(touched, "doc_id", "left_semi"), "versions")
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "_checkpoint"), continuous)
 
 
 def streamed_history(spark: SparkSession, root: str, history: DataFrame) -> DataFrame:
-    """The history with each touched document as its last micro-batch left it."""
+    """The history with each touched document as its last micro-batch left it.
+
+    All versions of the newest micro-batch count; only older ones are looked up.
+    """
     touched = read_if_stored(spark, os.path.join(root, "touched"))
     if touched is None:
         return history.select(*hi.HISTORY_COLUMNS)
     last = touched.groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
-    versions = spark.read.parquet(os.path.join(root, "versions")).join(last, ["doc_id", "batch_id"], "left_semi")
-    return (history.join(last, "doc_id", "left_anti").select(*hi.HISTORY_COLUMNS)
-            .unionByName(versions.select(*hi.HISTORY_COLUMNS)))
+    newest = touched.agg(F.max("batch_id")).first()[0]
+    versions = spark.read.parquet(os.path.join(root, "versions"))
+    kept = versions.where(F.col("batch_id") == newest).select(*hi.HISTORY_COLUMNS)
+    if newest:
+        older = versions.where(F.col("batch_id") < newest).join(last, ["doc_id", "batch_id"], "left_semi")
+        kept = kept.unionByName(older.select(*hi.HISTORY_COLUMNS))
+    return history.join(last, "doc_id", "left_anti").select(*hi.HISTORY_COLUMNS).unionByName(kept)
 
 
 # ------------------------------------------------------------ status per document

@@ -94,3 +94,10 @@ def test_documents_over_several_batches(spark, small_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/history/touched").select("batch_id").distinct().count() == 3
     streamed = fs.streamed_history(spark, f"{tmp_path}/history", t["entity_history"])
     assert sorted(map(str, streamed.collect())) == sorted(map(str, feed.apply_change_feed(spark, small_dir).collect()))
+
+
+def test_versions_of_the_newest_batch_are_not_looked_up(spark, small_dir):
+    from copyproof.plans import streams
+
+    plan = streams.stream_feed_to_history(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
