@@ -48,6 +48,7 @@ def script_objects(scripts: DataFrame, id_col: str = "script_id", text_col: str
     of a function.  An update of an alias writes the table behind it.
     """
     word, statement = F.col("word"), [id_col, "statement"]
+    is_name = word.rlike(r'[\p{L}\p{N}_$#"]\.[\p{L}\p{N}_$#"]')
     so_far = Window.partitionBy(*statement).orderBy("pos")
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
     in_bracket = Window.partitionBy(*statement, "depth").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
@@ -55,26 +56,36 @@ def script_objects(scripts: DataFrame, id_col: str = "script_id", text_col: str
     after = F.lead("word").over(so_far)
     words = statement_words(scripts, id_col, text_col).select(
         "*", (opened - closed).alias("depth"), F.lag("word").over(so_far).alias("prev"),
-        _latest(F.when(word != "(", word), before).alias("led_by"),
+        _latest(F.when(word != "(", F.col("pos")), before).alias("led_pos"),
+        _latest(F.when(word != "(", word.isin("FROM", "JOIN")), before).alias("led_by_list"),
         F.array(*[F.lag("word", i).over(so_far) for i in range(1, 5)]).alias("_four"),
         F.when(after == "AS", F.lead("word", 2).over(so_far)).otherwise(after).alias("alias"))
 
+    # Most words are neither names nor lead to one: only the others go on, with what is still needed of their neighbours.
+    telling = word.isin("(", ",", "JOIN", "USING", "INTO", "TABLE", "UPDATE", "CALL", "FROM", *LIST_ENDS) | is_name
+    words = words.where(telling | (F.col("prev") == "UPDATE")).select(
+        *statement, "pos", "word", "depth", F.when(F.col("prev").isin("DELETE", "INSERT", "MERGE", "UPDATE"), F.col("prev")).alias("prev"),
+        "led_pos", "led_by_list", F.array_contains("_four", "CREATE").alias("creates"), F.when(is_name, F.col("alias")).alias("alias"))
+
     # A comma leads to another table while the last of these words in its bracket opened a list.
     names_tables = word.isin("JOIN", "USING") | ((word == "FROM") & F.col("in_query"))
-    opens = F.when(names_tables | ((word == "(") & F.col("led_by").isin("FROM", "JOIN")), True).when(
+    opens = F.when(names_tables | ((word == "(") & F.col("led_by_list")), True).when(
         word.isin("(", *LIST_ENDS), False)
     words = words.withColumn("in_query", F.coalesce(_latest(F.when(word.isin("(", "SELECT", "SEL"), word != "("), in_bracket), F.lit(True)))
     words = words.withColumn("in_list", F.coalesce(_latest(opens, in_bracket), F.lit(False)))
     leads_to = (F.when(names_tables, F.when((word == "FROM") & (F.col("prev") == "DELETE"), "write").otherwise("read"))
                 .when((word == ",") & F.col("in_list"), "read")
                 .when((word == "INTO") & F.col("prev").isin("INSERT", "MERGE"), "write")
-                .when((word == "TABLE") & F.array_contains("_four", "CREATE"), "write")
+                .when((word == "TABLE") & F.col("creates"), "write")
                 .when(word == "UPDATE", "write").when(word == "CALL", "call").otherwise(""))
     bare = F.translate(word, '"', "")
     updated = F.collect_set(F.when(F.col("prev") == "UPDATE", bare)).over(Window.partitionBy(*statement))
-    words = words.select(*statement, "word", "alias", _latest(F.when(word != "(", leads_to), before).alias("usage"), updated.alias("_updated"))
+    leader = _latest(F.when(word != "(", F.struct("pos", leads_to.alias("usage"))), before)
+    words = words.select(*statement, "word", "alias", "led_pos", leader.alias("_leader"), updated.alias("_updated"))
 
-    named = words.where(F.col("usage").isin("read", "write", "call") & word.rlike(r'[\p{L}\p{N}_$#"]\.[\p{L}\p{N}_$#"]'))
+    # A word that leads to a table stands right before it, but for brackets.
+    named = words.where(is_name & (F.col("_leader.pos") == F.col("led_pos"))).withColumn("usage", F.col("_leader.usage"))
+    named = named.where(F.col("usage").isin("read", "write", "call"))
     behind = ~F.col("alias").isin(NOT_ALIASES) & F.array_contains("_updated", F.translate("alias", '"', "")) & (F.col("usage") != "call")
     usages = F.array("usage", F.when(behind, "write"))
     return (named.select(id_col, bare.alias("object_name"), F.explode(F.array_compact(usages)).alias("usage")).distinct())

@@ -254,3 +254,11 @@ def test_headers_and_random_numbers_keep_their_meaning(spark):
     assert once["converted_text"].startswith("CREATE OR REPLACE PROCEDURE a.b()\n")
     assert "(1 + FLOOR(RAND() * (10 - (1) + 1)))" in once["converted_text"]
     assert "blocks.transaction_begin" in once["rules_fired"]
+
+
+def test_only_names_and_words_around_them_are_followed_through_brackets(spark):
+    scripts = spark.createDataFrame([(1, "SELECT a FROM s.t")], "script_id int, text string")
+    lines = script_objects(scripts)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    windows = [i for i, line in enumerate(lines) if "Window [" in line]
+    by_bracket = max(i for i in windows if "depth" in lines[i])
+    assert any("Filter" in line for line in lines[by_bracket:max(windows)])
