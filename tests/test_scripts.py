@@ -262,3 +262,13 @@ def test_only_names_and_words_around_them_are_followed_through_brackets(spark):
     windows = [i for i, line in enumerate(lines) if "Window [" in line]
     by_bracket = max(i for i in windows if "depth" in lines[i])
     assert any("Filter" in line for line in lines[by_bracket:max(windows)])
+
+
+def test_words_between_a_leading_word_and_a_name_break_the_link(spark):
+    cases = {
+        "SELECT a FROM x s.t": set(), "SELECT a FROM ((s.t)) b": {("S.T", "read")}, "CALL x s.p": set(), "CALL s.p(a, s.b)": {("S.P", "call")},
+        "UPDATE b SET x = 1 FROM s.t b": {("S.T", "read"), ("S.T", "write")}, "INSERT INTO x s.t": set(),
+        "CREATE MULTISET VOLATILE TABLE s.t (a INT)": {("S.T", "write")}}
+    df = spark.createDataFrame(list(enumerate(cases)), "script_id int, text string")
+    got = {tuple(r) for r in script_objects(df).collect()}
+    assert got == {(i, *used) for i, found in enumerate(cases.values()) for used in found}
