@@ -65,7 +65,8 @@ PARENT_KEYS = ["entity_id", "doc_id", "body_id", "load_id"]
 
 
 def _detail_rows(detail: DataFrame) -> DataFrame:
-    return detail.where(F.col("op").isin("I", "A")).distinct()
+    """Distinct inserted and amended detail rows, dealt out by parent, as all later steps need them."""
+    return detail.where(F.col("op").isin("I", "A")).repartition(*PARENT_KEYS).distinct()
 
 
 def open_details(detail: DataFrame, parents: DataFrame, closing: DataFrame, order: str = "position") -> DataFrame:

@@ -225,3 +225,15 @@ def test_timeline_finds_the_version_of_every_day(spark):
     assert not joined & {(a["entity_no"], a["valid_from"], a["version_start"], a["office_id"], a["entity_name"])
                          for a in line}
     assert flatten_periods(r.limit(0)).count() == 0
+
+
+def test_details_are_moved_to_their_parents_once(spark):
+    key = "entity_id string, doc_id string, body_id int, load_id long"
+    detail, parents = spark.createDataFrame([], f"{key}, position int, op string"), spark.createDataFrame([], key)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = loads.details_without_parent(detail, parents)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2
