@@ -237,3 +237,14 @@ def test_details_are_moved_to_their_parents_once(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_closing_reads_the_history_once(spark):
+    versions = spark.createDataFrame([("d", "e", "NL", 1, None, "Y")], "doc_id string, entity_id string, country string, load_id long, "
+                                     "valid_to timestamp_ntz, is_current string")
+    day = dt.datetime(2024, 1, 2)
+    closing = spark.createDataFrame([("d", "e", "NL", n, day - dt.timedelta(n)) for n in (0, 1, 1, 2)],
+                                    "corrects_doc_id string, entity_id string, country string, load_id long, received_at timestamp_ntz")
+    out = hi.close_corrected(versions, closing)
+    assert out.first()["valid_to"] == dt.datetime(2023, 12, 30, 23, 59, 59)
+    assert out._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
