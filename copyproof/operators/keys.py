@@ -27,11 +27,15 @@ def _estimates(rows: DataFrame, sets: list[tuple[str, ...]], at_once: int = 100)
     return out
 
 
-def _repeating(rows: DataFrame, sets: list[tuple[str, ...]]) -> set[int]:
-    """Numbers of the column sets in which two rows agree."""
-    values = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), *[h.alias(f"h{k}") for k, h in enumerate(_digest(s))])
-                                 for i, s in enumerate(sets)]))
-    repeated = rows.select(values.alias("v")).groupBy("v").count().where("count > 1")
+def _repeating(rows: DataFrame, sets: list[tuple[str, ...]], slices: int = 1) -> set[int]:
+    """Numbers of the column sets in which two rows agree, looking at one in ``slices`` of their values.
+
+    Equal values are in the same slice, so what a slice shows is true of the table.
+    """
+    values = F.array(*[F.struct(F.lit(i).alias("i"), *[h.alias(f"h{k}") for k, h in enumerate(_digest(s))]) for i, s in enumerate(sets)])
+    if slices > 1:
+        values = F.filter(values, lambda v: F.pmod(v["h0"], F.lit(slices)) == 0)
+    repeated = rows.select(F.explode(values).alias("v")).groupBy("v").count().where("count > 1")
     return {r[0] for r in repeated.select("v.i").distinct().collect()}
 
 
@@ -39,8 +43,9 @@ def minimal_keys(table: DataFrame, most: int = 3) -> list[tuple[str, ...]]:
     """All minimal sets of up to ``most`` columns without NULLs in which no two different rows agree.
 
     Equal rows count as one.  Sets are searched by size, leaving out those that hold a
-    smaller key.  Products of distinct counts and then sketches rule out most sets; the
-    rest are verified on all rows, in one pass for each size.
+    smaller key.  Products of distinct counts, then sketches and then repeats among a
+    few of the values rule out most sets; the rest are verified on all rows, in one pass
+    for each size.
     """
     rows = table.distinct().checkpoint()
     total, *filled = rows.agg(F.count(F.lit(1)), *[F.count(f"`{c}`") for c in rows.columns]).first()
@@ -54,6 +59,8 @@ def minimal_keys(table: DataFrame, most: int = 3) -> list[tuple[str, ...]]:
                 and prod(single[c] / SURE for c in s) >= total]
         seen = _estimates(rows, sets) if sets else {}
         sets = [s for s in sets if seen[s] >= SURE * total]
+        refuted = _repeating(rows, sets, 64) if sets else set()
+        sets = [s for i, s in enumerate(sets) if i not in refuted]
         repeating = _repeating(rows, sets) if sets else set()
         keys += [s for i, s in enumerate(sets) if i not in repeating]
     return keys

@@ -101,3 +101,18 @@ def test_many_tables_in_one_plan(spark):
     got = {r["pair"]: tuple(r)[3:] for r in compare_tables(spark.createDataFrame(pairs, kinds), table).collect()}
     assert got == {"a": (3, 3, 1, 1, 1, "different"), "b": (1, 2, 0, 0, 0, "equal"), "c": (1, 0, 1, 0, 0, "failed"), "d": (1, 1, 0, 0, 0, "equal"),
                    "e": (1, 1, 0, 0, 1, "different"), "f": (0, 0, 0, 0, 0, "failed")}
+
+
+def test_only_keys_are_verified_on_all_rows(spark, monkeypatch):
+    from copyproof.operators import keys
+
+    verified, repeating = [], keys._repeating
+
+    def spy(rows, sets, *slices):
+        verified.extend([] if slices else sets)
+        return repeating(rows, sets, *slices)
+
+    monkeypatch.setattr(keys, "_repeating", spy)
+    # One value in twenty-five of column b occurs twice: too few for an estimate to rule it out.
+    table = spark.range(20_000).selectExpr("id as a", "if(id % 25 = 0, id + 1, id) as b")
+    assert minimal_keys(table) == [("a",)] and verified == [("a",)]
