@@ -1,9 +1,10 @@
 """Tables that legacy scripts read and write, and procedures they call.
 
-A script becomes rows of words, one statement a group: literals and comments are left
+A script is cut into statements and these into words: literals and comments are left
 out and a name with its schema is one word.  What a name is used for follows from the
-words before it in its statement and in its bracket, which running windows supply, so
-nothing steps through a script and a group is never longer than one statement.
+word that leads to it and from the words before that in its bracket.  Neighbours are
+looked up in the statement's own words; only brackets, words that begin or end a query or
+a list of tables, and words that lead to a name become rows, for running windows.
 """
 
 from __future__ import annotations
@@ -20,20 +21,73 @@ LIST_ENDS = ["WHERE", "GROUP", "ORDER", "HAVING", "QUALIFY", "UNION", "EXCEPT",
              "SEL", "SAMPLE", "WHEN", "DO", "WITH", "VALUES", "FETCH", "THEN", "LIMIT", "WINDOW"]
 # Words that may follow a table without being its alias.
 NOT_ALIASES = [*LIST_ENDS, "ON", "JOIN", "INNER", "LEFT", "RIGHT", "FULL", "CROSS", "NATURAL", "OUTER", "USING", "FROM"]
+# Words that may lead to a table or procedure.
+LEADING = ["FROM", "JOIN", "USING", ",", "INTO", "TABLE", "UPDATE", "CALL"]
+# A name with its schema.
+NAME = r'[\p{L}\p{N}_$#"]\.[\p{L}\p{N}_$#"]'
 
 
 def statement_words(scripts: DataFrame, id_col: str = "script_id", text_col: str = "text") -> DataFrame:
-    """One row per word: script, ``statement`` and ``pos`` from 0, ``word`` in upper case.
+    """One row per statement that names anything with its schema: script, ``statement``, ``words`` in upper case.
 
-    Each script has an id of its own; a NULL text has no words.  Quoted names keep
+    Each script has an id of its own; a NULL text has no statements.  Quoted names keep
     their quotes, so that none is taken for a keyword.
     """
     words = F.filter(F.regexp_extract_all(F.col(text_col), F.lit(WORD), 0), lambda w: ~w.rlike(r"\A(?:'|--|/\*)"))
     line = F.array_join(F.transform(words, lambda w: F.upper(F.translate(w, BETWEEN, " "))), BETWEEN)
     named = F.regexp_replace(line, rf'(?<=[\p{{L}}\p{{N}}_$#"]){BETWEEN}\.{BETWEEN}(?=[\p{{L}}\p{{N}}_$#"])', ".")
     statements = F.split(named, rf"(?:\A|{BETWEEN});(?={BETWEEN}|\z)")
-    return (scripts.select(id_col, F.posexplode(statements).alias("statement", "_text"))
-            .select(id_col, "statement", F.posexplode(F.split("_text", BETWEEN)).alias("pos", "word")).where("word != ''"))
+    return (scripts.select(id_col, F.posexplode(statements).alias("statement", "_text")).where(F.col("_text").rlike(NAME))
+            .select(id_col, "statement", F.array_remove(F.split("_text", BETWEEN), "").alias("words")))
+
+
+def _unquoted(name: Column) -> Column:
+    return F.translate(name, '"', "")
+
+
+def leading_words(statements: DataFrame) -> DataFrame:
+    """One row per word that bears on which tables a statement names, with the name that it leads to.
+
+    ``pos`` orders the words.  ``usage`` is what the word makes of ``name``, as far as
+    its neighbours tell, and ``updated`` whether an ``UPDATE`` writes ``name`` by its alias.
+    ``after_list`` marks a bracket that ``FROM`` or ``JOIN`` leads to.
+    """
+    keys = [c for c in statements.columns if c != "words"]
+    placed = F.transform("words", lambda w, i: F.struct(i.alias("pos"), w.alias("word")))
+    # A word leads to a name across opening brackets, so the others are also counted without these.
+    others = F.transform(F.filter("placed", lambda w: w.word != "("), lambda w, i: F.struct(w.pos, w.word, i.alias("nth")))
+    aliases = F.transform(F.filter("words", lambda w, i: F.get("words", i - 1) == "UPDATE"), _unquoted)
+
+    def bracket(w: Column, i: Column) -> Column:
+        no_name = [F.lit(None).cast(kind).alias(c) for c, kind in (("usage", "string"), ("name", "string"), ("updated", "boolean"))]
+        return F.struct(w.pos, w.word, F.get("others", w.pos - i - 1).word.isin("FROM", "JOIN").alias("after_list"), *no_name)
+
+    def other(w: Column) -> Column:
+        word, before, following = w.word, F.get("words", w.pos - 1), F.get("others", w.nth + 1)
+        creates = F.greatest(*[F.get("words", w.pos - n) == "CREATE" for n in range(1, 5)])
+        usage = (F.when((word == "FROM") & (before == "DELETE"), "write").when(word.isin("FROM", "JOIN", "USING", ","), "read")
+                 .when((word == "UPDATE") | ((word == "INTO") & before.isin("INSERT", "MERGE")) | ((word == "TABLE") & creates), "write")
+                 .when(word == "CALL", "call"))
+        after = F.get("words", following.pos + 1)
+        alias = F.when(after == "AS", F.get("words", following.pos + 2)).otherwise(after)
+        updated = ~alias.isin(NOT_ALIASES) & F.array_contains("aliases", _unquoted(alias))
+        is_name = following.word.rlike(NAME)
+        return F.struct(w.pos, word, F.lit(None).cast("boolean").alias("after_list"), F.when(is_name, usage).alias("usage"),
+                        F.when(is_name, _unquoted(following.word)).alias("name"), F.when(is_name, updated).alias("updated"))
+
+    leading = F.transform(F.filter("others", lambda w: w.word.isin(")", *LEADING, *LIST_ENDS)), other)
+    telling = F.filter(leading, lambda w: w.word.isin(")", "FROM", "JOIN", "USING", *LIST_ENDS) | w.usage.isNotNull())
+    brackets = F.transform(F.filter("placed", lambda w: w.word == "("), bracket)
+    in_order = (statements.select("*", placed.alias("placed"), aliases.alias("aliases")).select("*", others.alias("others"))
+                .select(*keys, F.sort_array(F.concat(brackets, telling)).alias("telling")))
+
+    def holds_any(w: Column, i: Column) -> Column:
+        empty = ((w.word == "(") & (F.get("telling", i + 1).word == ")")) | ((w.word == ")") & (F.get("telling", i - 1).word == "("))
+        return ~F.coalesce(empty, F.lit(False))
+
+    # Brackets without such words, like those of most function calls, change nothing.
+    names_any = F.exists("telling", lambda w: w.usage.isNotNull())
+    return in_order.select(*keys, F.inline(F.when(names_any, F.filter("telling", holds_any))))
 
 
 def _latest(value: Column, window) -> Column:
@@ -48,44 +102,16 @@ def script_objects(scripts: DataFrame, id_col: str = "script_id", text_col: str
     of a function.  An update of an alias writes the table behind it.
     """
     word, statement = F.col("word"), [id_col, "statement"]
-    is_name = word.rlike(r'[\p{L}\p{N}_$#"]\.[\p{L}\p{N}_$#"]')
-    so_far = Window.partitionBy(*statement).orderBy("pos")
-    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*statement).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     in_bracket = Window.partitionBy(*statement, "depth").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    opened, closed = F.count_if(word == "(").over(so_far), F.coalesce(F.count_if(word == ")").over(before), F.lit(0))
-    after = F.lead("word").over(so_far)
-    words = statement_words(scripts, id_col, text_col).select(
-        "*", (opened - closed).alias("depth"), F.lag("word").over(so_far).alias("prev"),
-        _latest(F.when(word != "(", F.col("pos")), before).alias("led_pos"),
-        _latest(F.when(word != "(", word.isin("FROM", "JOIN")), before).alias("led_by_list"),
-        F.array(*[F.lag("word", i).over(so_far) for i in range(1, 5)]).alias("_four"),
-        F.when(after == "AS", F.lead("word", 2).over(so_far)).otherwise(after).alias("alias"))
-
-    # Most words are neither names nor lead to one: only the others go on, with what is still needed of their neighbours.
-    telling = word.isin("(", ",", "JOIN", "USING", "INTO", "TABLE", "UPDATE", "CALL", "FROM", *LIST_ENDS) | is_name
-    words = words.where(telling | (F.col("prev") == "UPDATE")).select(
-        *statement, "pos", "word", "depth", F.when(F.col("prev").isin("DELETE", "INSERT", "MERGE", "UPDATE"), F.col("prev")).alias("prev"),
-        "led_pos", "led_by_list", F.array_contains("_four", "CREATE").alias("creates"), F.when(is_name, F.col("alias")).alias("alias"))
+    depth = F.count_if(word == "(").over(so_far) - F.count_if(word == ")").over(so_far)
+    words = leading_words(statement_words(scripts, id_col, text_col)).withColumn("depth", depth).where(word != ")")
 
     # A comma leads to another table while the last of these words in its bracket opened a list.
     names_tables = word.isin("JOIN", "USING") | ((word == "FROM") & F.col("in_query"))
-    opens = F.when(names_tables | ((word == "(") & F.col("led_by_list")), True).when(
-        word.isin("(", *LIST_ENDS), False)
+    opens = F.when(names_tables | F.col("after_list"), True).when(word.isin("(", *LIST_ENDS), False)
     words = words.withColumn("in_query", F.coalesce(_latest(F.when(word.isin("(", "SELECT", "SEL"), word != "("), in_bracket), F.lit(True)))
     words = words.withColumn("in_list", F.coalesce(_latest(opens, in_bracket), F.lit(False)))
-    leads_to = (F.when(names_tables, F.when((word == "FROM") & (F.col("prev") == "DELETE"), "write").otherwise("read"))
-                .when((word == ",") & F.col("in_list"), "read")
-                .when((word == "INTO") & F.col("prev").isin("INSERT", "MERGE"), "write")
-                .when((word == "TABLE") & F.col("creates"), "write")
-                .when(word == "UPDATE", "write").when(word == "CALL", "call").otherwise(""))
-    bare = F.translate(word, '"', "")
-    updated = F.collect_set(F.when(F.col("prev") == "UPDATE", bare)).over(Window.partitionBy(*statement))
-    leader = _latest(F.when(word != "(", F.struct("pos", leads_to.alias("usage"))), before)
-    words = words.select(*statement, "word", "alias", "led_pos", leader.alias("_leader"), updated.alias("_updated"))
-
-    # A word that leads to a table stands right before it, but for brackets.
-    named = words.where(is_name & (F.col("_leader.pos") == F.col("led_pos"))).withColumn("usage", F.col("_leader.usage"))
-    named = named.where(F.col("usage").isin("read", "write", "call"))
-    behind = ~F.col("alias").isin(NOT_ALIASES) & F.array_contains("_updated", F.translate("alias", '"', "")) & (F.col("usage") != "call")
-    usages = F.array("usage", F.when(behind, "write"))
-    return (named.select(id_col, bare.alias("object_name"), F.explode(F.array_compact(usages)).alias("usage")).distinct())
+    named = words.where(F.col("usage").isNotNull() & F.when(word == "FROM", F.col("in_query")).when(word == ",", F.col("in_list")).otherwise(True))
+    usages = F.array("usage", F.when(F.col("updated") & (F.col("usage") != "call"), "write"))
+    return named.select(id_col, F.col("name").alias("object_name"), F.explode(F.array_compact(usages)).alias("usage")).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from copyproof.operators import scripts as sc
 from copyproof.operators.script_calls import converted_calls, rewrite_calls
-from copyproof.operators.script_tables import script_objects
+from copyproof.operators.script_tables import leading_words, script_objects, statement_words
 from copyproof.plans import scripts as plans
 from tests.plain_scripts import used_objects
 
@@ -272,3 +272,21 @@ def test_words_between_a_leading_word_and_a_name_break_the_link(spark):
     df = spark.createDataFrame(list(enumerate(cases)), "script_id int, text string")
     got = {tuple(r) for r in script_objects(df).collect()}
     assert got == {(i, *used) for i, found in enumerate(cases.values()) for used in found}
+
+
+def test_columns_and_function_calls_do_not_become_rows(spark):
+    # Made-up statement: 500 columns and calls, two tables.
+    columns = ", ".join(f"COALESCE(a.c{i}, b{i}, 0) AS d{i}" for i in range(500))
+    scripts = spark.createDataFrame([(1, f"SELECT {columns} FROM s.t a, (SELECT x FROM s.u) b; SELECT {columns}")], "script_id int, text string")
+    rows = leading_words(statement_words(scripts)).orderBy("pos").collect()
+    assert [(r["word"], r["name"]) for r in rows if r["word"] not in ("(", ")")] == [("SELECT", None), ("FROM", "S.T"), ("SELECT", None), ("FROM", "S.U")]
+    assert len(rows) == 6
+    assert {tuple(r) for r in script_objects(scripts).collect()} == {(1, "S.T", "read"), (1, "S.U", "read")}
+
+
+def test_brackets_that_are_never_closed_or_opened(spark):
+    # Made-up statements for the test.
+    cases = {") SELECT 1 FROM s.t, s.u": {"S.T", "S.U"}, "SELECT 1 FROM (s.t, (s.u": {"S.T", "S.U"}, "SELECT f(1 FROM s.t": set(), "FROM s.t (": {"S.T"}}
+    df = spark.createDataFrame(list(enumerate(cases)), "script_id int, text string")
+    got = {(r["script_id"], r["object_name"]) for r in script_objects(df).collect()}
+    assert got == {(i, name) for i, names in enumerate(cases.values()) for name in names}
